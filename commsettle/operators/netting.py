@@ -142,3 +142,90 @@ def settlement_groups(positions: DataFrame) -> DataFrame:
             F.sum("net_units").cast(MONEY).alias("net_units"),
         )
     )
+
+
+# Reference SQL (DuckDB, over the input tables as views) for the netting steps.
+
+COMMISSION_TRANSACTIONS_SQL = """
+SELECT m.txn_id, m.item, m.location, m.loc_type, m.tran_code, m.gl_ref_no, m.units, m.total_cost
+FROM movements m
+JOIN item_master i ON i.item = m.item AND i.dept = m.dept AND i.class = m.class
+ AND i.subclass = m.subclass AND i.comm_item = 'Y'
+"""
+
+RULE_MATCHES_SQL = """
+SELECT m.txn_id, m.tran_code, m.gl_ref_no, r.reason, r.commission_sign
+FROM movements m
+JOIN item_master i ON i.item = m.item AND i.dept = m.dept AND i.class = m.class
+ AND i.subclass = m.subclass AND i.comm_item = 'Y'
+JOIN tran_rules r ON r.code = m.tran_code AND r.commission_ind = 'Y'
+ AND (r.code <> 22 OR r.reason = m.gl_ref_no)
+"""
+
+SIGNED_CTE_SQL = """
+WITH s AS (
+  SELECT m.*, r.reason, r.commission_sign,
+         CASE r.commission_sign WHEN '+' THEN 1 WHEN '-' THEN -1 ELSE 0 END AS weight
+  FROM movements m
+  JOIN item_master i ON i.item = m.item AND i.dept = m.dept AND i.class = m.class
+   AND i.subclass = m.subclass AND i.comm_item = 'Y'
+  JOIN tran_rules r ON r.code = m.tran_code AND r.commission_ind = 'Y'
+   AND (r.code <> 22 OR r.reason = m.gl_ref_no)
+  WHERE m.units IS NOT NULL AND m.units <> 0
+)
+"""
+
+SIGNED_MOVEMENTS_SQL = SIGNED_CTE_SQL + """
+SELECT txn_id, item, location, loc_type, tran_code, weight,
+       CAST(units * weight AS DECIMAL(18,4)) AS signed_units,
+       CAST(total_cost * weight AS DECIMAL(18,4)) AS signed_cost
+FROM s
+"""
+
+POSITIONS_CTE_SQL = SIGNED_CTE_SQL + """
+, p AS (
+  SELECT location, loc_type, item,
+         CAST(SUM(units * weight) AS DECIMAL(18,4)) AS net_units,
+         CAST(SUM(total_cost * weight) AS DECIMAL(18,4)) AS net_cost,
+         COUNT(*) AS staged_rows,
+         CAST(SIGN(SUM(units * weight)) AS INTEGER) AS net_sign
+  FROM s GROUP BY location, loc_type, item
+)
+"""
+
+COMMISSION_NET_POSITIONS_SQL = POSITIONS_CTE_SQL + """
+SELECT location, loc_type, item, net_units, net_cost, staged_rows, net_sign FROM p
+"""
+
+STAGE_COMMISSION_MOVEMENTS_SQL = POSITIONS_CTE_SQL + """
+SELECT s.txn_id, s.item, s.loc_type, s.location,
+       CAST(ABS(p.net_cost) AS DECIMAL(18,4)) AS abs_cost,
+       CAST(ABS(p.net_units) AS DECIMAL(18,4)) AS abs_units,
+       p.net_sign,
+       CAST(ROW_NUMBER() OVER (PARTITION BY s.location, s.loc_type, s.item ORDER BY s.txn_id) AS INTEGER) AS row_no
+FROM s JOIN p USING (location, loc_type, item)
+"""
+
+SETTLEMENT_GROUPS_SQL = POSITIONS_CTE_SQL + """
+SELECT location, loc_type, net_sign, COUNT(*) AS positions, CAST(SUM(net_units) AS DECIMAL(18,4)) AS net_units
+FROM p WHERE net_sign <> 0 GROUP BY location, loc_type, net_sign
+"""
+
+ZERO_NET_POSITIONS_SQL = POSITIONS_CTE_SQL + """
+SELECT location, loc_type, item, net_cost, staged_rows FROM p WHERE net_sign = 0
+"""
+
+WEIGHT_ZERO_STAGED_SQL = SIGNED_CTE_SQL + """
+SELECT tran_code, commission_sign, COUNT(*) AS rows, CAST(SUM(units) AS DECIMAL(18,4)) AS units
+FROM s WHERE weight = 0 GROUP BY tran_code, commission_sign
+"""
+
+DAILY_COMMISSION_POSITIONS_SQL = SIGNED_CTE_SQL + """
+, d AS (
+  SELECT location, loc_type, item, tran_date, CAST(SUM(units * weight) AS DECIMAL(18,4)) AS day_units
+  FROM s GROUP BY ALL
+)
+SELECT location, loc_type, item, tran_date, day_units,
+       CAST(SUM(day_units) OVER (PARTITION BY location, loc_type, item ORDER BY tran_date) AS DECIMAL(18,4)) AS cum_units
+FROM d
+"""

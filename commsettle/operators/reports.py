@@ -13,7 +13,9 @@ from commsettle.config import RunConfig
 from commsettle.functions.columns import MONEY, sign_of, unit_cost
 from commsettle.operators.netting import HIERARCHY, POSITION, commission_items, commission_rules, settled_positions
 
-COUNT = F.count(F.lit(1))
+
+def _rows():
+    return F.count(F.lit(1))
 
 
 def zero_net_positions(positions: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def positions_without_primary_country(positions: DataFrame, item_sources: DataFr
 
 def landed_cost_gaps(positions: DataFrame, item_sources: DataFrame, costs: DataFrame, anchors: DataFrame, fx: DataFrame, vat: DataFrame, landed: DataFrame) -> DataFrame:
     """Settled items valued at zero, with the first missing costing input."""
-    settled = settled_positions(positions).groupBy("item").agg(COUNT.alias("positions"))
+    settled = settled_positions(positions).groupBy("item").agg(_rows().alias("positions"))
     prim = item_sources.filter(F.col("primary_supp_ind") == "Y").select("item", "supplier").distinct()
     prim_costs = costs.join(prim, ["item", "supplier"], "inner")
     has_cost = prim_costs.select("item").distinct().withColumn("has_cost", F.lit(True))
@@ -80,7 +82,7 @@ def supplier_settlement_statement(postings: DataFrame, suppliers: DataFrame, lan
         landed.select("item", "cost_found"), "item", "left"
     )
     return rows.groupBy("supplier_id").agg(
-        COUNT.alias("positions"),
+        _rows().alias("positions"),
         F.countDistinct("item").alias("items"),
         F.sum("units").cast(MONEY).alias("units"),
         F.coalesce(F.sum("total_cost"), F.lit(0)).cast(MONEY).alias("total_cost"),
@@ -92,7 +94,7 @@ def supplier_settlement_statement(postings: DataFrame, suppliers: DataFrame, lan
 def commission_value_by_department(postings: DataFrame) -> DataFrame:
     """Units and value by (dept, class), with department subtotals and a grand total."""
     rolled = postings.rollup("dept", "class").agg(
-        COUNT.alias("postings"),
+        _rows().alias("postings"),
         F.sum("units").cast(MONEY).alias("units"),
         F.coalesce(F.sum("total_cost"), F.lit(0)).cast(MONEY).alias("total_cost"),
         F.grouping_id().alias("_gid"),
@@ -105,7 +107,7 @@ def posting_period_summary(history: DataFrame, cfg: RunConfig) -> DataFrame:
     """History rows per posting date and code, with how many rolled forward."""
     rolled = F.col("tran_date").isNull() | (F.col("tran_date") <= F.lit(cfg.last_eom_date))
     return history.groupBy("post_date", "tran_code").agg(
-        COUNT.alias("rows"),
+        _rows().alias("rows"),
         F.count(F.when(rolled, 1)).alias("rolled_forward"),
         F.sum("units").cast(MONEY).alias("units"),
         F.sum("total_cost").cast(MONEY).alias("total_cost"),
@@ -119,7 +121,7 @@ def late_movements_by_location(movements: DataFrame, cfg: RunConfig) -> DataFram
         movements.filter(F.col("tran_date") <= F.lit(cfg.last_eom_date))
         .groupBy("location", "loc_type", F.trunc("tran_date", "month").alias("month"))
         .agg(
-            COUNT.alias("rows"),
+            _rows().alias("rows"),
             F.sum("units").cast(MONEY).alias("units"),
             F.max(delay).cast("int").alias("max_delay_days"),
         )
@@ -132,7 +134,7 @@ def duplicate_movement_report(movements: DataFrame) -> DataFrame:
     return (
         movements.groupBy("txn_id")
         .agg(
-            COUNT.alias("copies"),
+            _rows().alias("copies"),
             F.count_distinct(whole).alias("_variants"),
             F.min_by("units", F.struct("tran_data_timestamp", "units")).alias("_units"),
         )
@@ -174,7 +176,7 @@ def unmatched_commission_movements(transactions: DataFrame, tran_rules: DataFram
     return (
         with_units.join(rules, cond, "left_anti")
         .groupBy("tran_code", "gl_ref_no")
-        .agg(COUNT.alias("rows"), F.sum("units").cast(MONEY).alias("units"))
+        .agg(_rows().alias("rows"), F.sum("units").cast(MONEY).alias("units"))
     )
 
 
@@ -183,7 +185,7 @@ def unknown_item_movements(movements: DataFrame, item_master: DataFrame) -> Data
     return (
         movements.join(item_master.select("item"), "item", "left_anti")
         .groupBy("item")
-        .agg(COUNT.alias("rows"), F.min("tran_date").alias("first_date"), F.max("tran_date").alias("last_date"))
+        .agg(_rows().alias("rows"), F.min("tran_date").alias("first_date"), F.max("tran_date").alias("last_date"))
     )
 
 
@@ -192,7 +194,7 @@ def weight_zero_staged(signed: DataFrame) -> DataFrame:
     return (
         signed.filter(F.col("weight") == 0)
         .groupBy("tran_code", "commission_sign")
-        .agg(COUNT.alias("rows"), F.sum("units").cast(MONEY).alias("units"))
+        .agg(_rows().alias("rows"), F.sum("units").cast(MONEY).alias("units"))
     )
 
 
@@ -205,7 +207,7 @@ def waiting_commission_postings(ledger_postings: DataFrame, cfg: RunConfig) -> D
         )
         .groupBy("location", "loc_type")
         .agg(
-            COUNT.alias("rows"),
+            _rows().alias("rows"),
             F.sum("units").cast(MONEY).alias("units"),
             F.min("tran_date").alias("oldest_date"),
             F.count(F.when(closed, 1)).alias("closed_period_rows"),
@@ -264,9 +266,9 @@ def pack_fee_doubling(item_master: DataFrame, pack_components: DataFrame, item_a
         pack_components.select(F.col("pack_no").alias("item"), F.col("item").alias("component_item"), "pack_qty")
         .distinct()
         .groupBy("item")
-        .agg(COUNT.alias("components"))
+        .agg(_rows().alias("components"))
     )
-    rows = exploded.groupBy("item").agg(COUNT.alias("exploded_rows"))
+    rows = exploded.groupBy("item").agg(_rows().alias("exploded_rows"))
     return packs.join(comps, "item", "inner").join(rows, "item", "left").select(
         "item", "components", F.coalesce("exploded_rows", F.lit(0)).cast("bigint").alias("exploded_rows")
     )
@@ -282,7 +284,7 @@ def feed_transfer_reconciliation(movements: DataFrame, cfg: RunConfig) -> DataFr
         .agg(
             F.coalesce(F.sum(F.when(code == cfg.transfer_out_code, F.col("units"))), zero).cast(MONEY).alias("dispatched"),
             F.coalesce(F.sum(F.when(code == cfg.transfer_in_code, F.col("units"))), zero).cast(MONEY).alias("received"),
-            COUNT.alias("rows"),
+            _rows().alias("rows"),
         )
     )
     return out.select(
@@ -305,7 +307,7 @@ def daily_commission_positions(signed: DataFrame) -> DataFrame:
 def top_commission_items(positions: DataFrame, n: int = 100) -> DataFrame:
     """The n items with the largest settled volume; a top-k report, so the limit is the feature."""
     per_item = settled_positions(positions).groupBy("item").agg(
-        F.sum(F.abs("net_units")).cast(MONEY).alias("settled_units"), COUNT.alias("positions")
+        F.sum(F.abs("net_units")).cast(MONEY).alias("settled_units"), _rows().alias("positions")
     )
     top = per_item.orderBy(F.col("settled_units").desc(), F.col("item").asc()).limit(n)
     w = Window.orderBy(F.col("settled_units").desc(), F.col("item").asc())
@@ -315,7 +317,7 @@ def top_commission_items(positions: DataFrame, n: int = 100) -> DataFrame:
 def approx_distinct_items_per_location(signed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct items per location (HyperLogLog++), with exact row counts."""
     return signed.groupBy("location", "loc_type").agg(
-        F.approx_count_distinct("item", rsd).cast("double").alias("approx_items"), COUNT.alias("rows")
+        F.approx_count_distinct("item", rsd).cast("double").alias("approx_items"), _rows().alias("rows")
     )
 
 
@@ -325,6 +327,6 @@ def approx_landed_cost_quantiles(landed: DataFrame, item_master: DataFrame, accu
         item_master.select("item", "dept"), "item", "inner"
     )
     q = F.percentile_approx(F.col("unit_cost").cast("double"), [0.5, 0.9], accuracy)
-    return rows.groupBy("dept").agg(COUNT.alias("items"), q.alias("_q")).select(
+    return rows.groupBy("dept").agg(_rows().alias("items"), q.alias("_q")).select(
         "dept", "items", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from commsettle.config import RunConfig
 from commsettle.functions.columns import MONEY, unit_cost
 from commsettle.functions.numbering import number_rows
-from commsettle.operators.netting import settled_positions
+from commsettle.operators.netting import POSITIONS_CTE_SQL, settled_positions
 
 GROUP = ["location", "loc_type", "net_sign"]
 
@@ -130,3 +130,69 @@ def transfer_lines(legs: DataFrame, positions: DataFrame, item_sources: DataFram
         F.lit("N").alias("publish_ind"),
         F.lit("Y").alias("updated_by_rms_ind"),
     )
+
+
+# Reference SQL (DuckDB) for legs, headers and lines, built on the position SQL.
+
+_LEGS_SQL = """
+, g AS (SELECT DISTINCT location, loc_type, net_sign FROM p WHERE net_sign <> 0)
+, l AS (
+  SELECT g.*, x.leg, x.leg_order FROM g, (VALUES ('in', 0), ('out', 1)) x(leg, leg_order)
+)
+, legs AS (
+  SELECT 900000000000 + ROW_NUMBER() OVER (ORDER BY location, loc_type, net_sign, leg_order) - 1 AS tsf_no,
+         location, loc_type, net_sign, leg,
+         CASE WHEN (net_sign = 1) = (leg = 'in') THEN loc_type ELSE 'W' END AS from_loc_type,
+         CASE WHEN net_sign = 1 AND leg = 'in' THEN location WHEN net_sign = 1 THEN 9000
+              WHEN leg = 'in' THEN 6000 ELSE location END AS from_loc,
+         CASE WHEN (net_sign = 1) = (leg = 'in') THEN 'W' ELSE loc_type END AS to_loc_type,
+         CASE WHEN net_sign = 1 AND leg = 'in' THEN 6000 WHEN net_sign = 1 THEN location
+              WHEN leg = 'in' THEN location ELSE 9000 END AS to_loc
+  FROM l
+)
+"""
+
+_LINES_SQL = """
+, gl AS (
+  SELECT p.location, p.loc_type, p.net_sign, p.item,
+         CAST(ABS(p.net_units) AS DECIMAL(18,4)) AS tsf_qty,
+         CAST((2 * CAST(ABS(p.net_cost) * 100000000 AS HUGEINT) + CAST(ABS(p.net_units) * 10000 AS HUGEINT))
+              // (2 * CAST(ABS(p.net_units) * 10000 AS HUGEINT)) AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS raw_cost,
+         s.supp_pack_size
+  FROM p JOIN item_sources s ON s.item = p.item AND s.primary_supp_ind = 'Y' AND s.primary_country_ind = 'Y'
+  WHERE p.net_sign <> 0
+)
+, lines AS (
+  SELECT legs.tsf_no,
+         CAST(ROW_NUMBER() OVER (PARTITION BY legs.tsf_no ORDER BY gl.item, gl.supp_pack_size NULLS FIRST) AS INTEGER) AS tsf_seq_no,
+         gl.item, gl.tsf_qty, CAST(gl.raw_cost AS DECIMAL(18,4)) AS tsf_cost, gl.supp_pack_size,
+         'N' AS publish_ind, 'Y' AS updated_by_rms_ind
+  FROM gl JOIN legs USING (location, loc_type, net_sign)
+)
+"""
+
+LEGS_CTE_SQL = POSITIONS_CTE_SQL + _LEGS_SQL
+LINES_CTE_SQL = LEGS_CTE_SQL + _LINES_SQL
+
+TRANSFER_LEGS_SQL = LEGS_CTE_SQL + """
+SELECT tsf_no, location, loc_type, net_sign, leg, from_loc_type, from_loc, to_loc_type, to_loc FROM legs
+"""
+
+COMMISSION_TRANSFER_HEADERS_SQL = LEGS_CTE_SQL + """
+SELECT tsf_no, from_loc_type, from_loc, to_loc_type, to_loc, 'A' AS status, 'MR' AS tsf_type,
+       'A' AS inventory_type, 'N' AS freight_code, 'N' AS repl_tsf_approve_ind, 'COMM' AS context_type,
+       DATE '2026-06-15' AS create_date, DATE '2026-06-15' AS approval_date,
+       DATE '2026-06-15' AS delivery_date, DATE '2026-06-15' AS exp_dc_date,
+       'SETTLE' AS create_id, 'SETTLE' AS approval_id, CAST(NULL AS BIGINT) AS tsf_parent_no,
+       'Commission settlement transfer' AS comment_desc
+FROM legs
+"""
+
+COMMISSION_TRANSFER_LINES_SQL = LINES_CTE_SQL + """
+SELECT tsf_no, tsf_seq_no, item, tsf_qty, tsf_cost, supp_pack_size, publish_ind, updated_by_rms_ind FROM lines
+"""
+
+PRIMARY_PACK_SIZE_SQL = """
+SELECT item, supplier, origin_country_id, supp_pack_size FROM item_sources
+WHERE primary_supp_ind = 'Y' AND primary_country_ind = 'Y'
+"""
