@@ -95,3 +95,32 @@ def ledger_conservation_check(before: DataFrame, posted: DataFrame, after: DataF
     return out.withColumn(
         "balanced", (F.col("before_rows") + F.col("posted_rows")) == (F.col("after_rows") + F.col("moved_rows"))
     )
+
+
+# Reference SQL (DuckDB) for the publication checks.
+
+
+def _violations_sql() -> str:
+    from commsettle.operators.transfers import LINES_CTE_SQL
+
+    return LINES_CTE_SQL + """
+, sw AS (
+  SELECT * FROM ledger_postings
+  WHERE EXISTS (SELECT 1 FROM legs)
+    AND (ref_no_1 IN (SELECT tsf_no FROM legs) OR (tran_code = 95 AND gl_ref_no = '1'))
+), need AS (
+  SELECT item FROM p WHERE net_sign <> 0
+  UNION SELECT item FROM sw WHERE tran_code IN (30, 32, 95)
+)
+SELECT DISTINCT 'missing_shipment' AS "check", CAST(tsf_no AS VARCHAR) AS key FROM legs
+WHERE tsf_no NOT IN (SELECT tsf_no FROM lines)
+UNION
+SELECT 'missing_primary_supplier', item FROM need
+WHERE item NOT IN (SELECT item FROM item_sources WHERE primary_supp_ind = 'Y')
+UNION
+SELECT 'missing_transfer', CAST(ref_no_1 AS VARCHAR) FROM sw
+WHERE tran_code IN (30, 32) AND (ref_no_1 IS NULL OR ref_no_1 NOT IN (SELECT tsf_no FROM legs))
+"""
+
+
+SETTLEMENT_VIOLATIONS_SQL = _violations_sql()

@@ -260,3 +260,145 @@ def unrecognised_fee_codes(item_fees: DataFrame) -> DataFrame:
             F.sum("est_exp_value").cast(MONEY).alias("value"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the costing chain.
+
+PRICE_ANCHOR_DATES_SQL = """
+SELECT item, MAX(action_date) AS anchor_date FROM price_events
+WHERE tran_type IN (0, 2) AND loc = 29999 GROUP BY item
+"""
+
+RATE_VALIDITY_RANGES_SQL = """
+WITH d AS (
+  SELECT from_currency, to_currency, exchange_type, effective_date, MAX(exchange_rate) AS exchange_rate
+  FROM exchange_rates GROUP BY ALL
+)
+SELECT from_currency, to_currency, exchange_type, effective_date AS valid_from,
+       CAST(LEAD(effective_date) OVER (PARTITION BY from_currency, to_currency, exchange_type ORDER BY effective_date)
+            - INTERVAL 1 DAY AS DATE) AS valid_to,
+       exchange_rate
+FROM d
+"""
+
+_FX_CTE_SQL = """
+WITH a AS (
+  SELECT item, MAX(action_date) AS anchor_date FROM price_events
+  WHERE tran_type IN (0, 2) AND loc = 29999 GROUP BY item
+), r AS (
+  SELECT from_currency, effective_date, exchange_rate FROM exchange_rates
+  WHERE exchange_type = 'C' AND to_currency = 'EUR'
+), fx AS (
+  SELECT a.item, r.from_currency, r.effective_date AS rate_date, r.exchange_rate
+  FROM a JOIN r ON r.effective_date <= a.anchor_date
+  QUALIFY RANK() OVER (PARTITION BY a.item, r.from_currency ORDER BY r.effective_date DESC) = 1
+      AND ROW_NUMBER() OVER (PARTITION BY a.item, r.from_currency ORDER BY r.effective_date DESC, r.exchange_rate DESC) = 1
+)
+"""
+
+FX_RATE_AS_OF_SQL = _FX_CTE_SQL + "SELECT item, from_currency, rate_date, exchange_rate FROM fx"
+
+_COST_CTE_SQL = """
+, c0 AS (
+  SELECT * FROM future_costs WHERE location = 29999 AND active_date <= DATE '2026-06-15'
+  QUALIFY active_date = MAX(active_date) OVER (PARTITION BY item, supplier, origin_country_id)
+), c AS (
+  SELECT DISTINCT item, supplier, origin_country_id, active_date, net_cost, currency_code
+  FROM c0 WHERE primary_supp_country_ind = 'Y'
+), v AS (
+  SELECT item, active_date, MAX(vat_rate) AS vat_rate FROM item_vat
+  WHERE vat_region = 1000 AND active_date <= DATE '2026-06-15'
+  GROUP BY item, active_date
+  QUALIFY active_date = MAX(active_date) OVER (PARTITION BY item)
+), ps AS (
+  SELECT DISTINCT item, supplier FROM item_sources WHERE primary_supp_ind = 'Y'
+), basis AS (
+  SELECT c.item, c.supplier, c.origin_country_id, c.currency_code, c.net_cost, fx.exchange_rate
+  FROM c JOIN ps USING (item, supplier)
+  JOIN fx ON fx.item = c.item AND fx.from_currency = c.currency_code
+  WHERE c.item IN (SELECT item FROM v)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY c.item ORDER BY c.supplier, c.origin_country_id, c.net_cost NULLS LAST) = 1
+)
+"""
+
+COST_AS_OF_SQL = "WITH x AS (SELECT 1)" + _COST_CTE_SQL + """
+SELECT item, supplier, origin_country_id, active_date, net_cost, currency_code FROM c
+"""
+
+VAT_AS_OF_SQL = "WITH x AS (SELECT 1)" + _COST_CTE_SQL + "SELECT item, active_date, vat_rate FROM v"
+
+COST_BASIS_SQL = _FX_CTE_SQL + _COST_CTE_SQL + """
+SELECT item, supplier, origin_country_id, currency_code, net_cost, exchange_rate FROM basis
+"""
+
+_FEES_CTE_SQL = """
+, attr AS (
+  SELECT item, CASE WHEN uda_value IN (2, 3) THEN 'Y' ELSE 'N' END AS flag FROM item_attrs WHERE uda_id = 10
+), ex AS (
+  SELECT DISTINCT * FROM (
+    SELECT i.item, pc.pack_qty, pc.item AS component_item, attr.flag
+    FROM item_master i JOIN attr ON attr.item = i.item
+    LEFT JOIN pack_components pc ON pc.pack_no = i.item
+    WHERE i.pack_type = 'B'
+    UNION ALL
+    SELECT i.item, CAST(1 AS DECIMAL(18,4)), i.item, 'Y'
+    FROM item_master i JOIN attr ON attr.item = i.item
+    WHERE i.pack_type IS DISTINCT FROM 'B'
+  )
+), cf AS (
+  SELECT ex.item, ex.component_item, ex.pack_qty, ex.flag, f.supplier, f.z_comp_id,
+         CAST(f.est_exp_value * ex.pack_qty AS DECIMAL(28,8)) AS fee_value
+  FROM ex JOIN item_fees f ON f.item = ex.component_item
+), fb AS (
+  SELECT item, supplier,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id = 'NCDTY'), 0) AS DECIMAL(28,8)) AS dty,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCEXC', 'NCEXC')), 0) AS DECIMAL(28,8)) AS exc,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCEXP', 'NCEXP')), 0) AS DECIMAL(28,8)) AS exp,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCOWT', 'NCOWT')), 0) AS DECIMAL(28,8)) AS own,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCOTS', 'NCOTS')), 0) AS DECIMAL(28,8)) AS ots,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCTRANS_C', 'NCTRANS_C')), 0) AS DECIMAL(28,8)) AS trans_c,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCPKG', 'NCPKG')), 0) AS DECIMAL(28,8)) AS pkg,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCGST', 'NCGST')), 0) AS DECIMAL(28,8)) AS gst,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCOTR', 'NCOTR')), 0) AS DECIMAL(28,8)) AS otr,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCAMBALAZA_C', 'NCAMBALAZA_C')), 0) AS DECIMAL(28,8)) AS ambalaza_c,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCIMPORT_T', 'NCIMPORT_T')), 0) AS DECIMAL(28,8)) AS import_t,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCFEE1', 'NCFEE1')), 0) AS DECIMAL(28,8)) AS fee1,
+    CAST(COALESCE(SUM(fee_value) FILTER (WHERE z_comp_id IN ('MCFEE2', 'NCFEE2')), 0) AS DECIMAL(28,8)) AS fee2
+  FROM cf GROUP BY item, supplier
+), fbt AS (
+  SELECT *, CAST(dty + exc + exp + own + ots + trans_c + pkg + gst + otr + ambalaza_c + import_t + fee1 + fee2
+                 AS DECIMAL(28,8)) AS total_fees
+  FROM fb
+)
+"""
+
+PACK_EXPLOSION_SQL = "WITH x AS (SELECT 1)" + _FEES_CTE_SQL + "SELECT item, pack_qty, component_item, flag FROM ex"
+
+COMPONENT_FEES_SQL = "WITH x AS (SELECT 1)" + _FEES_CTE_SQL + """
+SELECT item, component_item, pack_qty, flag, supplier, z_comp_id, fee_value FROM cf
+"""
+
+FEE_BUCKETS_SQL = "WITH x AS (SELECT 1)" + _FEES_CTE_SQL + "SELECT * FROM fbt"
+
+LANDED_CTE_SQL = _FX_CTE_SQL + _COST_CTE_SQL + _FEES_CTE_SQL + """
+, landed AS (
+  SELECT i.item, b.item IS NOT NULL AS cost_found,
+         CASE WHEN b.item IS NULL THEN CAST(0 AS DECIMAL(18,4))
+              ELSE CAST(CAST(b.net_cost AS DECIMAL(38,14)) * b.exchange_rate + COALESCE(f.total_fees, 0) AS DECIMAL(18,4))
+         END AS unit_cost
+  FROM item_master i
+  LEFT JOIN basis b ON b.item = i.item
+  LEFT JOIN fbt f ON f.item = b.item AND f.supplier = b.supplier
+)
+"""
+
+LANDED_UNIT_COST_SQL = LANDED_CTE_SQL + "SELECT item, cost_found, unit_cost FROM landed"
+
+UNRECOGNISED_FEE_CODES_SQL = """
+SELECT z_comp_id, COUNT(*) AS rows, COUNT(DISTINCT item) AS items, CAST(SUM(est_exp_value) AS DECIMAL(18,4)) AS value
+FROM item_fees
+WHERE z_comp_id NOT IN ('NCDTY', 'MCEXC', 'NCEXC', 'MCEXP', 'NCEXP', 'MCOWT', 'NCOWT', 'MCOTS', 'NCOTS',
+  'MCTRANS_C', 'NCTRANS_C', 'MCPKG', 'NCPKG', 'MCGST', 'NCGST', 'MCOTR', 'NCOTR', 'MCAMBALAZA_C',
+  'NCAMBALAZA_C', 'MCIMPORT_T', 'NCIMPORT_T', 'MCFEE1', 'NCFEE1', 'MCFEE2', 'NCFEE2')
+GROUP BY z_comp_id
+"""

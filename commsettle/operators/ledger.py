@@ -183,3 +183,103 @@ def posting_history(swept: DataFrame, item_sources: DataFrame, headers: DataFram
 def ledger_purge(after: DataFrame, swept: DataFrame) -> DataFrame:
     """The ledger without the swept rows, removed by identity (an anti join keeps null refs)."""
     return after.join(swept.select("txn_id"), "txn_id", "left_anti")
+
+
+# Reference SQL (DuckDB) for postings, sweep, publication, history and purge.
+
+
+def _posted_ctes() -> str:
+    from commsettle.operators.costing import LANDED_CTE_SQL
+    from commsettle.operators.transfers import LINES_CTE_SQL
+
+    return LINES_CTE_SQL + LANDED_CTE_SQL.replace("WITH a AS", ", a AS", 1) + """
+, c95 AS (
+  SELECT 'R20260615-95-' || p.loc_type || '-' || p.location || '-' || p.item AS txn_id,
+         p.item, i.dept, i.class, i.subclass, p.loc_type, p.location, DATE '2026-06-15' AS tran_date,
+         95 AS tran_code, p.net_units AS units, CAST(l.unit_cost * p.net_units AS DECIMAL(18,4)) AS total_cost,
+         CAST(NULL AS DECIMAL(18,4)) AS total_retail, CAST(NULL AS BIGINT) AS ref_no_1,
+         CAST(NULL AS BIGINT) AS ref_no_2, '1' AS gl_ref_no
+  FROM p LEFT JOIN landed l ON l.item = p.item LEFT JOIN item_master i ON i.item = p.item
+  WHERE p.net_sign <> 0
+), t3 AS (
+  SELECT 'R20260615-' || x.code || '-' || lines.tsf_no || '-' || lines.tsf_seq_no AS txn_id,
+         lines.item, i.dept, i.class, i.subclass,
+         CASE x.code WHEN 30 THEN legs.to_loc_type ELSE legs.from_loc_type END AS loc_type,
+         CASE x.code WHEN 30 THEN legs.to_loc ELSE legs.from_loc END AS location,
+         DATE '2026-06-15' AS tran_date, x.code AS tran_code, lines.tsf_qty AS units,
+         CAST(lines.tsf_qty * lines.tsf_cost AS DECIMAL(18,4)) AS total_cost,
+         CAST(NULL AS DECIMAL(18,4)) AS total_retail, lines.tsf_no AS ref_no_1,
+         CAST(lines.tsf_seq_no AS BIGINT) AS ref_no_2, CAST(NULL AS VARCHAR) AS gl_ref_no
+  FROM lines JOIN legs ON legs.tsf_no = lines.tsf_no
+  CROSS JOIN (VALUES (30), (32)) x(code)
+  LEFT JOIN item_master i ON i.item = lines.item
+), after AS (
+  SELECT 'ledger' AS origin, txn_id, tran_code, item, dept, class, subclass, location, loc_type, tran_date,
+         units, total_cost, ref_no_1, ref_no_2, gl_ref_no, "timestamp" AS tran_data_timestamp
+  FROM ledger_postings
+  UNION ALL
+  SELECT 'posted', txn_id, tran_code, item, dept, class, subclass, location, loc_type, tran_date,
+         units, total_cost, ref_no_1, ref_no_2, gl_ref_no, TIMESTAMP '2026-06-15 00:00:00' FROM t3
+  UNION ALL
+  SELECT 'posted', txn_id, tran_code, item, dept, class, subclass, location, loc_type, tran_date,
+         units, total_cost, ref_no_1, ref_no_2, gl_ref_no, TIMESTAMP '2026-06-15 00:00:00' FROM c95
+), swept AS (
+  SELECT * FROM after
+  WHERE EXISTS (SELECT 1 FROM legs)
+    AND (ref_no_1 IN (SELECT tsf_no FROM legs) OR (tran_code = 95 AND gl_ref_no = '1'))
+), hist AS (
+  SELECT s.*, CASE WHEN s.tran_date > DATE '2026-05-31' THEN s.tran_date ELSE DATE '2026-06-01' END AS post_date,
+         (SELECT MIN(supplier) FROM item_sources x WHERE x.item = s.item AND x.primary_supp_ind = 'Y') AS supplier_id,
+         CASE WHEN s.tran_code IN (30, 32) THEN (SELECT MAX(to_loc) FROM legs WHERE legs.tsf_no = s.ref_no_1) END AS to_loc
+  FROM swept s WHERE s.tran_code IN (30, 32, 95)
+)
+"""
+
+
+_LEDGER_VIEW = "origin, tran_code, item, location, loc_type, tran_date, units, total_cost, ref_no_1, ref_no_2, gl_ref_no"
+_POSTING_VIEW = ("txn_id, item, dept, class, subclass, loc_type, location, tran_date, tran_code, units, total_cost, "
+                 "total_retail, ref_no_1, ref_no_2, gl_ref_no")
+
+COMMISSION_POSTINGS_SQL = _posted_ctes() + f"SELECT {_POSTING_VIEW} FROM c95"
+TRANSFER_POSTINGS_SQL = _posted_ctes() + f"SELECT {_POSTING_VIEW} FROM t3"
+LEDGER_AFTER_POSTING_SQL = _posted_ctes() + f"SELECT {_LEDGER_VIEW} FROM after"
+LEDGER_SWEEP_SQL = _posted_ctes() + f"SELECT {_LEDGER_VIEW} FROM swept"
+FEED_PUBLICATION_SQL = _posted_ctes() + """
+SELECT txn_id, tran_code, item, dept, class, subclass, location, loc_type, tran_date, units, total_cost,
+       ref_no_1, ref_no_2, gl_ref_no, tran_data_timestamp FROM swept
+"""
+POSTING_HISTORY_SQL = _posted_ctes() + """
+SELECT tran_code, item, location, loc_type, tran_date, units, total_cost, ref_no_1, gl_ref_no, post_date,
+       supplier_id, to_loc FROM hist
+"""
+LEDGER_PURGE_SQL = _posted_ctes() + """
+SELECT txn_id, tran_code, item, location, loc_type, tran_date, ref_no_1, gl_ref_no FROM after
+WHERE txn_id NOT IN (SELECT txn_id FROM swept)
+"""
+POSTING_PERIOD_SUMMARY_SQL = _posted_ctes() + """
+SELECT post_date, tran_code, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE tran_date IS NULL OR tran_date <= DATE '2026-05-31') AS rolled_forward,
+       CAST(SUM(units) AS DECIMAL(18,4)) AS units, CAST(SUM(total_cost) AS DECIMAL(18,4)) AS total_cost
+FROM hist GROUP BY post_date, tran_code
+"""
+POSTING_DATES_SQL = """
+SELECT txn_id, tran_date, CASE WHEN tran_date > DATE '2026-05-31' THEN tran_date ELSE DATE '2026-06-01' END AS post_date
+FROM ledger_postings
+"""
+PRIMARY_SUPPLIER_LOOKUP_SQL = """
+SELECT i.item, MIN(s.supplier) AS supplier_id, COUNT(DISTINCT s.supplier) AS primary_suppliers
+FROM item_master i LEFT JOIN item_sources s ON s.item = i.item AND s.primary_supp_ind = 'Y'
+GROUP BY i.item
+"""
+
+
+def _hierarchy_sql() -> str:
+    from commsettle.operators.netting import POSITIONS_CTE_SQL
+
+    return POSITIONS_CTE_SQL + """
+SELECT DISTINCT p.item, i.dept, i.class, i.subclass, i.item IS NOT NULL AS found
+FROM p LEFT JOIN item_master i ON i.item = p.item WHERE p.net_sign <> 0
+"""
+
+
+ITEM_HIERARCHY_LOOKUP_SQL = _hierarchy_sql()

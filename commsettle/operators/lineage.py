@@ -56,3 +56,43 @@ def lineage_links(staged: DataFrame, legs: DataFrame, item_ids: DataFrame, mode:
     else:
         raise ValueError(f"unknown link mode {mode!r}")
     return linked.select(F.col("txn_id").alias("source_txn_id"), "ref_tsf_no", *IDS)
+
+
+# Reference SQL (DuckDB) for posting ids and links.
+
+
+def _ids_ctes() -> str:
+    from commsettle.operators.ledger import _posted_ctes
+
+    return _posted_ctes() + """
+, li AS (
+  SELECT legs.tsf_no AS ref_tsf_no, p.item, legs.location, legs.loc_type, legs.net_sign,
+         (SELECT MAX(txn_id) FROM t3 WHERE t3.tran_code = 30 AND t3.ref_no_1 = legs.tsf_no AND t3.item = p.item) AS txn_id_30,
+         (SELECT MAX(txn_id) FROM t3 WHERE t3.tran_code = 32 AND t3.ref_no_1 = legs.tsf_no AND t3.item = p.item) AS txn_id_32,
+         (SELECT MAX(txn_id) FROM c95 WHERE c95.location = p.location AND c95.loc_type = p.loc_type AND c95.item = p.item) AS txn_id_95
+  FROM legs JOIN p ON p.location = legs.location AND p.loc_type = legs.loc_type AND p.net_sign = legs.net_sign
+), st AS (
+  SELECT s.txn_id, s.item, s.location, s.loc_type, p.net_sign
+  FROM s JOIN p ON p.location = s.location AND p.loc_type = s.loc_type AND p.item = s.item
+  WHERE p.net_sign <> 0
+)
+"""
+
+
+LEG_POSTING_IDS_SQL = _ids_ctes() + "SELECT ref_tsf_no, item, txn_id_30, txn_id_32, txn_id_95 FROM li"
+
+LINEAGE_LINKS_SQL = _ids_ctes() + """
+SELECT st.txn_id AS source_txn_id, li.ref_tsf_no, li.txn_id_30, li.txn_id_32, li.txn_id_95
+FROM st JOIN li ON li.location = st.location AND li.loc_type = st.loc_type AND li.net_sign = st.net_sign
+ AND li.item = st.item
+"""
+
+LINEAGE_LINKS_GROUP_MODE_SQL = _ids_ctes() + """
+, gi AS (
+  SELECT ref_tsf_no, location, loc_type, net_sign, MAX(txn_id_30) AS txn_id_30, MAX(txn_id_32) AS txn_id_32,
+         MAX(MAX(txn_id_95)) OVER (PARTITION BY location, loc_type, net_sign) AS txn_id_95
+  FROM li GROUP BY ref_tsf_no, location, loc_type, net_sign
+)
+SELECT st.txn_id AS source_txn_id, gi.ref_tsf_no, gi.txn_id_30, gi.txn_id_32, gi.txn_id_95
+FROM st JOIN gi ON gi.location = st.location AND gi.loc_type = st.loc_type AND gi.net_sign = st.net_sign
+"""

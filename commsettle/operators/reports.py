@@ -330,3 +330,91 @@ def approx_landed_cost_quantiles(landed: DataFrame, item_master: DataFrame, accu
     return rows.groupBy("dept").agg(_rows().alias("items"), q.alias("_q")).select(
         "dept", "items", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
+
+
+# Reference SQL (DuckDB) for the reports that read the inputs directly.
+
+UPCOMING_COST_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT item, supplier, origin_country_id, active_date, net_cost FROM future_costs WHERE location = 29999),
+cur AS (
+  SELECT item, supplier, origin_country_id, net_cost AS current_cost FROM c WHERE active_date <= DATE '2026-06-15'
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY item, supplier, origin_country_id ORDER BY active_date DESC) = 1
+),
+nxt AS (
+  SELECT item, supplier, origin_country_id, active_date AS next_date, net_cost AS next_cost FROM c
+  WHERE active_date > DATE '2026-06-15'
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY item, supplier, origin_country_id ORDER BY active_date) = 1
+)
+SELECT nxt.item, nxt.supplier, nxt.origin_country_id, cur.current_cost, nxt.next_date, nxt.next_cost
+FROM nxt LEFT JOIN cur USING (item, supplier, origin_country_id)
+"""
+
+LATE_MOVEMENTS_BY_LOCATION_SQL = """
+SELECT location, loc_type, CAST(date_trunc('month', tran_date) AS DATE) AS month, COUNT(*) AS rows,
+       CAST(SUM(units) AS DECIMAL(18,4)) AS units,
+       CAST(MAX(CAST(tran_data_timestamp AS DATE) - tran_date) AS INTEGER) AS max_delay_days
+FROM movements WHERE tran_date <= DATE '2026-05-31' GROUP BY ALL
+"""
+
+DUPLICATE_MOVEMENT_REPORT_SQL = """
+SELECT txn_id, COUNT(*) AS copies, COUNT(DISTINCT m) = 1 AS identical,
+       CAST((COUNT(*) - 1) * MIN(units) AS DECIMAL(18,4)) AS extra_units
+FROM movements m GROUP BY txn_id HAVING COUNT(*) > 1
+"""
+
+HIERARCHY_MISMATCH_DROPS_SQL = """
+SELECT m.txn_id, m.item, m.dept, m.class, m.subclass, i.dept AS master_dept, i.class AS master_class,
+       i.subclass AS master_subclass
+FROM movements m JOIN item_master i ON i.item = m.item AND i.comm_item = 'Y'
+WHERE m.dept <> i.dept OR m.class <> i.class OR m.subclass <> i.subclass
+"""
+
+UNMATCHED_COMMISSION_MOVEMENTS_SQL = """
+SELECT m.tran_code, m.gl_ref_no, COUNT(*) AS rows, CAST(SUM(m.units) AS DECIMAL(18,4)) AS units
+FROM movements m
+JOIN item_master i ON i.item = m.item AND i.dept = m.dept AND i.class = m.class
+ AND i.subclass = m.subclass AND i.comm_item = 'Y'
+WHERE m.units IS NOT NULL AND m.units <> 0
+  AND NOT EXISTS (SELECT 1 FROM tran_rules r WHERE r.code = m.tran_code AND r.commission_ind = 'Y'
+                  AND (r.code <> 22 OR r.reason = m.gl_ref_no))
+GROUP BY m.tran_code, m.gl_ref_no
+"""
+
+UNKNOWN_ITEM_MOVEMENTS_SQL = """
+SELECT item, COUNT(*) AS rows, MIN(tran_date) AS first_date, MAX(tran_date) AS last_date
+FROM movements WHERE item NOT IN (SELECT item FROM item_master) GROUP BY item
+"""
+
+FEED_TRANSFER_RECONCILIATION_SQL = """
+SELECT ref_no_1, item,
+       CAST(COALESCE(SUM(units) FILTER (WHERE tran_code = 32), 0) AS DECIMAL(18,4)) AS dispatched,
+       CAST(COALESCE(SUM(units) FILTER (WHERE tran_code = 30), 0) AS DECIMAL(18,4)) AS received,
+       CAST(COALESCE(SUM(units) FILTER (WHERE tran_code = 32), 0) - COALESCE(SUM(units) FILTER (WHERE tran_code = 30), 0)
+            AS DECIMAL(18,4)) AS remainder,
+       COUNT(*) AS rows
+FROM movements WHERE tran_code IN (30, 32) AND ref_no_1 IS NOT NULL GROUP BY ref_no_1, item
+"""
+
+WAITING_COMMISSION_POSTINGS_SQL = """
+SELECT location, loc_type, COUNT(*) AS rows, CAST(SUM(units) AS DECIMAL(18,4)) AS units,
+       MIN(tran_date) AS oldest_date,
+       COUNT(*) FILTER (WHERE tran_date IS NULL OR tran_date <= DATE '2026-05-31') AS closed_period_rows
+FROM ledger_postings WHERE tran_code = 95 AND gl_ref_no = '1' GROUP BY location, loc_type
+"""
+
+PACK_FEE_DOUBLING_SQL = """
+WITH a AS (
+  SELECT item FROM item_attrs WHERE uda_id = 10 GROUP BY item
+  HAVING COUNT(*) FILTER (WHERE uda_value IN (2, 3)) > 0 AND COUNT(*) FILTER (WHERE uda_value NOT IN (2, 3)) > 0
+), comps AS (
+  SELECT pack_no AS item, COUNT(DISTINCT (item, pack_qty)) AS components FROM pack_components GROUP BY pack_no
+), ex AS (
+  SELECT DISTINCT i.item, pc.pack_qty, pc.item AS component_item,
+         CASE WHEN ia.uda_value IN (2, 3) THEN 'Y' ELSE 'N' END AS flag
+  FROM item_master i JOIN item_attrs ia ON ia.item = i.item AND ia.uda_id = 10
+  LEFT JOIN pack_components pc ON pc.pack_no = i.item
+  WHERE i.pack_type = 'B'
+)
+SELECT i.item, comps.components, (SELECT COUNT(*) FROM ex WHERE ex.item = i.item) AS exploded_rows
+FROM item_master i JOIN a USING (item) JOIN comps USING (item) WHERE i.pack_type = 'B'
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from commsettle import jobs
-from commsettle.operators import netting, transfers
+from commsettle.operators import checks, costing, ledger, lineage, netting, reports, transfers
 from tests.compare import assert_same, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
@@ -23,6 +23,41 @@ CASES = {
     "commission_transfer_headers": (jobs.commission_transfer_headers, transfers.COMMISSION_TRANSFER_HEADERS_SQL),
     "commission_transfer_lines": (jobs.commission_transfer_lines, transfers.COMMISSION_TRANSFER_LINES_SQL),
     "primary_pack_size": (jobs.primary_pack_size, transfers.PRIMARY_PACK_SIZE_SQL),
+    "price_anchor_dates": (jobs.price_anchor_dates, costing.PRICE_ANCHOR_DATES_SQL),
+    "rate_validity_ranges": (jobs.rate_validity_ranges, costing.RATE_VALIDITY_RANGES_SQL),
+    "fx_rate_as_of": (jobs.fx_rate_as_of, costing.FX_RATE_AS_OF_SQL),
+    "cost_as_of": (jobs.cost_as_of, costing.COST_AS_OF_SQL),
+    "vat_as_of": (jobs.vat_as_of, costing.VAT_AS_OF_SQL),
+    "cost_basis": (jobs.cost_basis, costing.COST_BASIS_SQL),
+    "pack_explosion": (jobs.pack_explosion, costing.PACK_EXPLOSION_SQL),
+    "component_fees": (jobs.component_fees, costing.COMPONENT_FEES_SQL),
+    "fee_buckets": (jobs.fee_buckets, costing.FEE_BUCKETS_SQL),
+    "landed_unit_cost": (jobs.landed_unit_cost, costing.LANDED_UNIT_COST_SQL),
+    "unrecognised_fee_codes": (jobs.unrecognised_fee_codes, costing.UNRECOGNISED_FEE_CODES_SQL),
+    "upcoming_cost_changes": (jobs.upcoming_cost_changes, reports.UPCOMING_COST_CHANGES_SQL),
+    "late_movements_by_location": (jobs.late_movements_by_location, reports.LATE_MOVEMENTS_BY_LOCATION_SQL),
+    "duplicate_movement_report": (jobs.duplicate_movement_report, reports.DUPLICATE_MOVEMENT_REPORT_SQL),
+    "hierarchy_mismatch_drops": (jobs.hierarchy_mismatch_drops, reports.HIERARCHY_MISMATCH_DROPS_SQL),
+    "unmatched_commission_movements": (jobs.unmatched_commission_movements, reports.UNMATCHED_COMMISSION_MOVEMENTS_SQL),
+    "unknown_item_movements": (jobs.unknown_item_movements, reports.UNKNOWN_ITEM_MOVEMENTS_SQL),
+    "feed_transfer_reconciliation": (jobs.feed_transfer_reconciliation, reports.FEED_TRANSFER_RECONCILIATION_SQL),
+    "waiting_commission_postings": (jobs.waiting_commission_postings, reports.WAITING_COMMISSION_POSTINGS_SQL),
+    "pack_fee_doubling": (jobs.pack_fee_doubling, reports.PACK_FEE_DOUBLING_SQL),
+    "commission_postings": (jobs.commission_postings, ledger.COMMISSION_POSTINGS_SQL),
+    "transfer_postings": (jobs.transfer_postings, ledger.TRANSFER_POSTINGS_SQL),
+    "ledger_after_posting": (jobs.ledger_after_posting, ledger.LEDGER_AFTER_POSTING_SQL),
+    "ledger_sweep": (jobs.ledger_sweep, ledger.LEDGER_SWEEP_SQL),
+    "feed_publication": (jobs.feed_publication, ledger.FEED_PUBLICATION_SQL),
+    "posting_history": (jobs.posting_history, ledger.POSTING_HISTORY_SQL),
+    "ledger_purge": (jobs.ledger_purge, ledger.LEDGER_PURGE_SQL),
+    "posting_period_summary": (jobs.posting_period_summary, ledger.POSTING_PERIOD_SUMMARY_SQL),
+    "posting_dates": (jobs.posting_dates, ledger.POSTING_DATES_SQL),
+    "primary_supplier_lookup": (jobs.primary_supplier_lookup, ledger.PRIMARY_SUPPLIER_LOOKUP_SQL),
+    "item_hierarchy_lookup": (jobs.item_hierarchy_lookup, ledger.ITEM_HIERARCHY_LOOKUP_SQL),
+    "leg_posting_ids": (jobs.leg_posting_ids, lineage.LEG_POSTING_IDS_SQL),
+    "lineage_links": (jobs.lineage_links, lineage.LINEAGE_LINKS_SQL),
+    "lineage_links_group_mode": (jobs.lineage_links_group_mode, lineage.LINEAGE_LINKS_GROUP_MODE_SQL),
+    "settlement_violations": (jobs.settlement_violations, checks.SETTLEMENT_VIOLATIONS_SQL),
 }
 
 
