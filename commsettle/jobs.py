@@ -349,3 +349,51 @@ def lineage_links_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     p = plan(spark, data_dir)
     return checks.settlement_violations(p.legs, p.lines, p.positions, p.inputs.ledger_postings, p.inputs.item_sources, p.cfg)
+
+
+# Whole runs
+
+
+def settlement_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole settlement into a fresh attempt folder; one count row per output."""
+    from commsettle.functions.workspace import new_work_dir
+    from commsettle.plans.run import result_frame, run_settlement
+
+    result = run_settlement(plan(spark, data_dir), new_work_dir(spark, "settlement"))
+    return result_frame(spark, [result])
+
+
+def settlement_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run, then rerun under the same run id: the published view names one attempt only."""
+    from commsettle.functions.workspace import new_work_dir
+    from commsettle.plans.run import published_attempt, result_frame, run_settlement
+
+    root = new_work_dir(spark, "settlement-restart")
+    first = run_settlement(plan(spark, data_dir), root)
+    second = run_settlement(plan(spark, data_dir), root)
+    chosen = published_attempt(spark, root, second.run_id)
+    frame = result_frame(spark, [first, second])
+    current = chosen.rsplit("/", 1)[-1] if chosen else None
+    return frame.withColumn("is_current", F.col("attempt") == F.lit(current) if current else F.lit(False))
+
+
+def settlement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle the last three business days in order, each on the ledger left by the day before."""
+    import datetime as dt
+
+    from commsettle.functions.workspace import new_work_dir
+    from commsettle.plans.run import backfill, result_frame
+
+    cfg = RunConfig()
+    days = [cfg.business_date - dt.timedelta(days=k) for k in (2, 1, 0)]
+    results = backfill(spark, read_inputs(spark, data_dir), cfg, days, new_work_dir(spark, "settlement-backfill"))
+    return result_frame(spark, results)
+
+
+def input_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and snapshot the twelve inputs; one row per table with its counts."""
+    from commsettle.functions.workspace import new_work_dir
+    from commsettle.plans.run import load_snapshot
+
+    _, summary = load_snapshot(spark, data_dir, new_work_dir(spark, "snapshot"))
+    return summary
