@@ -397,3 +397,43 @@ def input_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     _, summary = load_snapshot(spark, data_dir, new_work_dir(spark, "snapshot"))
     return summary
+
+
+# Streaming
+
+
+def _stream_job(spark: SparkSession, name: str) -> str:
+    from commsettle.functions.workspace import new_work_dir
+
+    return new_work_dir(spark, name)
+
+
+def streaming_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net positions maintained by a stream over the feed folder, with checkpointed progress."""
+    from commsettle.streaming.positions import run_net_positions
+
+    i = read_inputs(spark, data_dir)
+    return run_net_positions(spark, data_dir, i.item_master, i.tran_rules, RunConfig(), _stream_job(spark, "stream-positions"))
+
+
+def streaming_dedup_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed net positions counting each txn_id once."""
+    from commsettle.streaming.positions import run_net_positions
+
+    i = read_inputs(spark, data_dir)
+    return run_net_positions(
+        spark, data_dir, i.item_master, i.tran_rules, RunConfig(), _stream_job(spark, "stream-dedup"), dedup=True
+    )
+
+
+def streaming_hourly_commission_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    from commsettle.streaming.positions import run_hourly_units
+
+    i = read_inputs(spark, data_dir)
+    return run_hourly_units(spark, data_dir, i.item_master, i.tran_rules, RunConfig(), _stream_job(spark, "stream-hourly"))
+
+
+def streaming_late_movement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from commsettle.streaming.positions import run_late_alerts
+
+    return run_late_alerts(spark, data_dir, RunConfig(), _stream_job(spark, "stream-late"))

@@ -6,6 +6,7 @@ import pytest
 
 from commsettle import jobs
 from commsettle.operators import checks, costing, ledger, lineage, netting, reports, transfers
+from commsettle.streaming import positions as streaming
 from tests.compare import assert_same, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
@@ -58,6 +59,10 @@ CASES = {
     "lineage_links": (jobs.lineage_links, lineage.LINEAGE_LINKS_SQL),
     "lineage_links_group_mode": (jobs.lineage_links_group_mode, lineage.LINEAGE_LINKS_GROUP_MODE_SQL),
     "settlement_violations": (jobs.settlement_violations, checks.SETTLEMENT_VIOLATIONS_SQL),
+    "streaming_net_positions": (jobs.streaming_net_positions, streaming.STREAMING_NET_POSITIONS_SQL),
+    "streaming_dedup_net_positions": (jobs.streaming_dedup_net_positions, streaming.STREAMING_DEDUP_NET_POSITIONS_SQL),
+    "streaming_hourly_commission_units": (jobs.streaming_hourly_commission_units, streaming.STREAMING_HOURLY_COMMISSION_UNITS_SQL),
+    "streaming_late_movement_alerts": (jobs.streaming_late_movement_alerts, streaming.STREAMING_LATE_MOVEMENT_ALERTS_SQL),
 }
 
 
