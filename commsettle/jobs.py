@@ -25,6 +25,11 @@ def plan(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> Se
     return SettlementPlan(read_inputs(spark, data_dir), cfg or RunConfig())
 
 
+def run_plan(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> SettlementPlan:
+    """A plan for a whole run, which writes its shared frames itself."""
+    return SettlementPlan(read_inputs(spark, data_dir), cfg or RunConfig(), materialize=False)
+
+
 # Netting
 
 
@@ -359,7 +364,7 @@ def settlement_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from commsettle.functions.workspace import new_work_dir
     from commsettle.plans.run import result_frame, run_settlement
 
-    result = run_settlement(plan(spark, data_dir), new_work_dir(spark, "settlement"))
+    result = run_settlement(run_plan(spark, data_dir), new_work_dir(spark, "settlement"))
     return result_frame(spark, [result])
 
 
@@ -369,8 +374,8 @@ def settlement_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     from commsettle.plans.run import published_attempt, result_frame, run_settlement
 
     root = new_work_dir(spark, "settlement-restart")
-    first = run_settlement(plan(spark, data_dir), root)
-    second = run_settlement(plan(spark, data_dir), root)
+    first = run_settlement(run_plan(spark, data_dir), root)
+    second = run_settlement(run_plan(spark, data_dir), root)
     chosen = published_attempt(spark, root, second.run_id)
     frame = result_frame(spark, [first, second])
     current = chosen.rsplit("/", 1)[-1] if chosen else None

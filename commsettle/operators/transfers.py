@@ -9,7 +9,7 @@ carry the same lines: one per settled item and primary sourcing row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commsettle.config import RunConfig
@@ -46,10 +46,14 @@ def route_legs(groups: DataFrame, cfg: RunConfig) -> DataFrame:
 
 
 def transfer_legs(groups: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Routed legs numbered first_transfer_no .. in (location, loc_type, net_sign, leg) order."""
-    numbered = number_rows(
-        route_legs(groups, cfg), [], ["location", "loc_type", "net_sign", "leg_order"], "leg_rank"
-    )
+    """Routed legs numbered first_transfer_no .. in (location, loc_type, net_sign, leg) order.
+
+    Numbers are consecutive over the whole run, so this is the one global
+    window of the job; it sees at most four legs per location, never rows
+    of the feed.
+    """
+    order = Window.orderBy("location", "loc_type", "net_sign", "leg_order")
+    numbered = route_legs(groups, cfg).withColumn("leg_rank", F.row_number().over(order))
     return numbered.select(
         (F.lit(cfg.first_transfer_no - 1).cast("bigint") + F.col("leg_rank")).alias("tsf_no"),
         *GROUP,

@@ -195,7 +195,7 @@ def backfill(spark: SparkSession, inputs: Inputs, cfg: RunConfig, days: list[dt.
             feed = feed.filter(recorded > F.lit(previous))
         eom = (day.replace(day=1) - dt.timedelta(days=1))
         day_cfg = cfg.for_day(day, last_eom=eom, first_transfer_no=first_no)
-        plan = SettlementPlan(replace(inputs, movements=feed, ledger_postings=ledger), day_cfg)
+        plan = SettlementPlan(replace(inputs, movements=feed, ledger_postings=ledger), day_cfg, materialize=False)
         result = run_settlement(plan, root)
         results.append(result)
         first_no += plan.legs.count()

@@ -14,14 +14,30 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from commsettle.config import RunConfig
+from commsettle.functions.workspace import checkpoint_root
 from commsettle.operators import costing, fulfilment, ledger, lineage, netting, transfers
 from commsettle.sources.tables import Inputs
 
 
 class SettlementPlan:
-    def __init__(self, inputs: Inputs, cfg: RunConfig | None = None):
+    """All frames of one run.
+
+    With `materialize`, the frames many outputs share (positions, legs,
+    lines, landed cost) are checkpointed when first built: later frames
+    read them from the checkpoint folder instead of replanning the feed,
+    and a lost executor recomputes from those files.
+    """
+
+    def __init__(self, inputs: Inputs, cfg: RunConfig | None = None, materialize: bool = True):
         self.inputs = inputs
         self.cfg = cfg or RunConfig()
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # netting
     @cached_property
@@ -42,7 +58,7 @@ class SettlementPlan:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return netting.net_positions(self.signed)
+        return self._shared(netting.net_positions(self.signed))
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -51,7 +67,7 @@ class SettlementPlan:
     # transfers
     @cached_property
     def legs(self) -> DataFrame:
-        return transfers.transfer_legs(self.groups, self.cfg)
+        return self._shared(transfers.transfer_legs(self.groups, self.cfg))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -59,7 +75,7 @@ class SettlementPlan:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return transfers.transfer_lines(self.legs, self.positions, self.inputs.item_sources)
+        return self._shared(transfers.transfer_lines(self.legs, self.positions, self.inputs.item_sources))
 
     # costing
     @cached_property
@@ -97,7 +113,7 @@ class SettlementPlan:
 
     @cached_property
     def landed(self) -> DataFrame:
-        return costing.landed_unit_cost(self.inputs.item_master, self.basis, self.fee_buckets)
+        return self._shared(costing.landed_unit_cost(self.inputs.item_master, self.basis, self.fee_buckets))
 
     # fulfilment
     @cached_property
