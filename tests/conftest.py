@@ -47,6 +47,11 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in INPUT_SCHEMAS:

@@ -71,8 +71,21 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     df = job(spark, sf001)
     assert_same(rows_of_spark(df), rows_of_duck(con, sql, df.columns), name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd, odd_con, name):
+    """The same comparison on tables full of nulls, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    df = job(spark, odd)
+    assert_same(rows_of_spark(df), rows_of_duck(odd_con, sql, df.columns), name)
