@@ -124,3 +124,49 @@ WHERE tran_code IN (30, 32) AND (ref_no_1 IS NULL OR ref_no_1 NOT IN (SELECT tsf
 
 
 SETTLEMENT_VIOLATIONS_SQL = _violations_sql()
+
+
+def _balance_sql() -> str:
+    from commsettle.operators.fulfilment import _fulfilment_ctes
+
+    return _fulfilment_ctes() + """
+, st AS (
+  SELECT item, CAST(COALESCE(SUM(net_sign * tsf_qty) FILTER (WHERE leg = 'in'), 0) AS DECIMAL(18,4)) AS settled_units
+  FROM le GROUP BY item
+), ch AS (
+  SELECT item,
+         CAST(COALESCE(SUM(on_hand) FILTER (WHERE location = 6000), 0) AS DECIMAL(18,4)) AS wh6_change,
+         CAST(COALESCE(SUM(on_hand) FILTER (WHERE location = 9000), 0) AS DECIMAL(18,4)) AS wh9_change,
+         CAST(COALESCE(SUM(on_hand) FILTER (WHERE location NOT IN (6000, 9000)), 0) AS DECIMAL(18,4)) AS store_change
+  FROM effects GROUP BY item
+)
+SELECT st.item, st.settled_units, COALESCE(ch.wh6_change, 0) AS wh6_change, COALESCE(ch.wh9_change, 0) AS wh9_change,
+       COALESCE(ch.store_change, 0) AS store_change,
+       COALESCE(ch.wh6_change, 0) = st.settled_units AND COALESCE(ch.wh9_change, 0) = -st.settled_units
+       AND COALESCE(ch.store_change, 0) = 0 AS balanced
+FROM st LEFT JOIN ch USING (item)
+"""
+
+
+VIRTUAL_WAREHOUSE_BALANCE_CHECK_SQL = _balance_sql()
+
+
+def _conservation_sql() -> str:
+    from commsettle.operators.ledger import _posted_ctes
+
+    return _posted_ctes() + """
+, b AS (SELECT tran_code, COUNT(*) AS n FROM ledger_postings GROUP BY 1)
+, po AS (SELECT tran_code, COUNT(*) AS n FROM after WHERE origin = 'posted' GROUP BY 1)
+, af AS (SELECT tran_code, COUNT(*) AS n FROM after WHERE txn_id NOT IN (SELECT txn_id FROM swept) GROUP BY 1)
+, mv AS (SELECT tran_code, COUNT(*) AS n FROM swept GROUP BY 1)
+, codes AS (SELECT tran_code FROM b UNION SELECT tran_code FROM po UNION SELECT tran_code FROM af
+            UNION SELECT tran_code FROM mv)
+SELECT codes.tran_code, COALESCE(b.n, 0) AS before_rows, COALESCE(po.n, 0) AS posted_rows,
+       COALESCE(af.n, 0) AS after_rows, COALESCE(mv.n, 0) AS moved_rows,
+       COALESCE(b.n, 0) + COALESCE(po.n, 0) = COALESCE(af.n, 0) + COALESCE(mv.n, 0) AS balanced
+FROM codes LEFT JOIN b USING (tran_code) LEFT JOIN po USING (tran_code) LEFT JOIN af USING (tran_code)
+LEFT JOIN mv USING (tran_code)
+"""
+
+
+LEDGER_CONSERVATION_CHECK_SQL = _conservation_sql()

@@ -219,3 +219,75 @@ def net_stock_effects(reservation: DataFrame, receipt: DataFrame, release: DataF
         return df.select(*STOCK_KEY, *[(F.col(c) if c in df.columns else zero).alias(c) for c in STOCK])
 
     return sum_deltas(full(reservation).unionByName(full(receipt)).unionByName(full(release)))
+
+
+# Reference SQL (DuckDB) for shipping, receiving, closing and stock effects.
+
+
+def _fulfilment_ctes() -> str:
+    from commsettle.operators.transfers import LINES_CTE_SQL
+
+    return LINES_CTE_SQL + """
+, le AS (SELECT lines.*, legs.leg, legs.net_sign, legs.from_loc, legs.from_loc_type, legs.to_loc, legs.to_loc_type
+         FROM lines JOIN legs USING (tsf_no))
+, sl AS (
+  SELECT tsf_no AS shipment, tsf_seq_no AS seq_no, CAST(tsf_no AS VARCHAR) AS bol_no, item, tsf_no AS distro_no,
+         'T' AS distro_type, tsf_qty AS qty_expected, tsf_qty AS ship_qty, to_loc, 'A' AS status_code
+  FROM le
+)
+, latest AS (
+  SELECT distro_no AS tsf_no, MAX(shipment) AS shipment, MAX(bol_no) AS bol_no, MAX(to_loc) AS to_loc
+  FROM sl WHERE distro_type = 'T' GROUP BY distro_no
+)
+, rl AS (
+  SELECT DISTINCT latest.tsf_no, latest.shipment, sl.item, i.item_desc, i.standard_uom, sl.qty_expected,
+         sl.qty_expected AS qty_received, 'ATS' AS disposition
+  FROM latest JOIN sl ON sl.shipment = latest.shipment AND sl.status_code <> 'R'
+  JOIN item_master i ON i.item = sl.item
+)
+, d_res AS (
+  SELECT item, from_loc AS location, from_loc_type AS loc_type, tsf_qty AS reserved, 0 AS expected FROM le
+  UNION ALL SELECT item, to_loc, to_loc_type, 0, tsf_qty FROM le
+)
+, d_rcv AS (
+  SELECT item, from_loc AS location, from_loc_type AS loc_type, -tsf_qty AS on_hand, -tsf_qty AS reserved,
+         0 AS expected, 0 AS in_transit FROM le
+  UNION ALL SELECT item, to_loc, to_loc_type, 0, 0, -tsf_qty, tsf_qty FROM le
+  UNION ALL SELECT rl.item, legs.to_loc, legs.to_loc_type, rl.qty_received, 0, 0, -rl.qty_received
+            FROM rl JOIN legs USING (tsf_no)
+)
+, effects AS (
+  SELECT item, location, loc_type, CAST(SUM(on_hand) AS DECIMAL(18,4)) AS on_hand,
+         CAST(SUM(reserved) AS DECIMAL(18,4)) AS reserved, CAST(SUM(expected) AS DECIMAL(18,4)) AS expected,
+         CAST(SUM(in_transit) AS DECIMAL(18,4)) AS in_transit
+  FROM (SELECT item, location, loc_type, 0 AS on_hand, reserved, expected, 0 AS in_transit FROM d_res
+        UNION ALL SELECT * FROM d_rcv)
+  GROUP BY item, location, loc_type
+)
+"""
+
+
+VIRTUAL_WAREHOUSE_RANGING_SQL = _fulfilment_ctes() + """
+SELECT DISTINCT item, CAST(CASE WHEN leg = 'in' THEN 6000 ELSE 9000 END AS BIGINT) AS location, 'W' AS loc_type FROM le
+"""
+STOCK_RESERVATION_DELTAS_SQL = _fulfilment_ctes() + """
+SELECT item, location, loc_type, CAST(SUM(reserved) AS DECIMAL(18,4)) AS reserved,
+       CAST(SUM(expected) AS DECIMAL(18,4)) AS expected
+FROM d_res GROUP BY item, location, loc_type
+"""
+TRANSFER_SHIPMENTS_SQL = _fulfilment_ctes() + "SELECT * FROM sl"
+LATEST_SHIPMENT_SQL = _fulfilment_ctes() + "SELECT * FROM latest"
+SHIPMENT_RECEIPT_LINES_SQL = _fulfilment_ctes() + "SELECT * FROM rl"
+RECEIPT_STOCK_DELTAS_SQL = _fulfilment_ctes() + """
+SELECT item, location, loc_type, CAST(SUM(on_hand) AS DECIMAL(18,4)) AS on_hand,
+       CAST(SUM(reserved) AS DECIMAL(18,4)) AS reserved, CAST(SUM(expected) AS DECIMAL(18,4)) AS expected,
+       CAST(SUM(in_transit) AS DECIMAL(18,4)) AS in_transit
+FROM d_rcv GROUP BY item, location, loc_type
+"""
+TRANSFER_CLOSE_SQL = _fulfilment_ctes() + """
+SELECT tsf_no, tsf_seq_no, item, tsf_qty, tsf_qty AS ship_qty,
+       CASE WHEN tsf_qty <> tsf_qty THEN CAST(0 AS DECIMAL(18,4)) END AS cancelled_qty,
+       'C' AS status, DATE '2026-06-15' AS close_date
+FROM lines
+"""
+NET_STOCK_EFFECTS_SQL = _fulfilment_ctes() + "SELECT * FROM effects"

@@ -418,3 +418,90 @@ WITH a AS (
 SELECT i.item, comps.components, (SELECT COUNT(*) FROM ex WHERE ex.item = i.item) AS exploded_rows
 FROM item_master i JOIN a USING (item) JOIN comps USING (item) WHERE i.pack_type = 'B'
 """
+
+
+def _position_report_sql(body: str) -> str:
+    from commsettle.operators.netting import POSITIONS_CTE_SQL
+
+    return POSITIONS_CTE_SQL + body
+
+
+def _money_quotient(num: str, den: str) -> str:
+    """|num| / |den| rounded half up to 4 places, in exact integer arithmetic."""
+    return (f"CAST(CAST((2 * CAST(ABS({num}) * 100000000 AS HUGEINT) + CAST(ABS({den}) * 10000 AS HUGEINT))"
+            f" // (2 * CAST(ABS({den}) * 10000 AS HUGEINT)) AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4))"
+            f" AS DECIMAL(18,4))")
+
+
+COST_UNIT_SIGN_CONFLICTS_SQL = _position_report_sql(f"""
+SELECT location, loc_type, item, net_units, net_cost, {_money_quotient('net_cost', 'net_units')} AS transfer_cost
+FROM p WHERE net_sign <> 0 AND SIGN(net_cost) = -net_sign
+""")
+
+POSITIONS_WITHOUT_PRIMARY_COUNTRY_SQL = _position_report_sql("""
+SELECT location, loc_type, item, net_units,
+       item IN (SELECT item FROM item_sources WHERE primary_supp_ind = 'Y') AS has_primary_supplier
+FROM p WHERE net_sign <> 0
+  AND item NOT IN (SELECT item FROM item_sources WHERE primary_supp_ind = 'Y' AND primary_country_ind = 'Y')
+""")
+
+TOP_COMMISSION_ITEMS_SQL = _position_report_sql("""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY settled_units DESC, item) AS INTEGER) AS rank, item, settled_units, positions
+FROM (SELECT item, CAST(SUM(ABS(net_units)) AS DECIMAL(18,4)) AS settled_units, COUNT(*) AS positions
+      FROM p WHERE net_sign <> 0 GROUP BY item)
+QUALIFY rank <= 100
+""")
+
+
+def _landed_report_sql(body: str) -> str:
+    from commsettle.operators.costing import LANDED_CTE_SQL
+    from commsettle.operators.netting import POSITIONS_CTE_SQL
+
+    return POSITIONS_CTE_SQL + LANDED_CTE_SQL.replace("WITH a AS", ", a AS", 1) + body
+
+
+TRANSFER_VS_LANDED_COST_VARIANCE_SQL = _landed_report_sql(f"""
+SELECT p.location, p.loc_type, p.item, {_money_quotient('p.net_cost', 'p.net_units')} AS transfer_cost,
+       l.unit_cost AS landed_cost,
+       CAST(l.unit_cost - {_money_quotient('p.net_cost', 'p.net_units')} AS DECIMAL(18,4)) AS variance,
+       l.cost_found
+FROM p LEFT JOIN landed l ON l.item = p.item WHERE p.net_sign <> 0
+""")
+
+LANDED_COST_GAPS_SQL = _landed_report_sql("""
+, pc AS (SELECT c.* FROM c JOIN ps USING (item, supplier))
+SELECT p.item,
+       CASE WHEN p.item NOT IN (SELECT item FROM ps) THEN 'no_primary_supplier'
+            WHEN p.item NOT IN (SELECT item FROM pc) THEN 'no_cost'
+            WHEN p.item NOT IN (SELECT item FROM a) THEN 'no_anchor_date'
+            WHEN p.item NOT IN (SELECT pc.item FROM pc JOIN fx ON fx.item = pc.item AND fx.from_currency = pc.currency_code)
+                 THEN 'no_rate'
+            WHEN p.item NOT IN (SELECT item FROM v) THEN 'no_vat' END AS reason,
+       COUNT(*) AS positions
+FROM p JOIN landed l ON l.item = p.item AND NOT l.cost_found
+WHERE p.net_sign <> 0 GROUP BY p.item
+""")
+
+
+def _postings_report_sql(body: str) -> str:
+    from commsettle.operators.ledger import _posted_ctes
+
+    return _posted_ctes() + body
+
+
+SUPPLIER_SETTLEMENT_STATEMENT_SQL = _postings_report_sql("""
+SELECT (SELECT MIN(supplier) FROM item_sources s WHERE s.item = c95.item AND s.primary_supp_ind = 'Y') AS supplier_id,
+       COUNT(*) AS positions, COUNT(DISTINCT c95.item) AS items, CAST(SUM(units) AS DECIMAL(18,4)) AS units,
+       CAST(COALESCE(SUM(total_cost), 0) AS DECIMAL(18,4)) AS total_cost,
+       COUNT(*) FILTER (WHERE total_cost IS NULL) AS null_cost_postings,
+       COUNT(*) FILTER (WHERE NOT COALESCE(l.cost_found, FALSE)) AS zero_cost_postings
+FROM c95 LEFT JOIN landed l ON l.item = c95.item
+GROUP BY 1
+""")
+
+COMMISSION_VALUE_BY_DEPARTMENT_SQL = _postings_report_sql("""
+SELECT CASE GROUPING(dept, class) WHEN 0 THEN 'class' WHEN 1 THEN 'dept' ELSE 'all' END AS level, dept, class,
+       COUNT(*) AS postings, CAST(SUM(units) AS DECIMAL(18,4)) AS units,
+       CAST(COALESCE(SUM(total_cost), 0) AS DECIMAL(18,4)) AS total_cost
+FROM c95 GROUP BY ROLLUP (dept, class)
+""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from commsettle import jobs
-from commsettle.operators import checks, costing, ledger, lineage, netting, reports, transfers
+from commsettle.operators import checks, costing, fulfilment, ledger, lineage, netting, reports, transfers
 from commsettle.streaming import positions as streaming
 from tests.compare import assert_same, rows_of_duck, rows_of_spark
 from tests.conftest import duck
@@ -63,6 +63,23 @@ CASES = {
     "streaming_dedup_net_positions": (jobs.streaming_dedup_net_positions, streaming.STREAMING_DEDUP_NET_POSITIONS_SQL),
     "streaming_hourly_commission_units": (jobs.streaming_hourly_commission_units, streaming.STREAMING_HOURLY_COMMISSION_UNITS_SQL),
     "streaming_late_movement_alerts": (jobs.streaming_late_movement_alerts, streaming.STREAMING_LATE_MOVEMENT_ALERTS_SQL),
+    "virtual_warehouse_ranging": (jobs.virtual_warehouse_ranging, fulfilment.VIRTUAL_WAREHOUSE_RANGING_SQL),
+    "stock_reservation_deltas": (jobs.stock_reservation_deltas, fulfilment.STOCK_RESERVATION_DELTAS_SQL),
+    "transfer_shipments": (jobs.transfer_shipments, fulfilment.TRANSFER_SHIPMENTS_SQL),
+    "latest_shipment": (jobs.latest_shipment, fulfilment.LATEST_SHIPMENT_SQL),
+    "shipment_receipt_lines": (jobs.shipment_receipt_lines, fulfilment.SHIPMENT_RECEIPT_LINES_SQL),
+    "receipt_stock_deltas": (jobs.receipt_stock_deltas, fulfilment.RECEIPT_STOCK_DELTAS_SQL),
+    "transfer_close": (jobs.transfer_close, fulfilment.TRANSFER_CLOSE_SQL),
+    "net_stock_effects": (jobs.net_stock_effects, fulfilment.NET_STOCK_EFFECTS_SQL),
+    "virtual_warehouse_balance_check": (jobs.virtual_warehouse_balance_check, checks.VIRTUAL_WAREHOUSE_BALANCE_CHECK_SQL),
+    "ledger_conservation_check": (jobs.ledger_conservation_check, checks.LEDGER_CONSERVATION_CHECK_SQL),
+    "cost_unit_sign_conflicts": (jobs.cost_unit_sign_conflicts, reports.COST_UNIT_SIGN_CONFLICTS_SQL),
+    "positions_without_primary_country": (jobs.positions_without_primary_country, reports.POSITIONS_WITHOUT_PRIMARY_COUNTRY_SQL),
+    "top_commission_items": (jobs.top_commission_items, reports.TOP_COMMISSION_ITEMS_SQL),
+    "transfer_vs_landed_cost_variance": (jobs.transfer_vs_landed_cost_variance, reports.TRANSFER_VS_LANDED_COST_VARIANCE_SQL),
+    "landed_cost_gaps": (jobs.landed_cost_gaps, reports.LANDED_COST_GAPS_SQL),
+    "supplier_settlement_statement": (jobs.supplier_settlement_statement, reports.SUPPLIER_SETTLEMENT_STATEMENT_SQL),
+    "commission_value_by_department": (jobs.commission_value_by_department, reports.COMMISSION_VALUE_BY_DEPARTMENT_SQL),
 }
 
 
