@@ -63,30 +63,23 @@ def primary_rates(exchange_rates: DataFrame, cfg: RunConfig) -> DataFrame:
 def fx_rate_as_of(anchors: DataFrame, exchange_rates: DataFrame, cfg: RunConfig) -> DataFrame:
     """Per item and source currency, the rate valid on the item's anchor date.
 
-    The rate series is small and fixed in size, while items grow.  Each
-    item is paired with every source currency (a broadcast of one row per
-    currency), its anchor date is clamped to the currency's last effective
-    date, and the rate is found by an equi-join on (currency, day) against
-    the series expanded to one row per day of its closed ranges.
+    The rate series is small and fixed in size, while items grow.  Every
+    currency's ranges are expanded to one row per day, the open last range
+    running to the series' last effective date, and anchors after that date
+    are clamped to it.  "The rate valid on the anchor date" is then a
+    broadcast equi-join on the day: no range or nested-loop join.  A
+    currency whose series starts after an anchor has no row for that day.
     """
     ranges = primary_rates(exchange_rates, cfg)
-    span = ranges.groupBy("from_currency").agg(
-        F.min("valid_from").alias("first_date"), F.max("valid_from").alias("last_date")
-    )
+    last = ranges.select(F.max("valid_from")).scalar()
     days = ranges.select(
         "from_currency",
-        F.explode(
-            F.sequence("valid_from", F.coalesce("valid_to", "valid_from"), F.expr("interval 1 day"))
-        ).alias("day"),
+        F.explode(F.sequence("valid_from", F.coalesce("valid_to", last), F.expr("interval 1 day"))).alias("day"),
         F.col("valid_from").alias("rate_date"),
         "exchange_rate",
     )
-    keyed = anchors.join(F.broadcast(span), F.col("anchor_date") >= F.col("first_date"), "inner").withColumn(
-        "day", F.least("anchor_date", "last_date")
-    )
-    return keyed.join(F.broadcast(days), ["from_currency", "day"], "inner").select(
-        "item", "from_currency", "rate_date", "exchange_rate"
-    )
+    keyed = anchors.withColumn("day", F.least("anchor_date", last))
+    return keyed.join(F.broadcast(days), "day", "inner").select("item", "from_currency", "rate_date", "exchange_rate")
 
 
 def cost_as_of(future_costs: DataFrame, cfg: RunConfig) -> DataFrame:
