@@ -205,3 +205,11 @@ def backfill(spark: SparkSession, inputs: Inputs, cfg: RunConfig, days: list[dt.
             )
         previous = day
     return results
+
+
+# Reference SQL (DuckDB) for the snapshot counts: rows and distinct first-column values per input.
+
+INPUT_SNAPSHOT_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count, COUNT(DISTINCT {schema.fields[0].name}) AS distinct_first_values FROM {name}"
+    for name, schema in INPUT_SCHEMAS.items()
+)

@@ -6,6 +6,7 @@ import pytest
 
 from commsettle import jobs
 from commsettle.operators import checks, costing, fulfilment, ledger, lineage, netting, reports, transfers
+from commsettle.plans import run as runs
 from commsettle.streaming import positions as streaming
 from tests.compare import assert_same, rows_of_duck, rows_of_spark
 from tests.conftest import duck
@@ -80,6 +81,7 @@ CASES = {
     "landed_cost_gaps": (jobs.landed_cost_gaps, reports.LANDED_COST_GAPS_SQL),
     "supplier_settlement_statement": (jobs.supplier_settlement_statement, reports.SUPPLIER_SETTLEMENT_STATEMENT_SQL),
     "commission_value_by_department": (jobs.commission_value_by_department, reports.COMMISSION_VALUE_BY_DEPARTMENT_SQL),
+    "input_snapshot_load": (jobs.input_snapshot_load, runs.INPUT_SNAPSHOT_LOAD_SQL),
 }
 
 
