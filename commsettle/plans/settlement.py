@@ -23,7 +23,7 @@ class SettlementPlan:
     """All frames of one run.
 
     With `materialize`, the frames many outputs share (positions, legs,
-    lines, landed cost) are checkpointed when first built: later frames
+    landed cost) are checkpointed when first built: later frames
     read them from the checkpoint folder instead of replanning the feed,
     and a lost executor recomputes from those files.
     """
@@ -75,7 +75,8 @@ class SettlementPlan:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._shared(transfers.transfer_lines(self.legs, self.positions, self.inputs.item_sources))
+        # Numbering already checkpoints its input; the join to the legs is cheap to replay.
+        return transfers.transfer_lines(self.legs, self.positions, self.inputs.item_sources)
 
     # costing
     @cached_property
