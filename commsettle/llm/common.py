@@ -54,9 +54,11 @@ def utf8(column: pa.Array) -> list[bytes]:
     return column.cast(pa.large_binary()).to_pylist() if pa.types.is_large_string(column.type) else column.cast(pa.binary()).to_pylist()
 
 
-def possibly_in(df: DataFrame, key: Column, members: DataFrame, member: Column, bits: int = 20) -> DataFrame:
+def possibly_in(df: DataFrame, key: Column, members: DataFrame, member: Column, bits: int = 20, negate: bool = False) -> DataFrame:
     """Rows of `df` whose key may be among `members`; no member's row is lost.
 
+    With `negate`, all other rows: those whose key is surely not among them.
+
     A map of 2**`bits` words of 64 bits is broadcast, so it never holds more
     than 2**`bits` rows (1,048,576 by default, about 50 MB), however large
     `members` grows. A fuller map lets more other rows through, which the
@@ -70,5 +72,19 @@ def possibly_in(df: DataFrame, key: Column, members: DataFrame, member: Column,
         return F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(c).bitwiseAND(F.lit(63)).cast("int"))
 
     table = members.select(word(member).alias("__word"), bit(member).alias("__bit")).groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
-    hit = df.withColumn("__word", word(key)).join(F.broadcast(table), "__word")
-    return hit.where(F.col("__bits").bitwiseAND(bit(key)) != 0).drop("__word", "__bits")
+    found = df.withColumn("__word", word(key)).join(F.broadcast(table), "__word", "left" if negate else "inner")
+    hit = F.coalesce(F.col("__bits").bitwiseAND(bit(key)) != 0, F.lit(False))
+    return found.where(~hit if negate else hit).drop("__word", "__bits")
+
+
+def drop_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """`docs` without the rows whose id is in `dropped` (doc_id).
+
+    Only rows that may be dropped are moved for the join; the others stay where
+    they are read. Rows without an id stay.
+    """
+    gone = dropped.select(F.col("doc_id").alias("__gone"))
+    key = F.col(id_col).cast("long")
+    surely = possibly_in(docs, key, gone, F.col("__gone"), negate=True)
+    maybe = possibly_in(docs, key, gone, F.col("__gone"))
+    return surely.unionByName(maybe.join(gone, key == F.col("__gone"), "left_anti"))

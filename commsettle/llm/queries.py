@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commsettle.llm import exact_dedup, fertility, near_dedup, packing
+from commsettle.llm import exact_dedup, fertility, licenses, near_dedup, packing, piece_encoding, repeated_text, toxicity
 from commsettle.llm import token_records as records
 from commsettle.llm.common import read_table
 from commsettle.llm.encoding import tokenizer_path
@@ -34,3 +34,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of one another, and which one of them stays."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages that occur elsewhere are removed."""
+    return repeated_text.repeat_report(read_table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def piece_encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded into SentencePiece ids and decoded again."""
+    return piece_encoding.piece_report(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in each document."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_severity(docs, toxicity.fit_severity(docs, read_table(spark, data_dir, "labels")))
