@@ -43,7 +43,7 @@ TEMPLATES = [
 ]
 
 #: Words too common to look up.
-COMMON = "a and any are for in into is of or that the this to under use with".split()
+COMMON = "a all and any are as at be by following for free from in into is it not of on or person that the this to under use v with without".split()
 
 RAREST = 12
 _BETWEEN_WORDS = "[\\x00-/:-@\\[-`{-\\x7f]+"
@@ -57,6 +57,10 @@ def _strings(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def _rare(word: str) -> bool:
+    return len(word) > 1 and word not in COMMON
+
+
 def _stands_at(words: Column, start: Column, phrase: list[str]) -> Column:
     """Whether the words of `phrase` stand in `words` from `start` (from 0) on."""
     found = F.get(words, start) == phrase[0]
@@ -70,7 +74,7 @@ def _postings(templates: list[tuple[str, list[str], list[str]]]) -> Column:
     places: dict[str, list[Column]] = {}
     for number, (_, notice, _) in enumerate(templates):
         for position, word in enumerate(notice):
-            if word not in COMMON:
+            if _rare(word):
                 places.setdefault(word, []).append(F.struct(F.lit(number).alias("template"), F.lit(position).alias("position")))
     return F.create_map(*[c for word, found in places.items() for c in (F.lit(word), F.array(*found))])
 
@@ -90,7 +94,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str, str]] | None
     """
     known = [(label, _split(notice), _split(key)) for label, notice, key in templates or TEMPLATES]
     phrases = [(_split(phrase), label) for phrase, label in PHRASES.items()]
-    vocabulary = sorted({w for _, notice, _ in known for w in notice if w not in COMMON} | {p[0] for p, _ in phrases})
+    # A phrase is found by its longest word, wherever in the phrase that stands.
+    anchors = {max(phrase, key=len) for phrase, _ in phrases}
+    vocabulary = sorted({w for _, notice, _ in known for w in notice if _rare(w)} | anchors)
 
     texts = id_and_text(docs, id_col, text_col)
     split = texts.select("doc_id", F.array_remove(F.split(F.lower("text"), _BETWEEN_WORDS), "").alias("words"))
