@@ -31,7 +31,12 @@ _ROW = pa.schema([("doc_id", pa.int64()), ("n_pieces", pa.int64()), ("ids_crc32"
 _models: dict[str, PieceModel] = {}
 
 
-def best_pieces(characters: Iterable[str], pieces: dict[str, tuple[int, float]], longest: int, unknown: float) -> Iterator[int | str]:
+def piece_endings(pieces: Iterable[str]) -> set[str]:
+    """All that pieces can end with; looking back for a piece may stop at what is not among them."""
+    return {p[i:] for p in pieces for i in range(len(p))}
+
+
+def best_pieces(characters: Iterable[str], pieces: dict[str, tuple[int, float]], endings: set[str], longest: int, unknown: float) -> Iterator[int | str]:
     """Ids of the best segmentation, each as soon as it is certain; a character without a piece as itself.
 
     Of equally good segmentations, the one whose last piece is longer wins.
@@ -41,12 +46,14 @@ def best_pieces(characters: Iterable[str], pieces: dict[str, tuple[int, float]],
     for character in characters:
         text += character
         end = len(text)
-        best, start = -np.inf, end - 1
-        for i in range(max(0, end - longest), end):
-            piece = pieces.get(text[i:end])
-            value = score[i] + (piece[1] if piece else unknown if i == end - 1 else -np.inf)
-            if value > best:
-                best, start = value, i
+        start = end - 1
+        best = score[start] + (pieces[character][1] if character in pieces else unknown)
+        for i in range(end - 2, -1, -1):
+            part = text[i:end]
+            if part not in endings:
+                break
+            if part in pieces and score[i] + pieces[part][1] >= best:
+                best, start = score[i] + pieces[part][1], i
         score.append(best)
         back.append(start)
         if end >= 2 * longest and end % longest == 0:
@@ -96,6 +103,7 @@ class PieceModel:
                 self.pieces[piece] = (i, model.GetScore(i))
                 self.spelled.append(piece.encode())
         self.longest = max(map(len, self.pieces))
+        self.endings = piece_endings(self.pieces)
         self.unknown = min(s for _, s in self.pieces.values()) - BYTE_PENALTY
         self.table = pa.array(self.spelled, pa.large_binary())
         # Where no piece goes on from another character to a space, each such place is a boundary of every path.
@@ -106,7 +114,7 @@ class PieceModel:
 
     def _part(self, part: str) -> bytes:
         ids: list[int] = []
-        for found in best_pieces(part, self.pieces, self.longest, self.unknown):
+        for found in best_pieces(part, self.pieces, self.endings, self.longest, self.unknown):
             ids += [found] if isinstance(found, int) else self.bytes[list(found.encode())].tolist()
         return np.array(ids, "<u4").tobytes()
 
