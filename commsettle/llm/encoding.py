@@ -16,6 +16,9 @@ import numpy as np
 
 #: A place before a single space that stands between two other characters.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+#: Set between words that are encoded as one text; a word that contains it is encoded alone.
+_BETWEEN = "\x01"
+_TOGETHER = 256
 _encoders: dict[tuple[str, int], PieceEncoder] = {}
 
 
@@ -31,6 +34,25 @@ class PieceEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = limit
         self.words: dict[str, bytes | None] = {}
+        self.between = self.tokenizer.encode(f" {_BETWEEN}", add_special_tokens=False).ids
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        """Ids of " word" for each word; encoding many as one text saves most of the calls' cost."""
+        out: list[bytes] = []
+        groups = [words[i : i + _TOGETHER] for i in range(0, len(words), _TOGETHER)]
+        texts = ["".join([f" {w} {_BETWEEN}" for w in group]) for group in groups]
+        size, mark = self.dtype.itemsize, len(self.between)
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, self.dtype)
+            ends = np.flatnonzero(ids == self.between[-1]) + 1
+            if len(ends) != len(group):
+                out += self._encode([" " + w for w in group])
+                continue
+            packed, start = ids.tobytes(), 0
+            for end in (ends * size).tolist():
+                out.append(packed[start : end - mark * size])
+                start = end
+        return out
 
     def _encode(self, pieces: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -47,7 +69,7 @@ class PieceEncoder:
         whole = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         known = self.words
         known.update(dict.fromkeys(new))
-        known.update(zip(whole, self._encode([" " + w for w in whole]), strict=True))
+        known.update(zip(whole, self._encode_words(whole), strict=True))
         out = []
         heads = self._encode([words[0] for words in split])
         for text, words, head in zip(texts, split, heads, strict=True):
