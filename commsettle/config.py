@@ -66,6 +66,11 @@ class RunConfig:
     comment: str = "Commission settlement transfer"
     run_timestamp: dt.datetime | None = field(default=None)
 
+    def __post_init__(self) -> None:
+        missing = [n for n in ("business_date", "last_eom_date", "wh_in", "wh_out") if getattr(self, n) is None]
+        if missing:
+            raise ValueError(f"a run needs {', '.join(missing)}")
+
     @property
     def first_open_date(self) -> dt.date:
         return self.last_eom_date + dt.timedelta(days=1)

@@ -2,8 +2,8 @@
 
 `data_dir` holds the twelve input tables, one `<name>.parquet` each.  Every
 function reads them, builds its plan on the default run configuration
-and returns the result DataFrame without running an action, unless the
-job itself writes run outputs.  Output columns are selected explicitly so
+and returns the result DataFrame. Frames that several steps share are
+checkpointed on the way; whole runs also write their outputs.  Output columns are selected explicitly so
 that each job's shape is fixed.
 """
 
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commsettle.config import RunConfig
-from commsettle.operators import checks, costing, reports
+from commsettle.operators import checks, costing, fulfilment, reports
 from commsettle.plans.settlement import SettlementPlan
-from commsettle.sources.tables import read_inputs
+from commsettle.sources.tables import read_inputs, table_path
 
 LEDGER_VIEW = ["origin", "tran_code", "item", "location", "loc_type", "tran_date", "units", "total_cost", "ref_no_1", "ref_no_2", "gl_ref_no"]
 POSTING_VIEW = ["txn_id", "item", "dept", "class", "subclass", "loc_type", "location", "tran_date", "tran_code", "units", "total_cost", "total_retail", "ref_no_1", "ref_no_2", "gl_ref_no"]
@@ -26,8 +26,12 @@ def plan(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> Se
 
 
 def run_plan(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> SettlementPlan:
-    """A plan for a whole run, which writes its shared frames itself."""
-    return SettlementPlan(read_inputs(spark, data_dir), cfg or RunConfig(), materialize=False)
+    """A plan for a whole run on a checked snapshot of the inputs; the run writes its shared frames itself."""
+    from commsettle.functions.workspace import new_work_dir
+    from commsettle.plans.run import load_snapshot
+
+    inputs, _ = load_snapshot(spark, data_dir, new_work_dir(spark, "snapshot"))
+    return SettlementPlan(inputs, cfg or RunConfig(), materialize=False)
 
 
 # Netting
@@ -356,6 +360,16 @@ def settlement_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.settlement_violations(p.legs, p.lines, p.positions, p.inputs.ledger_postings, p.inputs.item_sources, p.cfg)
 
 
+def stock_position_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock per item and location once the run's transfers are through, written to the work folder."""
+    from commsettle.functions.workspace import new_work_dir
+
+    after = fulfilment.stock_position(spark.read.parquet(table_path(data_dir, "item_stock")), plan(spark, data_dir).stock_effects)
+    path = new_work_dir(spark, "stock-after-run")
+    after.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Whole runs
 
 
@@ -383,15 +397,17 @@ def settlement_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settlement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle the last three business days in order, each on the ledger left by the day before."""
+    """Settle the last three business days in order, each on the ledger and stock left by the day before."""
     import datetime as dt
 
     from commsettle.functions.workspace import new_work_dir
     from commsettle.plans.run import backfill, result_frame
 
     cfg = RunConfig()
-    days = [cfg.business_date - dt.timedelta(days=k) for k in (2, 1, 0)]
-    results = backfill(spark, read_inputs(spark, data_dir), cfg, days, new_work_dir(spark, "settlement-backfill"))
+    past = [cfg.business_date - dt.timedelta(days=k) for k in range(6, -1, -1)]
+    days = [day for day in past if day.weekday() < 5][-3:]
+    stock = spark.read.parquet(table_path(data_dir, "item_stock"))
+    results = backfill(spark, run_plan(spark, data_dir).inputs, cfg, days, new_work_dir(spark, "settlement-backfill"), stock)
     return result_frame(spark, results)
 
 

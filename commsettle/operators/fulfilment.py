@@ -211,6 +211,13 @@ def release_deltas(closed_lines: DataFrame, legs: DataFrame) -> DataFrame:
     return sum_deltas(deltas, ["reserved", "expected"])
 
 
+def stock_position(stock: DataFrame, effects: DataFrame) -> DataFrame:
+    """Stock after the run: opening quantities plus the run's changes, a missing one counting as 0."""
+    keys, quantities = ["item", "location", "loc_type"], ["on_hand", "reserved", "expected", "in_transit"]
+    rows = stock.select(*keys, *quantities).unionByName(effects.select(*keys, *quantities))
+    return rows.groupBy(*keys).agg(*[F.coalesce(F.sum(q), F.lit(0)).cast(MONEY).alias(q) for q in quantities])
+
+
 def net_stock_effects(reservation: DataFrame, receipt: DataFrame, release: DataFrame) -> DataFrame:
     """All stock effects of the run summed per (item, location, loc_type)."""
     zero = F.lit(0).cast(MONEY)

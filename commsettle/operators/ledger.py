@@ -117,17 +117,24 @@ def ledger_after_posting(ledger: DataFrame, *postings: DataFrame) -> DataFrame:
     return out
 
 
-def ledger_sweep(after: DataFrame, legs: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Rows moved out: ref_no_1 is one of the run's transfers, or a waiting 95/'1' row.
+def mark_swept(after: DataFrame, legs: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The ledger with `swept`: whether the run moves a row out.
 
-    The transfer test is an equi-join against the run's transfer numbers
-    (a plain OR of join keys would become a nested loop).  With no legs
-    the EXISTS subquery is false and nothing is swept.
+    It does when ref_no_1 is one of the run's transfers, or for a waiting 95/'1'
+    row, and only when the run has transfers at all. Rows without ref_no_1, the
+    larger part of a ledger, get spread negative keys that no transfer has.
     """
     tsf = legs.select(F.col("tsf_no").alias("_tsf")).distinct()
-    hit = after.join(tsf, F.col("ref_no_1") == F.col("_tsf"), "left")
+    spread = F.lit(-1) - F.pmod(F.xxhash64("txn_id"), F.lit(1 << 20))
+    hit = after.withColumn("_ref", F.coalesce("ref_no_1", spread)).join(tsf, F.col("_ref") == F.col("_tsf"), "left")
     waiting = (F.col("tran_code") == cfg.commission_code) & (F.col("gl_ref_no") == cfg.commission_gl_ref)
-    return hit.filter((F.col("_tsf").isNotNull() | waiting) & legs.exists()).drop("_tsf")
+    swept = (F.col("_tsf").isNotNull() | F.coalesce(waiting, F.lit(False))) & legs.exists()
+    return hit.withColumn("swept", swept).drop("_tsf", "_ref")
+
+
+def ledger_sweep(marked: DataFrame) -> DataFrame:
+    """The rows that the run moves out of the ledger."""
+    return marked.filter("swept").drop("swept")
 
 
 def feed_publication(swept: DataFrame) -> DataFrame:
@@ -180,9 +187,9 @@ def posting_history(swept: DataFrame, item_sources: DataFrame, headers: DataFram
     )
 
 
-def ledger_purge(after: DataFrame, swept: DataFrame) -> DataFrame:
-    """The ledger without the swept rows, removed by identity (an anti join keeps null refs)."""
-    return after.join(swept.select("txn_id"), "txn_id", "left_anti")
+def ledger_purge(marked: DataFrame) -> DataFrame:
+    """The ledger without the swept rows."""
+    return marked.filter("not swept").drop("swept")
 
 
 # Reference SQL (DuckDB) for postings, sweep, publication, history and purge.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commsettle.config import RunConfig
-from commsettle.operators import checks
+from commsettle.operators import checks, fulfilment
 from commsettle.plans.settlement import SettlementPlan
 from commsettle.sources.schemas import INPUT_SCHEMAS, LEDGER_POSTINGS
 from commsettle.sources.tables import Inputs, SchemaError, check_schema, table_path
@@ -73,6 +73,7 @@ def run_outputs(plan: SettlementPlan) -> dict[str, DataFrame]:
             ["tsf_no", "tsf_seq_no"],
             "inner",
         ),
+        "shipments": plan.latest_shipment,
         "shipment_lines": plan.received_shipment_lines,
         "receipts": plan.receipts,
         "item_locations": plan.ranging,
@@ -97,6 +98,8 @@ def run_settlement(plan: SettlementPlan, root: str, attempt: str | None = None)
     plan.__dict__["legs"] = _write(plan.legs, _join(adir, "work", "legs"))
     plan.__dict__["lines"] = _write(plan.lines, _join(adir, "work", "lines"))
     plan.__dict__["landed"] = _write(plan.landed, _join(adir, "work", "landed"))
+    # The ledger with the run's postings; sweep, feed, history and what stays are filters on it.
+    plan.__dict__["marked"] = _write(plan.marked, _join(adir, "ledger_after_posting"))
 
     violations = checks.settlement_violations(
         plan.legs, plan.lines, plan.positions, plan.inputs.ledger_postings, plan.inputs.item_sources, cfg
@@ -177,12 +180,14 @@ def load_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str) -> tupl
     return Inputs(**frames), summary
 
 
-def backfill(spark: SparkSession, inputs: Inputs, cfg: RunConfig, days: list[dt.date], root: str) -> list[RunResult]:
-    """Settle business days in order; each day consumes the ledger its predecessor published.
+def backfill(spark: SparkSession, inputs: Inputs, cfg: RunConfig, days: list[dt.date], root: str, stock: DataFrame | None = None) -> list[RunResult]:
+    """Settle business days in order; each consumes the ledger and stock that the last published day left.
 
-    Day d settles the movements recorded after the previous day up to the
-    end of d (the first day takes everything recorded up to it).  Transfer
-    numbers continue from the previous day's last number.
+    Day d settles the movements recorded after the last published day up to
+    the end of d (before any is published, everything recorded up to d).  So
+    the movements of a blocked day wait for the next one.  Transfer numbers
+    continue from the last published day.  With `stock`, the opening stock,
+    each published day's attempt also has the stock after it, as `stock`.
     """
     results = []
     ledger = inputs.ledger_postings
@@ -198,12 +203,14 @@ def backfill(spark: SparkSession, inputs: Inputs, cfg: RunConfig, days: list[dt.
         plan = SettlementPlan(replace(inputs, movements=feed, ledger_postings=ledger), day_cfg, materialize=False)
         result = run_settlement(plan, root)
         results.append(result)
-        first_no += plan.legs.count()
         if result.published:
+            first_no += plan.legs.count()
+            previous = day
+            if stock is not None:
+                stock = _write(fulfilment.stock_position(stock, plan.stock_effects), _join(result.attempt_dir, "stock"))
             ledger = spark.read.parquet(_join(result.attempt_dir, "ledger")).select(
                 *[f.name for f in LEDGER_POSTINGS.fields]
             )
-        previous = day
     return results
 
 

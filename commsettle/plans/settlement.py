@@ -186,9 +186,13 @@ class SettlementPlan:
             self.inputs.ledger_postings, self.transfer_postings, self.commission_postings
         )
 
+    @cached_property
+    def marked(self) -> DataFrame:
+        return ledger.mark_swept(self.ledger_after_posting, self.legs, self.cfg)
+
     @cached_property
     def swept(self) -> DataFrame:
-        return ledger.ledger_sweep(self.ledger_after_posting, self.legs, self.cfg)
+        return ledger.ledger_sweep(self.marked)
 
     @cached_property
     def feed_additions(self) -> DataFrame:
@@ -200,7 +204,7 @@ class SettlementPlan:
 
     @cached_property
     def ledger_after(self) -> DataFrame:
-        return ledger.ledger_purge(self.ledger_after_posting, self.swept)
+        return ledger.ledger_purge(self.marked)
 
     @cached_property
     def primary_suppliers(self) -> DataFrame:

@@ -19,6 +19,14 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+#: Stored types that Spark reads as a wider declared one without loss.
+_WIDENED = {T.LongType(): (T.ByteType(), T.ShortType(), T.IntegerType()), T.IntegerType(): (T.ByteType(), T.ShortType())}
+
+
+def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
+    return stored == declared or stored in _WIDENED.get(declared, ())
+
+
 def check_schema(name: str, found: T.StructType) -> list[str]:
     """Problems of a stored schema against the declared one (empty when fine)."""
     declared = INPUT_SCHEMAS[name]
@@ -27,7 +35,7 @@ def check_schema(name: str, found: T.StructType) -> list[str]:
     for f in declared.fields:
         if f.name not in stored:
             problems.append(f"{name}.{f.name}: missing")
-        elif stored[f.name] != f.dataType:
+        elif not _readable_as(stored[f.name], f.dataType):
             problems.append(f"{name}.{f.name}: stored as {stored[f.name].simpleString()}, declared {f.dataType.simpleString()}")
     return problems
 
@@ -67,6 +75,6 @@ class Inputs:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-def read_inputs(spark: SparkSession, base: str, check: bool = False) -> Inputs:
-    """All twelve inputs under `base` (one `<name>.parquet` each)."""
+def read_inputs(spark: SparkSession, base: str, check: bool = True) -> Inputs:
+    """All twelve inputs under `base` (one `<name>.parquet` each), their schemas checked."""
     return Inputs(**{name: read_table(spark, base, name, check) for name in INPUT_SCHEMAS})

@@ -30,10 +30,11 @@ FEED_PATTERN = "movements*.parquet"
 
 def movement_stream(spark: SparkSession, landing_dir: str, pattern: str = FEED_PATTERN, files_per_batch: int | None = None) -> DataFrame:
     """The movement feed as a stream of the parquet files arriving in `landing_dir`."""
-    reader = spark.readStream.schema(MOVEMENTS).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(MOVEMENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    # In the path, the pattern finds single files and folders of part files alike.
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
 
 def _committed(spark: SparkSession, path: str) -> bool:

@@ -11,13 +11,16 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from commsettle.config import RunConfig
 from commsettle.operators import checks
-from commsettle.plans.run import published_attempt, run_settlement
+from commsettle.plans import run as runs
+from commsettle.plans.run import backfill, published_attempt, run_settlement
 from commsettle.plans.settlement import SettlementPlan
 from commsettle.sources.schemas import INPUT_SCHEMAS
-from commsettle.sources.tables import Inputs
+from commsettle.sources.tables import Inputs, SchemaError, read_inputs
+from commsettle.streaming.positions import run_net_positions
 
 D = Decimal
 CFG = RunConfig(
@@ -219,3 +222,48 @@ def test_blocked_run_is_not_published(spark, tmp_path):
     result = run_settlement(p, root)
     assert not result.published and result.violations == 2
     assert published_attempt(spark, root, "T2") is None
+
+
+def test_backfill_settles_a_blocked_day_with_the_next(spark, tmp_path, monkeypatch):
+    """Clean days build on one another; when day 1 publishes nothing, day 2 settles both."""
+    days = [dt.date(2020, 3, 10), dt.date(2020, 3, 11)]
+    base = tables()
+    half = len(base["movements"]) // 2
+    feed = [dict(m, tran_data_timestamp=dt.datetime.combine(days[k >= half], dt.time(9))) for k, m in enumerate(base["movements"])]
+    whole = plan_of(spark, movements=feed)
+    stock = spark.createDataFrame([("A", 1000, "S", D("5"), D("0"), None, D("0"))], "item string, location bigint, loc_type string, on_hand decimal(18,4), reserved decimal(18,4), expected decimal(18,4), in_transit decimal(18,4)")
+
+    clean = backfill(spark, whole.inputs, CFG, days, str(tmp_path / "clean"), stock)
+    assert [r.published for r in clean] == [True, True]
+    assert sum(r.tables["staged"] for r in clean) == whole.staged.count()
+    left = spark.read.parquet(clean[0].attempt_dir + "/ledger").count()
+    second = spark.read.parquet(clean[1].attempt_dir + "/ledger_after_posting")
+    assert second.filter("origin = 'ledger'").count() == left
+    assert spark.read.parquet(clean[1].attempt_dir + "/stock").agg(F.sum(F.col("on_hand") + F.col("in_transit"))).first()[0] == 5
+
+    monkeypatch.setattr(runs, "run_settlement", lambda plan, root: replace(run_settlement(plan, root), published=plan.cfg.business_date != days[0]))
+    found = backfill(spark, whole.inputs, CFG, days, str(tmp_path / "blocked"), stock)
+    assert not found[0].published
+    assert found[1].tables["staged"] == whole.staged.count()
+
+
+def test_incomplete_settings_are_rejected():
+    with pytest.raises(ValueError, match="wh_in, wh_out"):
+        replace(CFG, wh_in=None, wh_out=None)
+
+
+def test_inputs_are_checked_and_widened(spark, tmp_path):
+    frames = plan_of(spark).inputs.items()
+    for name, df in frames.items():
+        df = df.withColumn("location", F.col("location").cast("int")) if name == "movements" else df
+        df.write.parquet(str(tmp_path / "good" / f"{name}.parquet"))
+        (df.drop("primary_country_ind") if name == "item_sources" else df).write.parquet(str(tmp_path / "bad" / f"{name}.parquet"))
+    assert SettlementPlan(read_inputs(spark, str(tmp_path / "good")), CFG).lines.count() == plan_of(spark).lines.count()
+    with pytest.raises(SchemaError, match="primary_country_ind"):
+        read_inputs(spark, str(tmp_path / "bad"))
+    with pytest.raises(SchemaError):
+        runs.load_snapshot(spark, str(tmp_path / "bad"), str(tmp_path / "snapshot"))
+    assert not (tmp_path / "snapshot").exists()
+    # A table of several part files streams like a single file.
+    found = run_net_positions(spark, str(tmp_path / "good"), frames["item_master"], frames["tran_rules"], CFG, str(tmp_path / "stream"))
+    assert found.count() == plan_of(spark).positions.count()
