@@ -79,11 +79,16 @@ def fit_thresholds(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: fl
     free[x.shape[1]] = 1.0
     mean, square = np.zeros_like(free), np.zeros_like(free)
     rows = np.arange(len(grades))
+    # Most documents have no marked word at all and add nothing to the products.
+    marked = x.any(axis=1)
+    features_of = x[marked].astype(np.float64)
+    scores = np.zeros(len(grades))
     for step in range(1, steps + 1):
         weights, raw = free[: x.shape[1]], free[x.shape[1] :]
         thresholds = np.cumsum(np.concatenate([raw[:1], np.exp(raw[1:])]))
         above = np.ones((len(grades), levels + 2))
-        above[:, 1:-1] = _sigmoid((x @ weights)[:, None] - thresholds)
+        scores[marked] = features_of @ weights
+        above[:, 1:-1] = _sigmoid(scores[:, None] - thresholds)
         above[:, -1] = 0
         slope = above * (1 - above)
         chance = np.maximum(above[rows, grades] - above[rows, grades + 1], 1e-12)
@@ -93,7 +98,7 @@ def fit_thresholds(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: fl
         by_threshold[rows, grades + 1] -= slope[rows, grades + 1] / chance
         down = by_threshold[:, 1:-1].mean(axis=0)
         later = np.cumsum(down[::-1])[::-1]
-        gradient = np.concatenate([x.T @ by_score / len(grades) + ridge * weights, later[:1], later[1:] * np.exp(raw[1:])])
+        gradient = np.concatenate([features_of.T @ by_score[marked] / len(grades) + ridge * weights, later[:1], later[1:] * np.exp(raw[1:])])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         free -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
