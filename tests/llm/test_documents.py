@@ -88,6 +88,17 @@ def test_word_by_word_encoding_equals_whole_texts(name):
     assert encoder.encode(texts) == encoder._encode(texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_latin_pieces_equal_whole_texts(name):
+    encoder = PieceEncoder(tokenizer_path(name), limit=500)
+    assert encoder.latin
+    pick = random.Random(3)
+    odd = " \n\t\r\v\f\x85\xa0'sStTlLveRdé²½¼_39.,-—’…İßµªÀǅɏ\x00\x1b\x7f"
+    texts = ["".join(pick.choices(odd, k=pick.randint(0, 40))) for _ in range(3_000)]
+    texts += ["<|endoftext|> a </s>", "\x1c a\x1f b", "٣ Σας ΟΔΟΣ", "e\u0301 漢字 é"]
+    assert encoder.encode(texts) == encoder._encode(texts)
+
+
 def ids_of(name: str, end: int) -> list[list[int]]:
     encoder = PieceEncoder(tokenizer_path(name))
     return [[*np.frombuffer(x, encoder.dtype).tolist(), end] for x in encoder._encode([t or "" for _, t in ROWS])]
