@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commsettle.config import RunConfig
-from commsettle.operators.netting import settled_positions
+from commsettle.operators.netting import POSITION, settled_positions
 
 GROUP = ["location", "loc_type", "net_sign"]
 IDS = ["txn_id_30", "txn_id_32", "txn_id_95"]
@@ -41,21 +41,21 @@ def group_posting_ids(item_ids: DataFrame) -> DataFrame:
     return per_leg.join(per_group, GROUP, "inner")
 
 
-def lineage_links(staged: DataFrame, legs: DataFrame, item_ids: DataFrame, mode: str = "item") -> DataFrame:
-    """Two links per staged row of a settled position, one per leg of its group.
+def lineage_links(signed: DataFrame, item_ids: DataFrame, mode: str = "item") -> DataFrame:
+    """Two links per signed row of a settled position, one per leg of its group.
 
     mode 'item' links a row to its own item's postings; mode 'group' gives
     every row of a group leg the group's highest ids, as the original job did.
+    The legs of a position are gathered first, so the feed is joined once and
+    its rows multiply only after that.
     """
-    rows = staged.filter(F.col("net_sign") != 0).select("txn_id", "item", *GROUP)
-    linked = rows.join(legs.select(F.col("tsf_no").alias("ref_tsf_no"), *GROUP), GROUP, "inner")
-    if mode == "item":
-        linked = linked.join(item_ids.select("ref_tsf_no", "item", *IDS), ["ref_tsf_no", "item"], "left")
-    elif mode == "group":
-        linked = linked.join(group_posting_ids(item_ids).drop(*GROUP), "ref_tsf_no", "left")
-    else:
+    if mode == "group":
+        item_ids = item_ids.select("ref_tsf_no", *POSITION).join(group_posting_ids(item_ids).drop(*GROUP), "ref_tsf_no")
+    elif mode != "item":
         raise ValueError(f"unknown link mode {mode!r}")
-    return linked.select(F.col("txn_id").alias("source_txn_id"), "ref_tsf_no", *IDS)
+    legs = item_ids.groupBy(*POSITION).agg(F.collect_list(F.struct("ref_tsf_no", *IDS)).alias("legs"))
+    linked = signed.select("txn_id", *POSITION).join(legs, POSITION)
+    return linked.select(F.col("txn_id").alias("source_txn_id"), F.inline("legs"))
 
 
 # Reference SQL (DuckDB) for posting ids and links.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commsettle.config import RunConfig
-from commsettle.operators import checks, fulfilment
+from commsettle.operators import checks, fulfilment, netting
 from commsettle.plans.settlement import SettlementPlan
 from commsettle.sources.schemas import INPUT_SCHEMAS, LEDGER_POSTINGS
 from commsettle.sources.tables import Inputs, SchemaError, check_schema, table_path
@@ -63,9 +63,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 def run_outputs(plan: SettlementPlan) -> dict[str, DataFrame]:
     """The published tables of one run, by name."""
     return {
-        "staged": plan.staged.select(
-            "txn_id", "item", "loc_type", "location", "abs_cost", "abs_units", "net_sign", "row_no"
-        ),
+        "staged": netting.staged_columns(plan.staged),
         "positions": plan.positions,
         "transfers": plan.closed_headers,
         "transfer_lines": plan.closed_lines.join(

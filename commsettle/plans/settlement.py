@@ -78,6 +78,11 @@ class SettlementPlan:
         # Numbering already checkpoints its input; the join to the legs is cheap to replay.
         return transfers.transfer_lines(self.legs, self.positions, self.inputs.item_sources)
 
+    @cached_property
+    def shared_lines(self) -> DataFrame:
+        """The lines for frames that read them more than once."""
+        return self._shared(self.lines)
+
     # costing
     @cached_property
     def anchors(self) -> DataFrame:
@@ -123,15 +128,15 @@ class SettlementPlan:
 
     @cached_property
     def reservation_deltas(self) -> DataFrame:
-        return fulfilment.stock_reservation_deltas(self.lines, self.legs)
+        return fulfilment.stock_reservation_deltas(self.shared_lines, self.legs)
 
     @cached_property
     def shipped_lines(self) -> DataFrame:
-        return fulfilment.ship_lines(self.lines)
+        return fulfilment.ship_lines(self.shared_lines)
 
     @cached_property
     def shipment_lines(self) -> DataFrame:
-        return fulfilment.transfer_shipments(self.lines, self.legs)
+        return fulfilment.transfer_shipments(self.shared_lines, self.legs)
 
     @cached_property
     def latest_shipment(self) -> DataFrame:
@@ -149,7 +154,7 @@ class SettlementPlan:
 
     @cached_property
     def receipt_deltas(self) -> DataFrame:
-        return fulfilment.receipt_stock_deltas(self.lines, self.legs, self.receipts)
+        return fulfilment.receipt_stock_deltas(self.shared_lines, self.legs, self.receipts)
 
     @cached_property
     def closed_lines(self) -> DataFrame:
@@ -219,8 +224,8 @@ class SettlementPlan:
 
     @cached_property
     def links(self) -> DataFrame:
-        return lineage.lineage_links(self.staged, self.legs, self.leg_ids, "item")
+        return lineage.lineage_links(self.signed, self.leg_ids, "item")
 
     @cached_property
     def links_group_mode(self) -> DataFrame:
-        return lineage.lineage_links(self.staged, self.legs, self.leg_ids, "group")
+        return lineage.lineage_links(self.signed, self.leg_ids, "group")
