@@ -7,9 +7,10 @@ its script, at its length, is rejected: shouting, symbol noise, encoding damage
 and endless repetition all move one of the three.
 
 What is usual comes from all documents: a rejection band for each script and
-doubling of length, `width` times the spread between the quartiles and the
-median away from the median. The number of bands is bounded by that of scripts
-and doublings, whatever the corpus.
+doubling of length, `width` times the spread between the quartiles away from
+the median. Copies of a text count once, so that no text sets the band however
+often it occurs. The number of bands is bounded by that of scripts and
+doublings, whatever the corpus.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ MIN_WORDS = 20
 REPEAT_WORDS = 8
 REPEAT_PERCENT = 30
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+#: How far from the median a measure is always usual, however alike the documents of a band are.
+LEAST_WIDTH = {"chars_per_token": 0.4, "byte_share": 0.0, "token_entropy": 0.6}
 
 _SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
@@ -134,18 +137,20 @@ def _doubling() -> Column:
     return F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int")
 
 
-def rejection_bands(measured: DataFrame, width: float, least: float = 0.01) -> DataFrame:
+def rejection_bands(measured: DataFrame, width: float) -> DataFrame:
     """Lowest and highest usual value of each measure, by script and doubling of length.
 
-    No band is narrower than `least` times its median to either side.
+    Documents with equal measures count once. No band is narrower than
+    `LEAST_WIDTH` to either side.
     """
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in MEASURES]
-    found = measured.groupBy("script", _doubling().alias("doubling")).agg(*quartiles)
+    distinct = measured.select("script", _doubling().alias("doubling"), *MEASURES).distinct()
+    found = distinct.groupBy("script", "doubling").agg(*quartiles)
     limits = []
     for m in MEASURES:
         low, mid, high = (F.col(m)[i] for i in range(3))
-        spread = F.greatest(high - low, least * mid)
-        limits += [(mid - width * spread).alias(f"{m}_low"), (mid + width * spread).alias(f"{m}_high")]
+        reach = F.greatest(width * (high - low), F.lit(LEAST_WIDTH[m]))
+        limits += [(mid - reach).alias(f"{m}_low"), (mid + reach).alias(f"{m}_high")]
     return found.select("script", "doubling", *limits)
 
 

@@ -182,6 +182,19 @@ def test_quality_counts(docs, nothing):
     assert fertility.quality_verdicts(nothing, model).count() == 0
 
 
+def clean_texts(n: int) -> list[str]:
+    """Made-up texts of 60 to 90 common words each."""
+    rng = random.Random(12)
+    words = "the a of house river stone cloud green walks under morning people water letter garden small window never always between story music paper light".split()
+    return [" ".join(rng.choices(words[: rng.randint(12, len(words))], k=rng.randint(60, 90))) for _ in range(n)]
+
+
+def test_copies_of_one_text_do_not_reject_others(spark):
+    texts = clean_texts(150)
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:1] * 400)), "doc_id long, text string")
+    assert fertility.quality_verdicts(docs, tokenizer_path("piece_bpe_32k.model")).where("not kept").count() == 0
+
+
 def test_licence_phrases_and_notices(spark, nothing):
     texts = ["", None, "Licensed under CC BY-NC 4.0.", "x ALL rights-reserved. all Rights Reserved", "the GNU general public license, version 3", "license general public", "Released under the MIT License.", "é Apache License, Version 2.0", "cc", "by cc by"]
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
