@@ -30,7 +30,9 @@ REPEAT_WORDS = 8
 REPEAT_PERCENT = 30
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 #: How far from the median a measure is always usual, however alike the documents of a band are.
-LEAST_WIDTH = {"chars_per_token": 0.4, "byte_share": 0.0, "token_entropy": 0.6}
+LEAST_WIDTH = {"chars_per_token": 0.4, "byte_share": 0.02, "token_entropy": 0.6}
+#: Most byte tokens of one character.
+CHARACTER_BYTES = 4
 
 _SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
@@ -141,7 +143,8 @@ def rejection_bands(measured: DataFrame, width: float) -> DataFrame:
     """Lowest and highest usual value of each measure, by script and doubling of length.
 
     Documents with equal measures count once. No band is narrower than
-    `LEAST_WIDTH` to either side.
+    `LEAST_WIDTH` to either side, and one character that the vocabulary lacks
+    is within the band of byte_share at any length.
     """
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in MEASURES]
     distinct = measured.select("script", _doubling().alias("doubling"), *MEASURES).distinct()
@@ -150,6 +153,8 @@ def rejection_bands(measured: DataFrame, width: float) -> DataFrame:
     for m in MEASURES:
         low, mid, high = (F.col(m)[i] for i in range(3))
         reach = F.greatest(width * (high - low), F.lit(LEAST_WIDTH[m]))
+        if m == "byte_share":
+            reach = F.greatest(reach, CHARACTER_BYTES / F.pow(F.lit(2.0), "doubling"))
         limits += [(mid - reach).alias(f"{m}_low"), (mid + reach).alias(f"{m}_high")]
     return found.select("script", "doubling", *limits)
 

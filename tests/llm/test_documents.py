@@ -195,6 +195,14 @@ def test_copies_of_one_text_do_not_reject_others(spark):
     assert fertility.quality_verdicts(docs, tokenizer_path("piece_bpe_32k.model")).where("not kept").count() == 0
 
 
+def test_one_rare_character_does_not_reject_a_text(spark):
+    texts = clean_texts(100)
+    short = [" ".join(t.split()[:22]) for t in texts]
+    docs = spark.createDataFrame(list(enumerate([*texts, *short, texts[0] + " \u6f22", short[0] + " \u6f22"])), "doc_id long, text string")
+    found = fertility.quality_verdicts(docs, tokenizer_path("piece_bpe_32k.model")).where("doc_id >= 200").collect()
+    assert [(r.byte_share > 0, r.kept) for r in found] == [(True, True)] * 2
+
+
 def test_licence_phrases_and_notices(spark, nothing):
     texts = ["", None, "Licensed under CC BY-NC 4.0.", "x ALL rights-reserved. all Rights Reserved", "the GNU general public license, version 3", "license general public", "Released under the MIT License.", "é Apache License, Version 2.0", "cc", "by cc by"]
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
