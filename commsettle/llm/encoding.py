@@ -4,8 +4,10 @@ A tokenizer file first splits a text by a pattern, then merges bytes within
 each piece. So the ids of a text are those of its pieces one after the other,
 and a worker keeps the ids of the pieces it has met. Texts in Latin letters are
 split here by the file's own pattern. In other texts, the safe places to cut
-are those before a lone space, and the library encodes what lies between. The
-tests hold the ids against those of whole texts.
+are those before a lone space, and the library encodes what lies between. A
+text that spells out an added token, such as an end mark, is encoded whole, so
+it gets that token's id as from the library. The tests hold the ids against
+those of whole texts.
 """
 
 from __future__ import annotations
@@ -68,10 +70,12 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = limit
-        self.latin = latin_split(json.loads(self.tokenizer.to_str()))
+        spec = json.loads(self.tokenizer.to_str())
+        self.latin = latin_split(spec)
+        # Where a token is looked for in the normalised text, any text may have it.
+        self.added = {"" if t["normalized"] and spec["normalizer"] else t["content"] for t in spec["added_tokens"]}
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes | None] = {}
         self.between = self.tokenizer.encode(f" {_BETWEEN}", add_special_tokens=False).ids
@@ -100,10 +104,10 @@ class PieceEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of each text, packed as little-endian integers of `dtype`."""
-        if self.latin is None:
-            return self._encode_by_words(texts)
-        others = [i for i, t in enumerate(texts) if _NOT_LATIN.search(t)]
-        found = dict(zip(others, self._encode_by_words([texts[i] for i in others]), strict=True))
+        marked = [i for i, t in enumerate(texts) if any(a in t for a in self.added)]
+        found = dict(zip(marked, self._encode([texts[i] for i in marked]), strict=True))
+        others = [i for i, t in enumerate(texts) if i not in found and (self.latin is None or _NOT_LATIN.search(t))]
+        found |= zip(others, self._encode_by_words([texts[i] for i in others]), strict=True)
         return [found[i] if i in found else self._encode_latin(t) for i, t in enumerate(texts)]
 
     def _encode_latin(self, text: str) -> bytes:

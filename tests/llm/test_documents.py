@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from commsettle.llm import exact_dedup, fertility, fixity, licenses, near_dedup, packing, piece_encoding, repeated_text, token_records, toxicity
 from commsettle.llm.components import connected_components
@@ -80,12 +81,26 @@ def test_golomb_round_trip(values):
     assert exact_dedup.golomb_decode(len(values), k, 0, unary, rest).tolist() == values
 
 
+def library_ids(name: str, texts: list[str]) -> list[list[int]]:
+    return [x.ids for x in Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)]
+
+
+def encoded(encoder: PieceEncoder, texts: list[str]) -> list[list[int]]:
+    return [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_added_tokens_in_a_text_are_encoded_as_the_library_does(name):
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|startoftext|>y <|endoftext|>\n中文 é", "<|ENDOFTEXT|> <|endoftext", "plain words"]
+    assert encoded(PieceEncoder(tokenizer_path(name)), texts) == library_ids(name, texts)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_encoding_equals_whole_texts(name):
     encoder = PieceEncoder(tokenizer_path(name), limit=2_000)
     rng = random.Random(2)
     texts = ["".join(rng.choice("\x01ab éÉİñ'sst,.!|12\n\t  ́ж中- \x85") for _ in range(rng.randint(0, 25))) for _ in range(5_000)]
-    assert encoder.encode(texts) == encoder._encode(texts)
+    assert encoded(encoder, texts) == library_ids(name, texts)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -96,12 +111,11 @@ def test_latin_pieces_equal_whole_texts(name):
     odd = " \n\t\r\v\f\x85\xa0'sStTlLveRdé²½¼_39.,-—’…İßµªÀǅɏ\x00\x1b\x7f"
     texts = ["".join(pick.choices(odd, k=pick.randint(0, 40))) for _ in range(3_000)]
     texts += ["<|endoftext|> a </s>", "\x1c a\x1f b", "٣ Σας ΟΔΟΣ", "e\u0301 漢字 é"]
-    assert encoder.encode(texts) == encoder._encode(texts)
+    assert encoded(encoder, texts) == library_ids(name, texts)
 
 
 def ids_of(name: str, end: int) -> list[list[int]]:
-    encoder = PieceEncoder(tokenizer_path(name))
-    return [[*np.frombuffer(x, encoder.dtype).tolist(), end] for x in encoder._encode([t or "" for _, t in ROWS])]
+    return [[*ids, end] for ids in library_ids(name, [t or "" for _, t in ROWS])]
 
 
 def crc(ids: list[int]) -> int:
@@ -325,4 +339,4 @@ def test_fixity_audit(spark):
     found = fixity.audit(records, replica).select("record_id", "finding").collect()
     same_rows(found, [(1_234, "changed"), (998, "missing"), (2_299, "missing"), (999, "moved")])
     assert {(r.record_id, r.finding) for r in fixity.audit(replica, records).where("finding = 'extra'").collect()} == {(998, "extra"), (2_299, "extra")}
-    assert fixity.audit(records.limit(0), records.limit(0)).count() == 0
+    assert fixity.audit(records.limit(0), records.limit(0)).count() == 0
\ No newline at end of file
