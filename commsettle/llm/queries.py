@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commsettle.llm import exact_dedup, fertility, licenses, near_dedup, packing, piece_encoding, repeated_text, toxicity
+from commsettle.llm import exact_dedup, fertility, filter_audit, licenses, near_dedup, packing, piece_encoding, repeated_text, toxicity, whitening, word_table
 from commsettle.llm import token_records as records
 from commsettle.llm.common import read_table
 from commsettle.llm.encoding import tokenizer_path
@@ -55,3 +55,19 @@ def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of toxic language in each document."""
     docs = read_table(spark, data_dir, "documents")
     return toxicity.score_severity(docs, toxicity.fit_severity(docs, read_table(spark, data_dir, "labels")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight components of largest variance."""
+    return whitening.whiten_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def word_table_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by way of its distinct words and decoded again."""
+    tokenizer = tokenizer_path("byte_bpe_50k.json")
+    return word_table.round_trip_digests(word_table.encode_documents(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove in every order, by source."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
