@@ -4,12 +4,12 @@ A byte-level tokenizer file splits a text into words and merges the bytes within
 each. So every distinct word of the corpus is encoded once, and its ids are
 joined back wherever the word stands:
 
-1. Tasks split the texts and Spark counts the words.
-2. Each row of that table gets its ids.
-3. The most frequent words, at most `common` of them, go to every task, which
-   puts their numbers in place. Only the remaining words of each document are
-   shuffled, to be joined with the table.
-4. Numbers become ids, position by position.
+1. Tasks split the texts, and Spark counts the words that repeat.
+2. The most frequent of them, at most `common`, are encoded and go to every task,
+   which puts their numbers in place.
+3. Only the other words of each document are shuffled. All copies of a word meet
+   in one task, next to each other, and share one encoding.
+4. Their ids are joined to the documents, and numbers become ids by position.
 
 Decoding looks up the bytes of every id in the file's vocabulary, whose size is fixed.
 """
@@ -26,18 +26,20 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from commsettle.llm.common import id_and_text, slices, written
 from commsettle.llm.encoding import latin_split
 
-#: Most words that are sent to every task: about 140 MB in each Python worker.
-COMMON_WORDS = 1 << 20
+#: Most words that are sent to every task: about 60 MB in each Python worker.
+COMMON_WORDS = 1 << 18
 #: Characters, words or ids of one text that are worked on at a time.
 STRETCH = 1 << 18
-#: Most distinct words that a task holds before it hands them on.
-_HELD = 400_000
+#: Most distinct words that a task counts at a time, and how often a word must stand there to be handed on.
+_HELD, _LEAST = 200_000, 3
 #: A place before a single space that stands between two other characters; no word crosses it.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Characters outside ASCII, Latin letters and common punctuation.
@@ -94,9 +96,17 @@ def splitter(path: str) -> WordSplitter:
     return _splitters[path]
 
 
-def distinct_words(texts: DataFrame, path: str) -> DataFrame:
-    """word, copies (how often it stands in all texts) and ids, one row per distinct word."""
-    counted = pa.schema([("word", pa.string()), ("copies", pa.int64())])
+def repeated_words(texts: DataFrame, path: str) -> DataFrame:
+    """word and copies, how often it stands in all texts.
+
+    Words that are rare wherever they are counted are left out. They are no
+    candidates for `frequent_words`; which way a word goes changes no result.
+    """
+    schema = pa.schema([("word", pa.string()), ("copies", pa.int64())])
+
+    def handed_on(seen: Counter) -> pa.RecordBatch:
+        often = {w: n for w, n in seen.items() if n >= _LEAST}
+        return pa.RecordBatch.from_arrays([pa.array(often.keys(), pa.string()), pa.array(often.values(), pa.int64())], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, seen = splitter(path), Counter()
@@ -104,22 +114,16 @@ def distinct_words(texts: DataFrame, path: str) -> DataFrame:
             for text in batch["text"].to_pylist():
                 for words in split.words(text):
                     seen.update(words)
-            if len(seen) > _HELD:
-                yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], schema=counted)
-                seen = Counter()
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], schema=counted)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = splitter(path)
-        for batch in slices(batches, 1 << 20):
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["copies"], pa.array(split.encode(batch["word"].to_pylist()), pa.binary())], names=["word", "copies", "ids"])
+                    if len(seen) > _HELD:
+                        yield handed_on(seen)
+                        seen = Counter()
+        yield handed_on(seen)
 
-    words = texts.select("text").mapInArrow(count, "word string, copies long").groupBy("word").agg(F.sum("copies").alias("copies"))
-    return words.mapInArrow(encode, "word string, copies long, ids binary")
+    return texts.select("text").mapInArrow(count, "word string, copies long").groupBy("word").agg(F.sum("copies").alias("copies"))
 
 
 def frequent_words(table: DataFrame, most: int) -> DataFrame:
-    """The words that stand most often, no more than `most` of them."""
+    """The words of the table that stand most often, no more than `most` of them."""
     step = F.floor(8 * F.log2("copies"))
     least, total = None, 0
     for row in sorted(table.groupBy(step.alias("step")).count().collect(), reverse=True):
@@ -130,19 +134,29 @@ def frequent_words(table: DataFrame, most: int) -> DataFrame:
     return table.where(step >= least if least is not None else F.lit(False))
 
 
-class Pool:
-    """Byte strings laid end to end, to be copied out by number."""
+def encode_words(words: DataFrame, path: str) -> DataFrame:
+    """`words` with the ids of each; a word that follows itself is encoded once."""
 
-    def __init__(self, items: list[bytes], dtype: str = "u1"):
-        self.values = np.frombuffer(b"".join(items), dtype)
-        self.ends = np.zeros(len(items) + 1, np.int64)
-        np.cumsum([len(b) // self.values.itemsize for b in items], out=self.ends[1:])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, last = splitter(path), (None, b"")
+        for batch in slices(batches, 1 << 20):
+            runs = pc.run_end_encode(batch["word"])
+            found = runs.values.to_pylist()
+            ids = [last[1], *split.encode(found[1:])] if found[:1] == [last[0]] else split.encode(found)
+            last = found[-1], ids[-1]
+            lengths = np.diff(runs.run_ends.to_numpy(), prepend=0)
+            column = pa.array(ids, pa.binary()).take(pa.array(np.repeat(np.arange(len(ids)), lengths)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, "ids"])
+
+    return words.mapInArrow(encode, T.StructType([*words.schema.fields, T.StructField("ids", T.BinaryType())]))
 
-    def take(self, numbers: np.ndarray) -> np.ndarray:
-        """The strings of these numbers, one after the other."""
-        starts, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
-        before = np.cumsum(lengths) - lengths
-        return self.values[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
+
+def end_to_end(items: pa.LargeBinaryArray, numbers: np.ndarray) -> tuple[memoryview, np.ndarray]:
+    """The byte strings of these numbers one after the other, and where each begins, with the last one's end."""
+    found = items.take(pa.array(numbers))
+    _, ends, data = found.buffers()
+    ends = np.frombuffer(ends, np.int64, len(numbers) + 1)
+    return memoryview(data or b"")[: ends[-1]], ends
 
 
 class _Numbers(dict):
@@ -176,42 +190,53 @@ def encode_documents(docs: DataFrame, tokenizer: str, common: int = COMMON_WORDS
     """
     spark = docs.sparkSession
     texts = id_and_text(docs, id_col, text_col)
-    table = written(distinct_words(texts, tokenizer), "distinct-words")
-    top = frequent_words(table, common).select("word", "copies", "ids").toArrow().sort_by([("copies", "descending"), ("word", "ascending")])
+    table = written(repeated_words(texts, tokenizer), "repeated-words")
+    top = encode_words(frequent_words(table, common), tokenizer).toArrow().sort_by([("copies", "descending"), ("word", "ascending")])
     known = spark.sparkContext.broadcast((top["word"].to_pylist(), top["ids"].to_pylist()))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _Numbers(known.value[0])
-        for batch in slices(batches, 1 << 20):
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                numbers.others = {}
-                found = [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in splitter(tokenizer).words(text)]
-                found = np.concatenate(found)
-                rows.append((doc_id, len(found), _pack(found), list(numbers.others)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.string())), strict=True)], names=["doc_id", "n_words", "numbers", "others"])
+    def place(want: str):
+        """Per document the numbers of its words, or the words that are not common."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers = _Numbers(known.value[0])
+            for batch in slices(batches, 1 << 20):
+                counts, packed, others = [], [], []
+                for text in batch["text"].to_pylist():
+                    numbers.others = {}
+                    found = np.concatenate([np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in splitter(tokenizer).words(text)])
+                    counts.append(len(found))
+                    packed.append(_pack(found) if want == "numbers" else None)
+                    others.append(list(numbers.others))
+                keys = [batch[c] for c in ("doc_id", "row", "digest")]
+                if want == "numbers":
+                    yield pa.RecordBatch.from_arrays([*keys, pa.array(counts, pa.int64()), pa.array(packed, pa.binary())], names=["doc_id", "row", "digest", "n_words", "numbers"])
+                else:
+                    yield pa.RecordBatch.from_arrays([*keys[1:], pa.array(others, pa.list_(pa.string()))], names=["row", "digest", "others"])
+
+        return run
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = Pool(known.value[1], "<u4")
-        size = len(ids.ends) - 1
+        common_ids = pa.array(known.value[1], pa.large_binary())
         for batch in slices(batches, 1 << 20):
-            out = []
-            for n, packed, others in zip(batch["n_words"].to_pylist(), batch["numbers"].to_pylist(), batch["found"].to_pylist(), strict=True):
-                numbers, own, parts = _unpack(packed, n), Pool(others or [], "<u4"), []
-                for i in range(0, n, STRETCH):
-                    part = numbers[i : i + STRETCH]
-                    # Runs of common and of other words take turns; each run is copied at once.
-                    turns = np.flatnonzero(np.diff(part >= size)) + 1
-                    for run in np.split(part, turns):
-                        parts.append(ids.take(run) if run[0] < size else own.take(run - size))
-                out.append(b"".join(parts))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, pa.binary())], names=["doc_id", "ids"])
-
-    placed = written(texts.mapInArrow(place, "doc_id long, n_words long, numbers binary, others array<string>").withColumn("row", F.monotonically_increasing_id()), "placed-words")
-    others = placed.select("row", F.posexplode("others").alias("position", "word")).join(table.select("word", "ids"), "word")
-    found = others.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("position", "ids"))).alias("found"))
-    joined = placed.drop("others").join(found.select("row", F.col("found.ids").alias("found")), "row", "left")
-    return joined.drop("row").mapInArrow(resolve, "doc_id long, ids binary")
+            own = [found or [] for found in batch["found"].to_pylist()]
+            # The documents' own words are numbered on through the batch.
+            before = np.cumsum([0, *map(len, own)])
+            numbers = [_unpack(packed, n) for packed, n in zip(batch["numbers"].to_pylist(), batch["n_words"].to_pylist(), strict=True)]
+            for part, base in zip(numbers, before, strict=False):
+                part[part >= len(common_ids)] += base
+            items = pa.concat_arrays([common_ids, pa.array([ids for found in own for ids in found], pa.large_binary())])
+            data, ends = end_to_end(items, np.concatenate(numbers))
+            edges = ends[np.cumsum([0, *map(len, numbers)])].tolist()
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([data[a:b] for a, b in zip(edges, edges[1:], strict=False)], pa.binary())], names=["doc_id", "ids"])
+
+    # Rows with the same key have the same text, so they share what is found for either.
+    keyed = texts.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("row"), F.xxhash64("text").alias("digest"), "text")
+    others = keyed.mapInArrow(place("others"), "row long, digest long, others array<string>").select("row", "digest", F.posexplode("others").alias("position", "word"))
+    encoded = encode_words(others.repartition("word").sortWithinPartitions("word"), tokenizer)
+    found = encoded.groupBy("row", "digest").agg(F.array_sort(F.collect_set(F.struct("position", "ids"))).alias("found"))
+    placed = keyed.mapInArrow(place("numbers"), "doc_id long, row long, digest long, n_words long, numbers binary")
+    joined = placed.join(found.select("row", "digest", F.col("found.ids").alias("found")), ["row", "digest"], "left")
+    return joined.select("doc_id", "n_words", "numbers", "found").mapInArrow(resolve, "doc_id long, ids binary")
 
 
 class Decoder:
@@ -226,15 +251,15 @@ class Decoder:
         pieces = [b""] * (max(vocabulary.values()) + 1)
         for piece, i in vocabulary.items():
             pieces[i] = bytes(byte_of[c] for c in piece) if all(c in byte_of for c in piece) else piece.encode()
-        self.pieces = Pool(pieces)
-        self.decimals = Pool([b"%d," % i for i in range(len(pieces))])
+        self.pieces = pa.array(pieces, pa.large_binary())
+        self.decimals = pa.array([b"%d," % i for i in range(len(pieces))], pa.large_binary())
 
     def text(self, ids: bytes) -> Iterator[str]:
         """The decoded text, a stretch at a time; bytes that are no character are replaced."""
         reader = codecs.getincrementaldecoder("utf-8")("replace")
         numbers = np.frombuffer(ids, "<u4")
         for i in range(0, len(numbers), STRETCH):
-            yield reader.decode(self.pieces.take(numbers[i : i + STRETCH]).tobytes())
+            yield reader.decode(end_to_end(self.pieces, numbers[i : i + STRETCH])[0])
         yield reader.decode(b"", True)
 
 
@@ -260,7 +285,7 @@ def round_trip_digests(encoded: DataFrame, tokenizer: str) -> DataFrame:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
                 numbers, listed, decoded = np.frombuffer(ids, "<u4"), sha256(), sha256()
                 for i in range(0, len(numbers), STRETCH):
-                    part = decoder.decimals.take(numbers[i : i + STRETCH])
+                    part, _ = end_to_end(decoder.decimals, numbers[i : i + STRETCH])
                     listed.update(part if i + STRETCH < len(numbers) else part[:-1])
                 for text in decoder.text(ids):
                     decoded.update(text.encode())
