@@ -64,8 +64,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_table_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded by way of its distinct words and decoded again."""
-    tokenizer = tokenizer_path("byte_bpe_50k.json")
-    return word_table.round_trip_digests(word_table.encode_documents(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    return word_table.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -34,8 +34,8 @@ from pyspark.sql import types as T
 from commsettle.llm.common import id_and_text, slices, written
 from commsettle.llm.encoding import latin_split
 
-#: Most words that are sent to every task: about 60 MB in each Python worker.
-COMMON_WORDS = 1 << 18
+#: Most words that are sent to every task: about 100 MB in each Python worker.
+COMMON_WORDS = 1 << 19
 #: Characters, words or ids of one text that are worked on at a time.
 STRETCH = 1 << 18
 #: Most distinct words that a task counts at a time, and how often a word must stand there to be handed on.
@@ -45,6 +45,7 @@ _CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Characters outside ASCII, Latin letters and common punctuation.
 _NOT_LATIN = re.compile("[^\\x00-\\x1b\\x20-\\u024f\\u2010-\\u2027]")
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 _splitters: dict[str, WordSplitter] = {}
 
 
@@ -181,24 +182,19 @@ def _unpack(packed: bytes, count: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, common: int = COMMON_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and ids of every document, as the tokenizer library gives them for the whole text.
-
-    ids are little-endian unsigned 32-bit integers. A null or empty text has none.
-    Every row is encoded, also those that repeat an id or have none. Other columns
-    are ignored.
-    """
+def _placed_words(docs: DataFrame, tokenizer: str, common: int, id_col: str, text_col: str) -> tuple[DataFrame, Step]:
+    """Documents as word numbers with the ids of their own words, and the step that makes ids of them."""
     spark = docs.sparkSession
     texts = id_and_text(docs, id_col, text_col)
     table = written(repeated_words(texts, tokenizer), "repeated-words")
     top = encode_words(frequent_words(table, common), tokenizer).toArrow().sort_by([("copies", "descending"), ("word", "ascending")])
-    known = spark.sparkContext.broadcast((top["word"].to_pylist(), top["ids"].to_pylist()))
+    common_words, common_ids = (spark.sparkContext.broadcast(top[c].to_pylist()) for c in ("word", "ids"))
 
     def place(want: str):
         """Per document the numbers of its words, or the words that are not common."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers = _Numbers(known.value[0])
+            numbers = _Numbers(common_words.value)
             for batch in slices(batches, 1 << 20):
                 counts, packed, others = [], [], []
                 for text in batch["text"].to_pylist():
@@ -216,15 +212,15 @@ def encode_documents(docs: DataFrame, tokenizer: str, common: int = COMMON_WORDS
         return run
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_ids = pa.array(known.value[1], pa.large_binary())
+        known = pa.array(common_ids.value, pa.large_binary())
         for batch in slices(batches, 1 << 20):
             own = [found or [] for found in batch["found"].to_pylist()]
             # The documents' own words are numbered on through the batch.
             before = np.cumsum([0, *map(len, own)])
             numbers = [_unpack(packed, n) for packed, n in zip(batch["numbers"].to_pylist(), batch["n_words"].to_pylist(), strict=True)]
             for part, base in zip(numbers, before, strict=False):
-                part[part >= len(common_ids)] += base
-            items = pa.concat_arrays([common_ids, pa.array([ids for found in own for ids in found], pa.large_binary())])
+                part[part >= len(known)] += base
+            items = pa.concat_arrays([known, pa.array([ids for found in own for ids in found], pa.large_binary())])
             data, ends = end_to_end(items, np.concatenate(numbers))
             edges = ends[np.cumsum([0, *map(len, numbers)])].tolist()
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([data[a:b] for a, b in zip(edges, edges[1:], strict=False)], pa.binary())], names=["doc_id", "ids"])
@@ -236,7 +232,18 @@ def encode_documents(docs: DataFrame, tokenizer: str, common: int = COMMON_WORDS
     found = encoded.groupBy("row", "digest").agg(F.array_sort(F.collect_set(F.struct("position", "ids"))).alias("found"))
     placed = keyed.mapInArrow(place("numbers"), "doc_id long, row long, digest long, n_words long, numbers binary")
     joined = placed.join(found.select("row", "digest", F.col("found.ids").alias("found")), ["row", "digest"], "left")
-    return joined.select("doc_id", "n_words", "numbers", "found").mapInArrow(resolve, "doc_id long, ids binary")
+    return joined.select("doc_id", "n_words", "numbers", "found"), resolve
+
+
+def encode_documents(docs: DataFrame, tokenizer: str, common: int = COMMON_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id and ids of every document, as the tokenizer library gives them for the whole text.
+
+    ids are little-endian unsigned 32-bit integers. A null or empty text has none.
+    Every row is encoded, also those that repeat an id or have none. Other columns
+    are ignored.
+    """
+    placed, resolve = _placed_words(docs, tokenizer, common, id_col, text_col)
+    return placed.mapInArrow(resolve, "doc_id long, ids binary")
 
 
 class Decoder:
@@ -275,12 +282,17 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
 
 
-def round_trip_digests(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document: n_tokens, and the SHA-256 of its ids, as decimals joined by commas, and of its decoded text."""
+def round_trip_digests(docs: DataFrame, tokenizer: str, common: int = COMMON_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encodes and decodes every document as above, without keeping ids or text.
+
+    Returns doc_id, n_tokens, and the SHA-256 of the ids, as decimals joined by
+    commas, and of the decoded text.
+    """
+    placed, resolve = _placed_words(docs, tokenizer, common, id_col, text_col)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(tokenizer)
-        for batch in slices(batches, 1 << 20):
+        for batch in resolve(batches):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
                 numbers, listed, decoded = np.frombuffer(ids, "<u4"), sha256(), sha256()
@@ -292,4 +304,4 @@ def round_trip_digests(encoded: DataFrame, tokenizer: str) -> DataFrame:
                 rows.append((doc_id, len(numbers), listed.hexdigest(), decoded.hexdigest()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return placed.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

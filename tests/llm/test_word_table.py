@@ -30,10 +30,11 @@ def test_ids_and_text_are_the_librarys(spark, common):
     assert found == sorted(want, key=str)
     assert sorted(map(tuple, decode_documents(encoded, path).collect()), key=str) == sorted(((i, t or "") for i, t in ROWS), key=str)
     digests = [(i, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256((t or "").encode()).hexdigest()) for (_, t), (i, ids) in zip(ROWS, want, strict=True)]
-    assert sorted(map(tuple, round_trip_digests(encoded, path).collect()), key=str) == sorted(digests, key=str)
+    assert sorted(map(tuple, round_trip_digests(docs, path, common).collect()), key=str) == sorted(digests, key=str)
 
 
 def test_no_documents(spark):
     path = tokenizer_path("byte_bpe_50k.json")
     nothing = spark.createDataFrame([], "doc_id long, text string")
-    assert round_trip_digests(encode_documents(nothing, path), path).count() == 0
+    assert round_trip_digests(nothing, path).count() == 0
+    assert encode_documents(nothing, path).count() == 0
