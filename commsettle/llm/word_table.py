@@ -34,12 +34,12 @@ from pyspark.sql import types as T
 from commsettle.llm.common import id_and_text, slices, written
 from commsettle.llm.encoding import latin_split
 
-#: Most words that are sent to every task: about 100 MB in each Python worker.
-COMMON_WORDS = 1 << 19
+#: Most words that are sent to every task: about 80 MB in each Python worker.
+COMMON_WORDS = 3 << 17
 #: Characters, words or ids of one text that are worked on at a time.
 STRETCH = 1 << 18
 #: Most distinct words that a task counts at a time, and how often a word must stand there to be handed on.
-_HELD, _LEAST = 200_000, 3
+_HELD, _LEAST = 200_000, 2
 #: A place before a single space that stands between two other characters; no word crosses it.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Characters outside ASCII, Latin letters and common punctuation.
@@ -214,7 +214,7 @@ def _placed_words(docs: DataFrame, tokenizer: str, common: int, id_col: str, tex
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(common_ids.value, pa.large_binary())
         for batch in slices(batches, 1 << 20):
-            own = [found or [] for found in batch["found"].to_pylist()]
+            own = [[item[4:] for item in found or []] for found in batch["found"].to_pylist()]
             # The documents' own words are numbered on through the batch.
             before = np.cumsum([0, *map(len, own)])
             numbers = [_unpack(packed, n) for packed, n in zip(batch["numbers"].to_pylist(), batch["n_words"].to_pylist(), strict=True)]
@@ -229,9 +229,11 @@ def _placed_words(docs: DataFrame, tokenizer: str, common: int, id_col: str, tex
     keyed = texts.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("row"), F.xxhash64("text").alias("digest"), "text")
     others = keyed.mapInArrow(place("others"), "row long, digest long, others array<string>").select("row", "digest", F.posexplode("others").alias("position", "word"))
     encoded = encode_words(others.repartition("word").sortWithinPartitions("word"), tokenizer)
-    found = encoded.groupBy("row", "digest").agg(F.array_sort(F.collect_set(F.struct("position", "ids"))).alias("found"))
+    # Position and ids in one value take half the space of a structure; its order is that of the positions.
+    packed = F.concat(F.unhex(F.lpad(F.hex("position"), 8, "0")), "ids")
+    found = encoded.groupBy("row", "digest").agg(F.array_sort(F.collect_set(packed)).alias("found"))
     placed = keyed.mapInArrow(place("numbers"), "doc_id long, row long, digest long, n_words long, numbers binary")
-    joined = placed.join(found.select("row", "digest", F.col("found.ids").alias("found")), ["row", "digest"], "left")
+    joined = placed.join(found, ["row", "digest"], "left")
     return joined.select("doc_id", "n_words", "numbers", "found"), resolve
 
 
