@@ -57,13 +57,11 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _MEASURED = pa.schema([("doc_id", pa.int64()), ("script", pa.string()), *[(n, pa.int64()) for n in _COUNTS], *[(n, pa.float64()) for n in MEASURES]])
 _MEASURED_SQL = "doc_id long, script string, " + ", ".join([f"{n} long" for n in _COUNTS] + [f"{n} double" for n in MEASURES])
 
-_vocabularies: dict[str, WordPieces] = {}
-
 
 class WordPieces:
-    """Token ids of single words by a SentencePiece model; at most `limit` words are remembered."""
+    """Token ids of single words by a SentencePiece model; at most `limit` words are remembered, in about 30 MB."""
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 150_000):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
@@ -106,10 +104,9 @@ def repeated_words(words: list[bytes], size: int = REPEAT_WORDS) -> int:
 
 def _measure(model: str):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if model not in _vocabularies:
-            _vocabularies[model] = WordPieces(model)
-        pieces = _vocabularies[model]
-        for batch in slices(batches):
+        # Made for each task, so that an idle worker holds no words while other steps need the memory.
+        pieces = WordPieces(model)
+        for batch in slices(batches, 1 << 21):
             texts = utf8(batch["text"])
             split = [t.split() for t in texts]  # on ASCII white space, as these are bytes
             ids_of = pieces.learn({w for words in split for w in words})

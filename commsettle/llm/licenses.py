@@ -1,8 +1,9 @@
 """Licence notices found by a positional index of rare words.
 
-Of the licence words in a file, the rarest in the corpus are looked up in an
-index of notice templates: word to (template, position). Where words of a file
-point to the same start of the same template, their relative positions agree.
+For each notice template, the words that are rarest in the corpus and stand in a
+file are looked up in an index of the templates: word to (template, position).
+Where words of a file point to the same start of the same template, their
+relative positions agree.
 Such a place counts when the template's mandatory key phrase stands there word
 for word.
 
@@ -45,7 +46,8 @@ TEMPLATES = [
 #: Words too common to look up.
 COMMON = "a all and any are as at be by following for free from in into is it not of on or person that the this to under use v with without".split()
 
-RAREST = 12
+#: Words that are looked up for each notice template, of those in the file.
+RAREST = 3
 _BETWEEN_WORDS = "[\\x00-/:-@\\[-`{-\\x7f]+"
 
 
@@ -107,11 +109,12 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str, str]] | None
     # At most as many rows as the vocabulary has words.
     counts = {r[0]: r[1] for r in files.select(F.explode("met").alias("word")).groupBy("word").count().collect()}
     total = files.count()
-    rarity = F.create_map(*[c for w in vocabulary for c in (F.lit(w), F.lit(math.log((total + 1) / (counts.get(w, 0) + 1))))])
+    rarity = {w: math.log((total + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}
 
     words = F.col("words")
     places = F.sequence(F.lit(0), F.size(words) - 1)
-    rarest = F.slice(F.reverse(F.array_sort(F.transform("met", lambda w: F.struct(F.element_at(rarity, w).alias("idf"), w.alias("word"))))), 1, RAREST)
+    by_rarity = [sorted({w for w in notice if _rare(w)}, key=lambda w: (-rarity[w], w)) for _, notice, _ in known]
+    rarest = F.array_distinct(F.flatten(F.array(*[F.slice(F.filter(_strings(ranked), lambda w: F.array_contains("met", w)), 1, RAREST) for ranked in by_rarity])))
 
     def phrase_places(phrase: list[str], label: str) -> Column:
         found = F.filter(places, lambda i: _stands_at(words, i, phrase))
@@ -140,11 +143,12 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str, str]] | None
         "n_words",
         "words",
         F.array_sort(F.flatten(F.array(*[phrase_places(phrase, label) for phrase, label in phrases]))).alias("base"),
-        F.transform(rarest, lambda r: r["word"]).alias("rarest"),
+        rarest.alias("rarest"),
     )
-    pointed = looked_up.withColumn("pointed", F.flatten(F.filter(F.transform(F.filter(places, lambda i: F.array_contains("rarest", F.get(words, i))), starts), lambda found: found.isNotNull())))
-    # Two words must agree on where the notice starts.
-    agreed = pointed.withColumn("agreed", F.filter(F.array_distinct("pointed"), lambda a: F.size(F.filter("pointed", lambda b: a == b)) > 1))
+    found = F.transform(F.filter(places, lambda i: F.array_contains("rarest", F.get(words, i))), starts)
+    pointed = looked_up.withColumn("pointed", F.array_sort(F.flatten(F.filter(found, lambda f: f.isNotNull()))))
+    # Two words must agree on where the notice starts. Equal starts are neighbours, and the last of them is taken.
+    agreed = pointed.withColumn("agreed", F.filter("pointed", lambda a, i: (i > 0) & (a == F.get("pointed", i - 1)) & ~a.eqNullSafe(F.get("pointed", i + 1))))
     notes = agreed.withColumn("notices", F.filter("agreed", verified))
     names = _strings([label for label, _, _ in known])
     base_labels = F.array_distinct(F.transform("base", lambda b: b["label"]))
