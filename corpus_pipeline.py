@@ -3,10 +3,18 @@
 Quality rules, exact duplicates, near duplicates and repeated passages take
 out what a model should not see, or not see again; packing turns the rest into
 sequences of token ids. Each stage works on all that the one before has kept.
+
+Stages judge rows, not ids: each row gets a number of its own for the time of a
+stage. So a rejected row takes no other row with the same id along, rows without
+an id follow the same rules, and of wholly repeated rows one stays. A null text
+is an empty one, which the quality rules reject. Columns besides `text` pass
+through unread. An empty table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,26 +22,36 @@ from commsettle.llm import exact_dedup, fertility, near_dedup, packing, repeated
 from commsettle.llm.common import drop_ids, read_table, written
 from commsettle.llm.encoding import tokenizer_path
 
+ROW = "row_of_stage"
+
+
+def kept_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `docs` that `judge` keeps; it takes the numbered rows and returns doc_id (their number) and kept."""
+    numbered = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    verdicts = written(judge(numbered).select("doc_id", "kept"), "verdicts")
+    return drop_ids(numbered, verdicts.where("not kept"), id_col=ROW).drop(ROW)
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    verdicts = written(fertility.quality_verdicts(docs, tokenizer_path("piece_bpe_32k.model")), "verdicts")
-    return drop_ids(docs, verdicts.where("not kept"))
+    model = tokenizer_path("piece_bpe_32k.model")
+    return kept_rows(docs, lambda rows: fertility.quality_verdicts(rows, model, id_col=ROW))
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return drop_ids(docs, written(exact_dedup.exact_duplicates(docs), "exact-duplicates").where("not kept"))
+    return kept_rows(docs, lambda rows: exact_dedup.exact_duplicates(rows, id_col=ROW))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return drop_ids(docs, written(near_dedup.near_duplicates(docs), "near-duplicates").where("not kept"))
+    return kept_rows(docs, lambda rows: near_dedup.near_duplicates(rows, id_col=ROW))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that occur elsewhere too."""
-    return repeated_text.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without the passages that occur elsewhere too; n_chars, where there is one, follows the text."""
+    cleaned = repeated_text.without_repeats(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
