@@ -87,4 +87,6 @@ def drop_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> Dat
     key = F.col(id_col).cast("long")
     surely = possibly_in(docs, key, gone, F.col("__gone"), negate=True)
     maybe = possibly_in(docs, key, gone, F.col("__gone"))
-    return surely.unionByName(maybe.join(gone, key == F.col("__gone"), "left_anti"))
+    # An anti join would be planned before the map is looked up, and move all rows.
+    stays = maybe.join(gone.distinct(), key == F.col("__gone"), "left").where(F.col("__gone").isNull()).drop("__gone")
+    return surely.unionByName(stays)
