@@ -356,8 +356,7 @@ def lineage_links_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settlement_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = plan(spark, data_dir)
-    return checks.settlement_violations(p.legs, p.lines, p.positions, p.inputs.ledger_postings, p.inputs.item_sources, p.cfg)
+    return plan(spark, data_dir).violations
 
 
 def stock_position_after_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from commsettle.config import RunConfig
 from commsettle.functions.columns import MONEY
+from commsettle.operators.ledger import mark_swept, of_transfers
 from commsettle.operators.netting import settled_positions
 
 
@@ -14,20 +15,18 @@ def _check(df: DataFrame, name: str, key) -> DataFrame:
     return df.select(F.lit(name).alias("check"), key.cast("string").alias("key"))
 
 
-def settlement_violations(legs: DataFrame, lines: DataFrame, positions: DataFrame, ledger_postings: DataFrame, item_sources: DataFrame, cfg: RunConfig) -> DataFrame:
+def settlement_violations(legs: DataFrame, lines: DataFrame, positions: DataFrame, ledger_postings: DataFrame, item_sources: DataFrame, numbers: range, cfg: RunConfig) -> DataFrame:
     """Every (check, key) that makes the run unpublishable; empty means it may publish.
 
     missing_shipment: a transfer without lines, so nothing can be shipped.
     missing_primary_supplier: an item to post or history without a primary supplier.
     missing_transfer: a swept 30/32 row whose transfer is not one of the run's.
+
+    `ledger_postings` are the rows before the run that it may sweep; `numbers` are
+    those of its transfers.
     """
-    tsf = legs.select(F.col("tsf_no").alias("_tsf")).distinct()
     no_lines = legs.join(lines.select("tsf_no").distinct(), "tsf_no", "left_anti")
-    waiting = (F.col("tran_code") == cfg.commission_code) & (F.col("gl_ref_no") == cfg.commission_gl_ref)
-    swept = (
-        ledger_postings.join(tsf, F.col("ref_no_1") == F.col("_tsf"), "left")
-        .filter((F.col("_tsf").isNotNull() | waiting) & legs.exists())
-    )
+    swept = mark_swept(ledger_postings, numbers, cfg).filter("swept")
     codes = [cfg.transfer_in_code, cfg.transfer_out_code, cfg.commission_code]
     items = (
         settled_positions(positions)
@@ -38,7 +37,7 @@ def settlement_violations(legs: DataFrame, lines: DataFrame, positions: DataFram
     primary = item_sources.filter(F.col("primary_supp_ind") == "Y").select("item").distinct()
     no_supplier = items.join(primary, "item", "left_anti")
     no_transfer = swept.filter(
-        F.col("tran_code").isin(cfg.transfer_in_code, cfg.transfer_out_code) & F.col("_tsf").isNull()
+        F.col("tran_code").isin(cfg.transfer_in_code, cfg.transfer_out_code) & ~of_transfers(numbers)
     )
     return (
         _check(no_lines, "missing_shipment", F.col("tsf_no"))

@@ -56,6 +56,13 @@ def virtual_warehouse_ranging(lines: DataFrame, legs: DataFrame, cfg: RunConfig,
     return pairs
 
 
+def locations_after(item_locations: DataFrame, pairs: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Ranging after the run: the pairs that its transfers need and that were missing are active from its date on."""
+    new = pairs.select(*STOCK_KEY).join(item_locations.select(*STOCK_KEY), STOCK_KEY, "left_anti")
+    added = new.withColumns({"status": F.lit("A"), "ranged_date": F.lit(cfg.business_date)})
+    return item_locations.unionByName(added)
+
+
 def stock_reservation_deltas(lines: DataFrame, legs: DataFrame) -> DataFrame:
     """Approval: the source reserves q and the destination expects q."""
     q = F.col("tsf_qty")
@@ -163,8 +170,8 @@ def receipt_stock_deltas(lines: DataFrame, legs: DataFrame, receipts: DataFrame)
     return sum_deltas(ship.unionByName(recv))
 
 
-def transfer_close(lines: DataFrame, headers: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Lines after closing: cancel the unshipped remainder; header status C.
+def close_lines(lines: DataFrame, headers: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Lines after closing, with all their columns: cancel the unshipped remainder; header status C.
 
     cancelled_qty = tsf_qty - nvl(ship_qty, 0) where the two differ
     (negative when over-shipped) and stays null where they are equal.
@@ -173,15 +180,14 @@ def transfer_close(lines: DataFrame, headers: DataFrame, cfg: RunConfig) -> Data
     closed = headers.select("tsf_no").withColumns(
         {"status": F.lit("C"), "close_date": F.lit(cfg.business_date)}
     )
-    return lines.join(closed, "tsf_no", "inner").select(
-        "tsf_no",
-        "tsf_seq_no",
-        "item",
-        "tsf_qty",
-        "ship_qty",
-        F.when(F.col("tsf_qty") != shipped, (F.col("tsf_qty") - shipped).cast(MONEY)).alias("cancelled_qty"),
-        "status",
-        "close_date",
+    cancelled = F.when(F.col("tsf_qty") != shipped, (F.col("tsf_qty") - shipped).cast(MONEY))
+    return lines.join(closed, "tsf_no", "inner").withColumn("cancelled_qty", cancelled)
+
+
+def transfer_close(lines: DataFrame, headers: DataFrame, cfg: RunConfig) -> DataFrame:
+    """What closing changes on every line; see `close_lines`."""
+    return close_lines(lines, headers, cfg).select(
+        "tsf_no", "tsf_seq_no", "item", "tsf_qty", "ship_qty", "cancelled_qty", "status", "close_date"
     )
 
 

@@ -7,7 +7,7 @@ commission posting (code 95, gl_ref_no '1'), wherever it is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commsettle.config import RunConfig
@@ -117,19 +117,34 @@ def ledger_after_posting(ledger: DataFrame, *postings: DataFrame) -> DataFrame:
     return out
 
 
-def mark_swept(after: DataFrame, legs: DataFrame, cfg: RunConfig) -> DataFrame:
+def waits(cfg: RunConfig) -> Column:
+    """Whether a ledger row is a commission posting that waits for a run."""
+    return F.coalesce((F.col("tran_code") == cfg.commission_code) & (F.col("gl_ref_no") == cfg.commission_gl_ref), F.lit(False))
+
+
+def of_transfers(numbers: range) -> Column:
+    """Whether a row refers to one of the run's transfers, whose numbers are consecutive."""
+    return F.coalesce(F.col("ref_no_1").between(numbers.start, numbers.stop - 1), F.lit(False))
+
+
+def mark_swept(after: DataFrame, numbers: range, cfg: RunConfig, sourced: DataFrame | None = None) -> DataFrame:
     """The ledger with `swept`: whether the run moves a row out.
 
-    It does when ref_no_1 is one of the run's transfers, or for a waiting 95/'1'
-    row, and only when the run has transfers at all. Rows without ref_no_1, the
-    larger part of a ledger, get spread negative keys that no transfer has.
+    It does when ref_no_1 is one of the run's transfer numbers, or for a waiting
+    95/'1' row, and only when the run has transfers at all. Both are conditions on
+    the row, which reach the scan of the ledger; nothing is joined or shuffled.
+
+    With `sourced`, waiting rows of other items (column item) stay in the ledger.
+    Only waiting rows are joined for that.
     """
-    tsf = legs.select(F.col("tsf_no").alias("_tsf")).distinct()
-    spread = F.lit(-1) - F.pmod(F.xxhash64("txn_id"), F.lit(1 << 20))
-    hit = after.withColumn("_ref", F.coalesce("ref_no_1", spread)).join(tsf, F.col("_ref") == F.col("_tsf"), "left")
-    waiting = (F.col("tran_code") == cfg.commission_code) & (F.col("gl_ref_no") == cfg.commission_gl_ref)
-    swept = (F.col("_tsf").isNotNull() | F.coalesce(waiting, F.lit(False))) & legs.exists()
-    return hit.withColumn("swept", swept).drop("_tsf", "_ref")
+    if not numbers:
+        return after.withColumn("swept", F.lit(False))
+    if sourced is None:
+        return after.withColumn("swept", of_transfers(numbers) | waits(cfg))
+    goes = sourced.select("item").distinct().withColumn("_goes", F.lit(True))
+    waiting = after.filter(waits(cfg)).join(goes, "item", "left").withColumn("swept", of_transfers(numbers) | F.col("_goes").isNotNull())
+    others = after.filter(~waits(cfg)).withColumn("swept", of_transfers(numbers))
+    return others.unionByName(waiting.drop("_goes"))
 
 
 def ledger_sweep(marked: DataFrame) -> DataFrame:
@@ -172,12 +187,15 @@ def lowest_primary_supplier(item_sources: DataFrame) -> DataFrame:
 def posting_history(swept: DataFrame, item_sources: DataFrame, headers: DataFrame, cfg: RunConfig) -> DataFrame:
     """History of swept 30, 32 and 95 rows with period date, supplier and destination."""
     codes = [cfg.transfer_in_code, cfg.transfer_out_code, cfg.commission_code]
-    dest = headers.select(F.col("tsf_no").alias("_tsf"), F.col("to_loc").alias("_to_loc"))
+    dest = headers.select(F.col("tsf_no").alias("_ref"), F.col("to_loc").alias("_to_loc"))
     is_transfer = F.col("tran_code").isin(cfg.transfer_in_code, cfg.transfer_out_code)
+    # Rows without a transfer get spread negative keys, which no transfer has, so that they do not all meet in one task.
+    spread = F.lit(-1) - F.pmod(F.xxhash64("txn_id"), F.lit(1 << 20))
     rows = (
         feed_publication(swept.filter(F.col("tran_code").isin(*codes)))
         .join(lowest_primary_supplier(item_sources), "item", "left")
-        .join(dest, is_transfer & (F.col("ref_no_1") == F.col("_tsf")), "left")
+        .withColumn("_ref", F.coalesce(F.when(is_transfer, F.col("ref_no_1")), spread))
+        .join(dest, "_ref", "left")
     )
     return rows.select(
         *FEED_COLUMNS,

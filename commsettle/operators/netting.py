@@ -7,7 +7,7 @@ net units decide whether, and in which direction, it is settled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commsettle.config import RunConfig
@@ -39,6 +39,13 @@ def commission_rules(tran_rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_condition(cfg: RunConfig) -> Column:
+    """When a commission rule applies to a movement."""
+    return (F.col("tran_code") == F.col("rule_code")) & (
+        (F.col("rule_code") != F.lit(cfg.reason_code)) | (F.col("gl_ref_no") == F.col("reason"))
+    )
+
+
 def rule_matches(transactions: DataFrame, tran_rules: DataFrame, cfg: RunConfig) -> DataFrame:
     """Pair each transaction with every commission rule of its code.
 
@@ -47,10 +54,7 @@ def rule_matches(transactions: DataFrame, tran_rules: DataFrame, cfg: RunConfig)
     rows give two pairs.  The rule table has a fixed size and is broadcast.
     """
     rules = F.broadcast(commission_rules(tran_rules))
-    cond = (F.col("tran_code") == F.col("rule_code")) & (
-        (F.col("rule_code") != F.lit(cfg.reason_code)) | (F.col("gl_ref_no") == F.col("reason"))
-    )
-    return transactions.join(rules, cond, "inner").drop("rule_code")
+    return transactions.join(rules, rule_condition(cfg), "inner").drop("rule_code")
 
 
 def signed_movements(matched: DataFrame) -> DataFrame:

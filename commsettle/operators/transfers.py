@@ -65,6 +65,12 @@ def transfer_legs(groups: DataFrame, cfg: RunConfig) -> DataFrame:
     )
 
 
+def transfer_numbers(legs: DataFrame) -> range:
+    """The run's transfer numbers, which are consecutive; empty without transfers."""
+    ends = legs.agg(F.min("tsf_no").alias("first"), F.max("tsf_no").alias("last")).first()
+    return range(0) if ends is None or ends["first"] is None else range(ends["first"], ends["last"] + 1)
+
+
 def transfer_headers(legs: DataFrame, cfg: RunConfig) -> DataFrame:
     """One approved header per leg; dates are the business date, ids the run user."""
     day = F.lit(cfg.business_date)

@@ -22,15 +22,15 @@ import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commsettle.config import RunConfig
-from commsettle.operators import checks, fulfilment, netting
+from commsettle.operators import fulfilment, netting
 from commsettle.plans.settlement import SettlementPlan
 from commsettle.sources.schemas import INPUT_SCHEMAS, LEDGER_POSTINGS
-from commsettle.sources.tables import Inputs, SchemaError, check_schema, table_path
+from commsettle.sources.tables import Inputs, Opening, SchemaError, check_schema, table_path
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -48,11 +48,16 @@ def _join(*parts: str) -> str:
 
 @dataclass(frozen=True)
 class RunResult:
+    """What a run did: its folder, whether it was published, and the rows of every table it wrote."""
+
     run_id: str
     attempt_dir: str
     published: bool
     violations: int
     tables: dict[str, int]
+    business_date: dt.date
+    groups: int
+    transfers: int
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -60,27 +65,39 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write `df`; its rows are counted on the way."""
+    seen = Observation()
+    written = _write(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return written, seen.get["rows"]
+
+
 def run_outputs(plan: SettlementPlan) -> dict[str, DataFrame]:
-    """The published tables of one run, by name."""
-    return {
+    """The tables that one run publishes, by name.
+
+    With an opening state, stock, ranging and close queue after the run are among
+    them; of a partial run, also the movements it holds back.
+    """
+    outputs = {
         "staged": netting.staged_columns(plan.staged),
         "positions": plan.positions,
         "transfers": plan.closed_headers,
-        "transfer_lines": plan.closed_lines.join(
-            plan.lines.select("tsf_no", "tsf_seq_no", "tsf_cost", "supp_pack_size", "publish_ind", "updated_by_rms_ind"),
-            ["tsf_no", "tsf_seq_no"],
-            "inner",
-        ),
+        "transfer_lines": plan.closed_transfer_lines,
         "shipments": plan.latest_shipment,
         "shipment_lines": plan.received_shipment_lines,
         "receipts": plan.receipts,
-        "item_locations": plan.ranging,
+        "new_locations": plan.ranging,
         "stock_deltas": plan.stock_effects,
         "ledger": plan.ledger_after.drop("origin"),
         "feed": plan.feed_additions,
         "history": plan.history,
         "links": plan.links,
     }
+    if plan.opening is not None:
+        outputs |= {"stock": plan.stock_after, "item_locations": plan.locations_after, "close_queue": plan.close_queue_after}
+    if plan.partial:
+        outputs |= {"outcomes": plan.outcomes, "held_movements": plan.held_movements}
+    return outputs
 
 
 def run_settlement(plan: SettlementPlan, root: str, attempt: str | None = None) -> RunResult:
@@ -91,30 +108,27 @@ def run_settlement(plan: SettlementPlan, root: str, attempt: str | None = None)
     adir = _join(root, cfg.run_id, f"attempt-{attempt}")
 
     # Shared frames: written once so every output reads files, not the feed.
-    plan.__dict__["signed"] = _write(plan.signed, _join(adir, "work", "signed"))
-    plan.__dict__["positions"] = _write(plan.positions, _join(adir, "work", "positions"))
-    plan.__dict__["legs"] = _write(plan.legs, _join(adir, "work", "legs"))
-    plan.__dict__["lines"] = _write(plan.lines, _join(adir, "work", "lines"))
-    plan.__dict__["landed"] = _write(plan.landed, _join(adir, "work", "landed"))
-    # The ledger with the run's postings; sweep, feed, history and what stays are filters on it.
-    plan.__dict__["marked"] = _write(plan.marked, _join(adir, "ledger_after_posting"))
-
-    violations = checks.settlement_violations(
-        plan.legs, plan.lines, plan.positions, plan.inputs.ledger_postings, plan.inputs.item_sources, cfg
-    )
-    violations = _write(violations, _join(adir, "violations"))
-    n_violations = violations.count()
-
+    shared = ["all_signed", "all_positions", "outcomes", "signed", "positions"] if plan.partial else ["signed", "positions"]
+    for name in [*shared, "legs", "lines", "landed"]:
+        plan.__dict__[name] = _write(getattr(plan, name), _join(adir, "work", name))
+    plan.__dict__["shared_lines"] = plan.lines
     counts: dict[str, int] = {}
+    # The ledger with the run's postings; sweep, feed, history and what stays are filters on it.
+    plan.__dict__["marked"], counts["ledger_after_posting"] = _write_counted(plan.marked, _join(adir, "ledger_after_posting"))
+    _, counts["violations"] = _write_counted(plan.violations, _join(adir, "violations"))
     for name, df in run_outputs(plan).items():
-        counts[name] = _write(df, _join(adir, name)).count()
-    published = n_violations == 0
+        plan_name = {"stock_deltas": "stock_effects", "new_locations": "ranging", "shipments": "latest_shipment"}.get(name)
+        written, counts[name] = _write_counted(df, _join(adir, name))
+        if plan_name:
+            plan.__dict__[plan_name] = written
+    published = counts["violations"] == 0
     if published:
         marker = spark.createDataFrame(
             [(cfg.run_id, attempt, dt.datetime.now(), counts)], COMMIT_SCHEMA
         )
         marker.coalesce(1).write.mode("append").json(_join(root, cfg.run_id, "commits"))
-    return RunResult(cfg.run_id, adir, published, n_violations, counts)
+    transfers = len(plan.numbers)
+    return RunResult(cfg.run_id, adir, published, counts["violations"], counts, cfg.business_date, plan.groups.count(), transfers)
 
 
 def committed_attempts(spark: SparkSession, root: str, run_id: str) -> DataFrame:
@@ -136,6 +150,54 @@ def read_published(spark: SparkSession, root: str, run_id: str, table: str) -> D
     return None if adir is None else spark.read.parquet(_join(adir, table))
 
 
+def state_after(spark: SparkSession, root: str, run_id: str, inputs: Inputs, opening: Opening) -> tuple[Inputs, Opening]:
+    """Feed, ledger, stock, ranging and close queue after a run, given those before it.
+
+    All five come from the one attempt that the latest commit marker names, so they
+    change together; without a published attempt all are as they were.
+    """
+    adir = published_attempt(spark, root, run_id)
+    if adir is None:
+        return inputs, opening
+    tables = {name: spark.read.parquet(_join(adir, name)) for name in ("feed", "ledger", "stock", "item_locations", "close_queue")}
+    after = replace(
+        inputs,
+        movements=inputs.movements.unionByName(tables["feed"]),
+        ledger_postings=tables["ledger"].select(*inputs.ledger_postings.columns),
+    )
+    return after, Opening(tables["stock"], tables["item_locations"], tables["close_queue"])
+
+
+def result_row(spark: SparkSession, result: RunResult) -> DataFrame:
+    """One row that says how a run ended."""
+    schema = "business_date date, groups bigint, transfers bigint, violations bigint, published boolean"
+    return spark.createDataFrame([(result.business_date, result.groups, result.transfers, result.violations, result.published)], schema)
+
+
+#: The tables of a run as its summary names them.
+SUMMARY_NAMES = {
+    "stage_commission_movements": "staged",
+    "commission_transfer_headers": "transfers",
+    "commission_transfer_lines": "transfer_lines",
+    "shipment_headers": "shipments",
+    "transfer_shipments": "shipment_lines",
+    "virtual_warehouse_ranging": "new_locations",
+    "stock_position_after_run": "stock",
+    "close_queue_after_run": "close_queue",
+    "ledger_after_posting": "ledger_after_posting",
+    "ledger_purge": "ledger",
+    "feed_publication": "feed",
+    "posting_history": "history",
+    "lineage_links": "links",
+    "settlement_violations": "violations",
+}
+
+
+def summary_frame(spark: SparkSession, result: RunResult) -> DataFrame:
+    """The rows of each table that a whole run wrote, counted while writing."""
+    return spark.createDataFrame([(name, result.tables[table]) for name, table in SUMMARY_NAMES.items()], "output string, rows bigint")
+
+
 def result_frame(spark: SparkSession, results: list[RunResult]) -> DataFrame:
     """One row per (attempt, table) of the given runs: counts only, never data."""
     rows = [

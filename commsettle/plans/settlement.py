@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 
 from commsettle.config import RunConfig
 from commsettle.functions.workspace import checkpoint_root
-from commsettle.operators import costing, fulfilment, ledger, lineage, netting, transfers
-from commsettle.sources.tables import Inputs
+from commsettle.operators import checks, costing, fulfilment, holding, ledger, lineage, netting, transfers
+from commsettle.sources.schemas import INPUT_SCHEMAS
+from commsettle.sources.tables import Inputs, Opening
 
 
 class SettlementPlan:
@@ -26,12 +27,21 @@ class SettlementPlan:
     landed cost) are checkpointed when first built: later frames
     read them from the checkpoint folder instead of replanning the feed,
     and a lost executor recomputes from those files.
+
+    `opening` holds stock, ranging and close queue before the run; only the
+    frames that continue them need it.
+
+    With `partial`, positions that would block the run are held back: transfers,
+    postings and links are those of all others, and waiting postings of items
+    without a primary supplier stay in the ledger.
     """
 
-    def __init__(self, inputs: Inputs, cfg: RunConfig | None = None, materialize: bool = True):
+    def __init__(self, inputs: Inputs, cfg: RunConfig | None = None, materialize: bool = True, opening: Opening | None = None, partial: bool = False):
         self.inputs = inputs
         self.cfg = cfg or RunConfig()
         self.materialize = materialize
+        self.opening = opening
+        self.partial = partial
 
     def _shared(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
@@ -49,16 +59,44 @@ class SettlementPlan:
         return netting.rule_matches(self.transactions, self.inputs.tran_rules, self.cfg)
 
     @cached_property
-    def signed(self) -> DataFrame:
+    def all_signed(self) -> DataFrame:
+        """Signed movements of every position, held ones too."""
         return netting.signed_movements(self.matched)
 
+    @cached_property
+    def signed(self) -> DataFrame:
+        return self._settled(self.all_signed) if self.partial else self.all_signed
+
     @cached_property
     def staged(self) -> DataFrame:
         return netting.stage_commission_movements(self.signed)
 
+    @cached_property
+    def all_positions(self) -> DataFrame:
+        """Every position, held ones too."""
+        return self._shared(netting.net_positions(self.all_signed))
+
     @cached_property
     def positions(self) -> DataFrame:
-        return self._shared(netting.net_positions(self.signed))
+        return self._settled(self.all_positions) if self.partial else self.all_positions
+
+    # holding back
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        return self._shared(holding.position_outcomes(self.all_positions, self.inputs.item_sources))
+
+    @cached_property
+    def held(self) -> DataFrame:
+        return self.outcomes.filter("outcome = 'held'")
+
+    def _settled(self, df: DataFrame) -> DataFrame:
+        return df.join(self.held.select(*netting.POSITION), netting.POSITION, "left_anti")
+
+    @cached_property
+    def held_movements(self) -> DataFrame:
+        """Feed rows that wait for a later run."""
+        columns = [f.name for f in INPUT_SCHEMAS["movements"].fields]
+        return holding.held_movements(self.transactions, self.inputs.tran_rules, self.held, columns, self.cfg)
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -69,6 +107,11 @@ class SettlementPlan:
     def legs(self) -> DataFrame:
         return self._shared(transfers.transfer_legs(self.groups, self.cfg))
 
+    @cached_property
+    def numbers(self) -> range:
+        """Numbers of the run's transfers; found from the legs, so these are computed here if they are not yet."""
+        return transfers.transfer_numbers(self.legs)
+
     @cached_property
     def headers(self) -> DataFrame:
         return transfers.transfer_headers(self.legs, self.cfg)
@@ -160,6 +203,10 @@ class SettlementPlan:
     def closed_lines(self) -> DataFrame:
         return fulfilment.transfer_close(self.shipped_lines, self.headers, self.cfg)
 
+    @cached_property
+    def closed_transfer_lines(self) -> DataFrame:
+        return fulfilment.close_lines(self.shipped_lines, self.headers, self.cfg)
+
     @cached_property
     def closed_headers(self) -> DataFrame:
         return fulfilment.close_headers(self.headers, self.cfg)
@@ -172,6 +219,19 @@ class SettlementPlan:
     def stock_effects(self) -> DataFrame:
         return fulfilment.net_stock_effects(self.reservation_deltas, self.receipt_deltas, self.release_deltas)
 
+    @cached_property
+    def stock_after(self) -> DataFrame:
+        return fulfilment.stock_position(self.opening.item_stock, self.stock_effects)
+
+    @cached_property
+    def locations_after(self) -> DataFrame:
+        return fulfilment.locations_after(self.opening.item_locations, self.ranging, self.cfg)
+
+    @cached_property
+    def close_queue_after(self) -> DataFrame:
+        """Documents still to close: a transfer that was shipped and received is closed."""
+        return fulfilment.dequeue_closed(self.opening.close_queue, self.latest_shipment)
+
     # ledger
     @cached_property
     def hierarchy(self) -> DataFrame:
@@ -193,7 +253,17 @@ class SettlementPlan:
 
     @cached_property
     def marked(self) -> DataFrame:
-        return ledger.mark_swept(self.ledger_after_posting, self.legs, self.cfg)
+        sourced = ledger.lowest_primary_supplier(self.inputs.item_sources) if self.partial else None
+        return ledger.mark_swept(self.ledger_after_posting, self.numbers, self.cfg, sourced)
+
+    @cached_property
+    def violations(self) -> DataFrame:
+        before = self.inputs.ledger_postings
+        if self.partial:
+            before = self.marked.filter("swept and origin = 'ledger'").drop("swept")
+        return checks.settlement_violations(
+            self.legs, self.lines, self.positions, before, self.inputs.item_sources, self.numbers, self.cfg
+        )
 
     @cached_property
     def swept(self) -> DataFrame:

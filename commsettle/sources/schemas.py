@@ -69,6 +69,19 @@ ITEM_FEES = _fields(
 ITEM_ATTRS = _fields("item string, uda_id int, uda_value int")
 ITEM_VAT = _fields("item string, vat_region int, active_date date, vat_rate money")
 
+ITEM_STOCK = _fields(
+    "item string, location bigint, loc_type string, on_hand money, reserved money, expected money, in_transit money"
+)
+ITEM_LOCATIONS = _fields("item string, location bigint, loc_type string, status string, ranged_date date")
+CLOSE_QUEUE = _fields("doc bigint, doc_type string, queued_at ts")
+
+# Tables that a whole run updates besides the feed and the ledger.
+OPENING_SCHEMAS: dict[str, T.StructType] = {
+    "item_stock": ITEM_STOCK,
+    "item_locations": ITEM_LOCATIONS,
+    "close_queue": CLOSE_QUEUE,
+}
+
 # Table name -> declared schema, in load order.
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "movements": MOVEMENTS,

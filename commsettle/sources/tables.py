@@ -8,7 +8,10 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from commsettle.sources.schemas import INPUT_SCHEMAS
+from commsettle.sources.schemas import INPUT_SCHEMAS, OPENING_SCHEMAS
+
+
+_SCHEMAS = INPUT_SCHEMAS | OPENING_SCHEMAS
 
 
 class SchemaError(ValueError):
@@ -29,7 +32,7 @@ def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
 
 def check_schema(name: str, found: T.StructType) -> list[str]:
     """Problems of a stored schema against the declared one (empty when fine)."""
-    declared = INPUT_SCHEMAS[name]
+    declared = _SCHEMAS[name]
     stored = {f.name: f.dataType for f in found.fields}
     problems = []
     for f in declared.fields:
@@ -51,7 +54,7 @@ def read_table(spark: SparkSession, base: str, name: str, check: bool = True) ->
         problems = check_schema(name, spark.read.parquet(path).schema)
         if problems:
             raise SchemaError("; ".join(problems))
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    return spark.read.schema(_SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -78,3 +81,17 @@ class Inputs:
 def read_inputs(spark: SparkSession, base: str, check: bool = True) -> Inputs:
     """All twelve inputs under `base` (one `<name>.parquet` each), their schemas checked."""
     return Inputs(**{name: read_table(spark, base, name, check) for name in INPUT_SCHEMAS})
+
+
+@dataclass(frozen=True)
+class Opening:
+    """Stock, ranging and close queue as they are before a run."""
+
+    item_stock: DataFrame
+    item_locations: DataFrame
+    close_queue: DataFrame
+
+
+def read_opening(spark: SparkSession, base: str, check: bool = True) -> Opening:
+    """The three tables under `base` that a run updates besides feed and ledger."""
+    return Opening(**{name: read_table(spark, base, name, check) for name in OPENING_SCHEMAS})

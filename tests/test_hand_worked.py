@@ -158,9 +158,7 @@ def test_staging_links_and_ledger(spark):
     assert [r.txn_id for r in p.ledger_after.collect()] == ["L2"]
     balance = checks.virtual_warehouse_balance_check(p.lines, p.legs, p.stock_effects, p.cfg).collect()
     assert all(r.balanced for r in balance)
-    assert checks.settlement_violations(
-        p.legs, p.lines, p.positions, p.inputs.ledger_postings, p.inputs.item_sources, p.cfg
-    ).count() == 0
+    assert p.violations.count() == 0
 
 
 def _net(p, item):
@@ -193,8 +191,7 @@ def test_later_anchor_uses_later_rate(spark):
 def test_missing_primary_country_blocks_with_missing_shipment(spark):
     sources = [dict(r, primary_country_ind="N") if r["item"] == "B" else r for r in tables()["item_sources"]]
     p = plan_of(spark, item_sources=sources)
-    found = {(r.check, r.key) for r in checks.settlement_violations(
-        p.legs, p.lines, p.positions, p.inputs.ledger_postings, p.inputs.item_sources, p.cfg).collect()}
+    found = {(r.check, r.key) for r in p.violations.collect()}
     assert found == {("missing_shipment", "1000"), ("missing_shipment", "1001")}
 
 
