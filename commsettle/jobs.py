@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commsettle.config import RunConfig
-from commsettle.operators import checks, costing, fulfilment, reports
+from commsettle.operators import checks, costing, fulfilment, holding, reports, tracing, valuation
 from commsettle.plans.settlement import SettlementPlan
-from commsettle.sources.tables import read_inputs, table_path
+from commsettle.sources.tables import read_inputs, read_opening, read_table, table_path
 
 LEDGER_VIEW = ["origin", "tran_code", "item", "location", "loc_type", "tran_date", "units", "total_cost", "ref_no_1", "ref_no_2", "gl_ref_no"]
 POSTING_VIEW = ["txn_id", "item", "dept", "class", "subclass", "loc_type", "location", "tran_date", "tran_code", "units", "total_cost", "total_retail", "ref_no_1", "ref_no_2", "gl_ref_no"]
@@ -25,13 +25,14 @@ def plan(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> Se
     return SettlementPlan(read_inputs(spark, data_dir), cfg or RunConfig())
 
 
-def run_plan(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> SettlementPlan:
+def run_plan(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None, partial: bool = False) -> SettlementPlan:
     """A plan for a whole run on a checked snapshot of the inputs; the run writes its shared frames itself."""
     from commsettle.functions.workspace import new_work_dir
     from commsettle.plans.run import load_snapshot
 
+    opening = read_opening(spark, data_dir)
     inputs, _ = load_snapshot(spark, data_dir, new_work_dir(spark, "snapshot"))
-    return SettlementPlan(inputs, cfg or RunConfig(), materialize=False)
+    return SettlementPlan(inputs, cfg or RunConfig(), materialize=False, opening=opening, partial=partial)
 
 
 # Netting
@@ -276,7 +277,10 @@ def commission_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan(spark, data_dir).transfer_postings.select(*POSTING_VIEW)
+    return plan(spark, data_dir).transfer_postings.select(
+        "txn_id", "tran_code", "item", "dept", "class", "subclass", "location", "loc_type", "tran_date",
+        "units", "total_cost", "total_retail", "ref_no_1", "ref_no_2", "gl_ref_no",
+    )
 
 
 def ledger_after_posting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,6 +356,46 @@ def lineage_links_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan(spark, data_dir).links_group_mode
 
 
+def posting_source_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting in the run's history with the movements behind it."""
+    p = plan(spark, data_dir)
+    return tracing.posting_source_trace(p.history, tracing.posting_sources(p.leg_ids, p.positions), p.cfg)
+
+
+def movement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the settlement did with every feed movement."""
+    p = plan(spark, data_dir)
+    return tracing.movement_outcomes(p.inputs.movements, p.inputs.item_master, p.inputs.tran_rules, p.positions, p.cfg)
+
+
+# Valuation
+
+
+def redelivery_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions that copies in the feed distort; a correcting ledger row is written for each."""
+    from commsettle.functions.workspace import new_work_dir
+
+    p = plan(spark, data_dir)
+    path = new_work_dir(spark, "redelivery-correction")
+    valuation.redelivery_correction(p.transactions, p.inputs.tran_rules, p.landed, p.cfg).write.parquet(f"{path}/corrections")
+    corrections = spark.read.parquet(f"{path}/corrections")
+    valuation.correction_postings(corrections, p.inputs.item_master, p.cfg).write.parquet(f"{path}/ledger")
+    return corrections
+
+
+def commission_margin_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retail value against landed cost per supplier and month."""
+    p = plan(spark, data_dir)
+    return valuation.commission_margin_by_supplier(p.signed, p.landed, p.inputs.item_sources)
+
+
+def commission_stock_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission goods at each location after the run, per supplier."""
+    p = plan(spark, data_dir)
+    stock = fulfilment.stock_position(read_table(spark, data_dir, "item_stock"), p.stock_effects)
+    return valuation.commission_stock_statement(stock, p.inputs.item_master, p.landed, p.inputs.item_sources)
+
+
 # Checks
 
 
@@ -373,12 +417,29 @@ def stock_position_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settlement_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole settlement into a fresh attempt folder; one count row per output."""
+    """Run the whole settlement into a fresh attempt folder; one row that says how it ended."""
+    from commsettle.functions.workspace import new_work_dir
+    from commsettle.plans.run import result_row, run_settlement
+
+    return result_row(spark, run_settlement(run_plan(spark, data_dir), new_work_dir(spark, "settlement")))
+
+
+def settlement_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole settlement; the rows of each table that it wrote."""
+    from commsettle.functions.workspace import new_work_dir
+    from commsettle.plans.run import run_settlement, summary_frame
+
+    return summary_frame(spark, run_settlement(run_plan(spark, data_dir), new_work_dir(spark, "settlement")))
+
+
+def partial_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle and publish all positions that can be settled, and keep the movements of the others for a later run."""
     from commsettle.functions.workspace import new_work_dir
-    from commsettle.plans.run import result_frame, run_settlement
+    from commsettle.plans.run import run_settlement
 
-    result = run_settlement(run_plan(spark, data_dir), new_work_dir(spark, "settlement"))
-    return result_frame(spark, [result])
+    p = run_plan(spark, data_dir, partial=True)
+    run_settlement(p, new_work_dir(spark, "partial-settlement"))
+    return holding.partial_settlement(p.outcomes, p.landed)
 
 
 def settlement_restart(spark: SparkSession, data_dir: str) -> DataFrame:

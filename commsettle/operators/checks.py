@@ -37,7 +37,7 @@ def settlement_violations(legs: DataFrame, lines: DataFrame, positions: DataFram
     primary = item_sources.filter(F.col("primary_supp_ind") == "Y").select("item").distinct()
     no_supplier = items.join(primary, "item", "left_anti")
     no_transfer = swept.filter(
-        F.col("tran_code").isin(cfg.transfer_in_code, cfg.transfer_out_code) & ~of_transfers(numbers)
+        F.col("tran_code").isin(cfg.transfer_in_code, cfg.transfer_out_code) & ~F.coalesce(of_transfers(numbers), F.lit(False))
     )
     return (
         _check(no_lines, "missing_shipment", F.col("tsf_no"))

@@ -118,17 +118,17 @@ def ledger_after_posting(ledger: DataFrame, *postings: DataFrame) -> DataFrame:
 
 
 def waits(cfg: RunConfig) -> Column:
-    """Whether a ledger row is a commission posting that waits for a run."""
-    return F.coalesce((F.col("tran_code") == cfg.commission_code) & (F.col("gl_ref_no") == cfg.commission_gl_ref), F.lit(False))
+    """Whether a ledger row is a commission posting that waits for a run; may be null for no."""
+    return (F.col("tran_code") == cfg.commission_code) & (F.col("gl_ref_no") == cfg.commission_gl_ref)
 
 
 def of_transfers(numbers: range) -> Column:
-    """Whether a row refers to one of the run's transfers, whose numbers are consecutive."""
-    return F.coalesce(F.col("ref_no_1").between(numbers.start, numbers.stop - 1), F.lit(False))
+    """Whether a row refers to one of the run's transfers, whose numbers are consecutive; null without a number."""
+    return F.col("ref_no_1").between(numbers.start, numbers.stop - 1)
 
 
 def mark_swept(after: DataFrame, numbers: range, cfg: RunConfig, sourced: DataFrame | None = None) -> DataFrame:
-    """The ledger with `swept`: whether the run moves a row out.
+    """The ledger with `swept`: whether the run moves a row out; null is no.
 
     It does when ref_no_1 is one of the run's transfer numbers, or for a waiting
     95/'1' row, and only when the run has transfers at all. Both are conditions on
@@ -143,7 +143,7 @@ def mark_swept(after: DataFrame, numbers: range, cfg: RunConfig, sourced: DataFr
         return after.withColumn("swept", of_transfers(numbers) | waits(cfg))
     goes = sourced.select("item").distinct().withColumn("_goes", F.lit(True))
     waiting = after.filter(waits(cfg)).join(goes, "item", "left").withColumn("swept", of_transfers(numbers) | F.col("_goes").isNotNull())
-    others = after.filter(~waits(cfg)).withColumn("swept", of_transfers(numbers))
+    others = after.filter(~F.coalesce(waits(cfg), F.lit(False))).withColumn("swept", of_transfers(numbers))
     return others.unionByName(waiting.drop("_goes"))
 
 
@@ -207,7 +207,7 @@ def posting_history(swept: DataFrame, item_sources: DataFrame, headers: DataFram
 
 def ledger_purge(marked: DataFrame) -> DataFrame:
     """The ledger without the swept rows."""
-    return marked.filter("not swept").drop("swept")
+    return marked.filter("swept is not true").drop("swept")
 
 
 # Reference SQL (DuckDB) for postings, sweep, publication, history and purge.

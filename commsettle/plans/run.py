@@ -168,6 +168,12 @@ def state_after(spark: SparkSession, root: str, run_id: str, inputs: Inputs, ope
     return after, Opening(tables["stock"], tables["item_locations"], tables["close_queue"])
 
 
+def feed_with_held(spark: SparkSession, root: str, run_id: str, feed: DataFrame) -> DataFrame:
+    """A new feed together with the movements that a published partial run held back."""
+    held = read_published(spark, root, run_id, "held_movements")
+    return feed if held is None else feed.unionByName(held)
+
+
 def result_row(spark: SparkSession, result: RunResult) -> DataFrame:
     """One row that says how a run ended."""
     schema = "business_date date, groups bigint, transfers bigint, violations bigint, published boolean"

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from commsettle.sources.schemas import INPUT_SCHEMAS
+from commsettle.sources.schemas import INPUT_SCHEMAS, OPENING_SCHEMAS
 
 
 def data_root() -> str:
@@ -54,7 +54,7 @@ def odd() -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in INPUT_SCHEMAS:
+    for name in INPUT_SCHEMAS | OPENING_SCHEMAS:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from commsettle import jobs
-from commsettle.operators import checks, costing, fulfilment, ledger, lineage, netting, reports, transfers
+from commsettle.operators import checks, costing, fulfilment, holding, ledger, lineage, netting, reports, tracing, transfers, valuation
 from commsettle.plans import run as runs
 from commsettle.streaming import positions as streaming
 from tests.compare import assert_same, rows_of_duck, rows_of_spark
@@ -81,6 +81,12 @@ CASES = {
     "landed_cost_gaps": (jobs.landed_cost_gaps, reports.LANDED_COST_GAPS_SQL),
     "supplier_settlement_statement": (jobs.supplier_settlement_statement, reports.SUPPLIER_SETTLEMENT_STATEMENT_SQL),
     "commission_value_by_department": (jobs.commission_value_by_department, reports.COMMISSION_VALUE_BY_DEPARTMENT_SQL),
+    "partial_settlement": (jobs.partial_settlement, holding.PARTIAL_SETTLEMENT_SQL),
+    "posting_source_trace": (jobs.posting_source_trace, tracing.POSTING_SOURCE_TRACE_SQL),
+    "movement_outcomes": (jobs.movement_outcomes, tracing.MOVEMENT_OUTCOMES_SQL),
+    "redelivery_correction": (jobs.redelivery_correction, valuation.REDELIVERY_CORRECTION_SQL),
+    "commission_margin_by_supplier": (jobs.commission_margin_by_supplier, valuation.COMMISSION_MARGIN_BY_SUPPLIER_SQL),
+    "commission_stock_statement": (jobs.commission_stock_statement, valuation.COMMISSION_STOCK_STATEMENT_SQL),
     "input_snapshot_load": (jobs.input_snapshot_load, runs.INPUT_SNAPSHOT_LOAD_SQL),
 }
 
