@@ -188,13 +188,15 @@ def _placed_words(docs: DataFrame, tokenizer: str, common: int, id_col: str, tex
     texts = id_and_text(docs, id_col, text_col)
     table = written(repeated_words(texts, tokenizer), "repeated-words")
     top = encode_words(frequent_words(table, common), tokenizer).toArrow().sort_by([("copies", "descending"), ("word", "ascending")])
-    common_words, common_ids = (spark.sparkContext.broadcast(top[c].to_pylist()) for c in ("word", "ids"))
+    # Sent as arrays: a worker keeps what it was sent, and as Python objects that would take several times the memory.
+    words, ids = pa.array(top["word"].to_pylist(), pa.string()), pa.array(top["ids"].to_pylist(), pa.large_binary())
+    common_words, common_ids = spark.sparkContext.broadcast(words), spark.sparkContext.broadcast(ids)
 
     def place(want: str):
         """Per document the numbers of its words, or the words that are not common."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers = _Numbers(common_words.value)
+            numbers = _Numbers(common_words.value.to_pylist())
             for batch in slices(batches, 1 << 20):
                 counts, packed, others = [], [], []
                 for text in batch["text"].to_pylist():
@@ -212,7 +214,7 @@ def _placed_words(docs: DataFrame, tokenizer: str, common: int, id_col: str, tex
         return run
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(common_ids.value, pa.large_binary())
+        known = common_ids.value
         for batch in slices(batches, 1 << 20):
             own = [[item[4:] for item in found or []] for found in batch["found"].to_pylist()]
             # The documents' own words are numbered on through the batch.
