@@ -4,8 +4,8 @@ Quality rules, exact duplicates, near duplicates and repeated passages take
 out what a model should not see, or not see again; packing turns the rest into
 sequences of token ids. Each stage works on all that the one before has kept.
 
-Stages judge rows, not ids: each row gets a number of its own for the time of a
-stage. So a rejected row takes no other row with the same id along, rows without
+Stages judge rows, not ids: each row is known by its text, or by a number of its
+own for the time of a stage. So a rejected row takes no other row with the same id along, rows without
 an id follow the same rules, and of wholly repeated rows one stays. A null text
 is an empty one, which the quality rules reject. Columns besides `text` pass
 through unread. An empty table stays empty.
@@ -33,9 +33,15 @@ def kept_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataF
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    return kept_rows(docs, lambda rows: fertility.quality_verdicts(rows, model, id_col=ROW))
+    """Documents that the quality rules accept.
+
+    The rules look at nothing but the text, so here its hash stands for a row, and
+    the texts need not be written once more. Two different texts share a 64-bit
+    hash, and with it a verdict, about once in ten billion documents.
+    """
+    hashed = docs.withColumn(ROW, F.xxhash64("text"))
+    verdicts = written(fertility.quality_verdicts(hashed, tokenizer_path("piece_bpe_32k.model"), id_col=ROW).select("doc_id", "kept"), "verdicts")
+    return drop_ids(hashed, verdicts.where("not kept"), id_col=ROW).drop(ROW)
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
