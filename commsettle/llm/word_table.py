@@ -200,11 +200,14 @@ def _placed_words(docs: DataFrame, tokenizer: str, common: int, id_col: str, tex
             for batch in slices(batches, 1 << 20):
                 counts, packed, others = [], [], []
                 for text in batch["text"].to_pylist():
+                    if want == "others":
+                        # In the order in which their numbers are given out.
+                        others.append(list(dict.fromkeys([w for words in splitter(tokenizer).words(text) for w in words if w not in numbers])))
+                        continue
                     numbers.others = {}
                     found = np.concatenate([np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in splitter(tokenizer).words(text)])
                     counts.append(len(found))
-                    packed.append(_pack(found) if want == "numbers" else None)
-                    others.append(list(numbers.others))
+                    packed.append(_pack(found))
                 keys = [batch[c] for c in ("doc_id", "row", "digest")]
                 if want == "numbers":
                     yield pa.RecordBatch.from_arrays([*keys, pa.array(counts, pa.int64()), pa.array(packed, pa.binary())], names=["doc_id", "row", "digest", "n_words", "numbers"])
