@@ -1,22 +1,28 @@
 """SentencePiece encoding by a streaming Viterbi search, and decoding.
 
-The search reads characters one by one and keeps the best score only as far
-back as the longest piece reaches. As soon as all paths that may still win run
-through one boundary, the ids before it are final and leave the window, so a
-text of any length needs little memory.
-
-Scores come from the model file. For a unigram model the result is the model's
-own segmentation. For a BPE file it is the segmentation with the best sum of
-scores, which decodes to the same text but need not follow the merge order.
-Characters without a piece become byte pieces, so decoding restores every text
-exactly.
+The search reads characters one by one and keeps, for every boundary within
+reach of the longest piece, the last piece of the best path to it. As soon as all
+paths that may still win run through one boundary, the ids before it are final
+and leave the window, so a text of any length needs little memory.
+
+A BPE model ranks merges, not sums of scores. There, a path is the model's own
+segmentation exactly if the merges would leave each two neighbours of it as they
+are. So every boundary has one last piece that can follow the path before it, and
+the ids are those of the SentencePiece library.
+
+Characters without a piece become byte pieces, so decoding restores every text.
+This includes the mark that stands for a space in the model's pieces; the
+library reads it as a space.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +30,8 @@ from pyspark.sql import DataFrame
 
 from commsettle.llm.common import id_and_text, slices, utf8
 
-#: How much worse than the worst piece a character in bytes is.
-BYTE_PENALTY = 10.0
+#: Longer words, in characters, are encoded anew in every text.
+LONGEST_KNOWN = 100
 _SPACE_MARK = "▁"
 _ROW = pa.schema([("doc_id", pa.int64()), ("n_pieces", pa.int64()), ("ids_crc32", pa.int64()), ("restored", pa.bool_())])
 _models: dict[str, PieceModel] = {}
@@ -36,59 +42,70 @@ def piece_endings(pieces: Iterable[str]) -> set[str]:
     return {p[i:] for p in pieces for i in range(len(p))}
 
 
-def best_pieces(characters: Iterable[str], pieces: dict[str, tuple[int, float]], endings: set[str], longest: int, unknown: float) -> Iterator[int | str]:
-    """Ids of the best segmentation, each as soon as it is certain; a character without a piece as itself.
+def merged(text: str, scores: dict[str, float]) -> list[str]:
+    """A short text after all merges: always the best-scored pair first, the left one of equals."""
+    parts = list(text)
+    while len(parts) > 1:
+        pairs = [scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
+        best = max(pairs)
+        if best == -math.inf:
+            break
+        i = pairs.index(best)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return parts
 
-    Of equally good segmentations, the one whose last piece is longer wins.
+
+def best_pieces(characters: Iterable[str], pieces: Container[str], endings: set[str], longest: int, follows: Callable[[str, str], bool]) -> Iterator[str]:
+    """The pieces of a text, each as soon as it is certain; a character without a piece stands alone.
+
+    `follows` tells whether a piece may stand after another, or first after "".
     """
     text = ""  # since the last certain boundary
-    score, back = [0.0], [0]
+    before = ""  # the piece that ends there
+    last = [""]  # by boundary: the last piece of the path to it
     for character in characters:
         text += character
         end = len(text)
-        start = end - 1
-        best = score[start] + (pieces[character][1] if character in pieces else unknown)
-        for i in range(end - 2, -1, -1):
-            part = text[i:end]
-            if part not in endings:
+        for start in range(end - 1, -1, -1):
+            part = text[start:end]
+            if part not in endings and start < end - 1:
+                raise ValueError(f"no piece can end the text {text[-longest:]!r}")
+            if (part in pieces or start == end - 1) and follows(last[start] or before, part):
+                last.append(part)
                 break
-            if part in pieces and score[i] + pieces[part][1] >= best:
-                best, start = score[i] + pieces[part][1], i
-        score.append(best)
-        back.append(start)
         if end >= 2 * longest and end % longest == 0:
             # Later pieces start at one of the last `longest` boundaries.
             alive = set(range(end - longest + 1, end + 1))
             while len(alive) > 1:
-                last = max(alive)
-                alive.remove(last)
-                alive.add(back[last])
+                latest = max(alive)
+                alive.remove(latest)
+                alive.add(latest - len(last[latest]))
             if boundary := alive.pop():
-                yield from _path(text, back, boundary, pieces)
+                yield from _path(last, boundary)
+                before = last[boundary]
                 text = text[boundary:]
-                score = score[boundary:]
-                back = [max(0, b - boundary) for b in back[boundary:]]
-    yield from _path(text, back, len(text), pieces)
+                last = ["", *last[boundary + 1 :]]
+    yield from _path(last, len(text))
 
 
-def _path(text: str, back: list[int], end: int, pieces: dict[str, tuple[int, float]]) -> list[int | str]:
-    found: list[int | str] = []
+def _path(last: list[str], end: int) -> list[str]:
+    found = []
     while end:
-        piece = text[back[end] : end]
-        found.append(pieces[piece][0] if piece in pieces else piece)
-        end = back[end]
+        found.append(last[end])
+        end -= len(last[end])
     return found[::-1]
 
 
 class PieceModel:
-    """Pieces and scores of a SentencePiece file; remembers the ids of at most `limit` words."""
+    """Pieces of a SentencePiece BPE file; remembers the ids of at most `limit` words."""
 
     def __init__(self, path: str, limit: int = 500_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
         size = model.GetPieceSize()
-        self.pieces: dict[str, tuple[int, float]] = {}
+        self.pieces: dict[str, int] = {}
+        scores: dict[str, float] = {}
         self.bytes = np.zeros(256, np.uint32)
         self.spelled: list[bytes] = []
         for i in range(size):
@@ -100,11 +117,11 @@ class PieceModel:
                 self.spelled.append(b"")
             else:
                 piece = piece.replace(_SPACE_MARK, " ")
-                self.pieces[piece] = (i, model.GetScore(i))
+                self.pieces[piece], scores[piece] = i, model.GetScore(i)
                 self.spelled.append(piece.encode())
         self.longest = max(map(len, self.pieces))
         self.endings = piece_endings(self.pieces)
-        self.unknown = min(s for _, s in self.pieces.values()) - BYTE_PENALTY
+        self.follows = lru_cache(1 << 18)(lambda a, b: merged(a + b, scores) == ([a, b] if a else [b]))
         self.table = pa.array(self.spelled, pa.large_binary())
         # Where no piece goes on from another character to a space, each such place is a boundary of every path.
         apart = not any(re.search("[^ ] ", p) for p in self.pieces)
@@ -114,19 +131,25 @@ class PieceModel:
 
     def _part(self, part: str) -> bytes:
         ids: list[int] = []
-        for found in best_pieces(part, self.pieces, self.endings, self.longest, self.unknown):
-            ids += [found] if isinstance(found, int) else self.bytes[list(found.encode())].tolist()
+        for piece in best_pieces(part, self.pieces, self.endings, self.longest, self.follows):
+            ids += [self.pieces[piece]] if piece in self.pieces else self.bytes[list(piece.encode())].tolist()
         return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text, which gets a space in front as the model's words have."""
+        """Ids of a text, which gets a space in front as the model's words have; none for an empty one."""
+        if not text:
+            return np.zeros(0, "<u4")
         parts = self.parts.findall(" " + text)
         new = set(parts).difference(self.known)
         if len(self.known) + len(new) > self.limit:
             self.known, new = {}, set(parts)
         for part in new:
             self.known[part] = self._part(part)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")
+        ids = b"".join(map(self.known.__getitem__, parts))
+        for part in new:
+            if len(part) > LONGEST_KNOWN:
+                del self.known[part]
+        return np.frombuffer(ids, "<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text in UTF-8, without the space in front."""
@@ -147,7 +170,7 @@ def piece_model(path: str) -> PieceModel:
 def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The piece ids of every document: doc_id, ids.
 
-    A null or empty text gives the piece for the space in front alone. Each row
+    A null or empty text has no ids. Each row
     is encoded on its own, repeated ones and those without an id included. An
     empty table gives an empty result. Other columns are ignored.
     """

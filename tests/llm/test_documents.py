@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from commsettle.llm import exact_dedup, fertility, fixity, licenses, near_dedup, packing, piece_encoding, repeated_text, token_records, toxicity
@@ -296,21 +297,46 @@ def test_suffix_index():
             assert lengths[b] == len(os.path.commonprefix([data[a:], data[b:]]))
 
 
-def test_piece_encoding_restores_texts_and_scores_best(docs, nothing):
-    model = tokenizer_path("piece_bpe_32k.model")
-    assert piece_encoding.piece_report(docs, model).where("not restored").count() == 0
-    assert piece_encoding.piece_report(nothing, model).count() == 0
-    pieces = {p: (i, s) for i, (p, s) in enumerate([("a", -1.0), ("b", -2.0), ("ab", -2.5), ("aba", -3.0), ("bab", -2.25), ("bb", -5.0)])}
+def test_piece_ids_are_the_librarys(spark, docs, nothing):
+    path = tokenizer_path("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
     rng = random.Random(3)
-    for _ in range(200):
-        text = "".join(rng.choice("aabbc") for _ in range(rng.randint(0, 40)))
-        best = [0.0]
-        for end in range(1, len(text) + 1):
-            best.append(max(best[i] + pieces.get(text[i:end], (0, -20.0 if end - i == 1 else -1e9))[1] for i in range(end)))
-        found = list(piece_encoding.best_pieces(iter(text), pieces, piece_encoding.piece_endings(pieces), 3, -20.0))
-        names = list(pieces)
-        assert "".join(names[x] if isinstance(x, int) else x for x in found) == text
-        assert sum(pieces[names[x]][1] if isinstance(x, int) else -20.0 for x in found) == pytest.approx(best[-1])
+    alphabets = ["ingtheandion", "aab ", " \n\t", "éàüß", "漢字かな", "0123", "привет", "<s>/|👩\u200d"]
+    texts = ["", None, " ", "   two  spaces ", "</s> <0x41> <unk>", "x" * 5_000, "theand" * 20_000, "\x00 zero"]
+    texts += ["".join(rng.choice(rng.choice(alphabets)) for _ in range(rng.randint(0, 300))) for _ in range(500)]
+    made_up = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(1, "again", "y"), (1, "again", "y"), (None, "no id", None)], "doc_id long, text string, ids string")
+    for table in (made_up, docs):
+        want = [(r.doc_id, library.encode(r.text or "")) for r in table.select("doc_id", "text").collect()]
+        same_rows([(r.doc_id, tuple(r.ids)) for r in piece_encoding.encode_pieces(table, path).collect()], [(i, tuple(ids)) for i, ids in want])
+        assert piece_encoding.piece_report(table, path).where("not restored").count() == 0
+    assert piece_encoding.piece_report(nothing, path).count() == 0
+    # The library reads the mark as a space; here decoding gives it back.
+    mark = spark.createDataFrame([(1, "a▁b")], "doc_id long, text string")
+    assert piece_encoding.piece_report(mark, path).first().restored
+
+
+def test_pieces_are_out_as_soon_as_they_are_certain():
+    """Merges by brute force on made-up pieces; the search never reads far ahead of what it gives out."""
+    scores = {p: -float(i) for i, p in enumerate(["ab", "ba", "aba", "bab", "bb", "abab", "a", "b"])}
+
+    def follows(a, b):
+        return piece_encoding.merged(a + b, scores) == ([a, b] if a else [b])
+
+    rng = random.Random(4)
+    for _ in range(300):
+        text = "".join(rng.choice("aabbc") for _ in range(rng.randint(0, 60)))
+        read = 0
+
+        def characters(text=text):
+            nonlocal read
+            for read, c in enumerate(text, 1):
+                yield c
+
+        given = []
+        for piece in piece_encoding.best_pieces(characters(), scores, piece_encoding.piece_endings(scores), 4, follows):
+            assert read == len(text) or read - len("".join(given)) <= 24
+            given.append(piece)
+        assert given == piece_encoding.merged(text, scores)
 
 
 def test_severity_on_held_out_documents(spark, nothing):
