@@ -389,6 +389,15 @@ def commission_margin_by_supplier(spark: SparkSession, data_dir: str) -> DataFra
     return valuation.commission_margin_by_supplier(p.signed, p.landed, p.inputs.item_sources)
 
 
+def movement_date_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements at the landed cost of their own dates against the run's single cost."""
+    p = plan(spark, data_dir)
+    moved = valuation.movement_dates(p.signed)
+    dates = moved.select("item", "as_of")
+    dated = costing.dated_unit_cost(dates, p.inputs.future_costs, p.inputs.item_vat, p.inputs.item_sources, p.fx, p.fee_buckets, p.cfg)
+    return valuation.movement_date_valuation(moved, p.landed, dated)
+
+
 def commission_stock_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commission goods at each location after the run, per supplier."""
     p = plan(spark, data_dir)
@@ -442,6 +451,18 @@ def partial_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return holding.partial_settlement(p.outcomes, p.landed)
 
 
+def held_movement_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle the month up to the business date day by day; what a day holds back is netted with the next day's feed."""
+    import datetime as dt
+
+    from commsettle.functions.workspace import new_work_dir
+    from commsettle.plans.carryover import settle_daily
+
+    cfg = RunConfig()
+    days = [cfg.business_date.replace(day=1) + dt.timedelta(days=k) for k in range(cfg.business_date.day)]
+    return settle_daily(read_inputs(spark, data_dir), cfg, days, new_work_dir(spark, "held-carryover"))
+
+
 def settlement_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run, then rerun under the same run id: the published view names one attempt only."""
     from commsettle.functions.workspace import new_work_dir

@@ -82,39 +82,37 @@ def fx_rate_as_of(anchors: DataFrame, exchange_rates: DataFrame, cfg: RunConfig)
     return keyed.join(F.broadcast(days), "day", "inner").select("item", "from_currency", "rate_date", "exchange_rate")
 
 
-def cost_as_of(future_costs: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Cost rows in force at the costing location on the business date.
+def _in_force(rows: DataFrame, cfg: RunConfig, dates: DataFrame | None) -> tuple[DataFrame, list[str]]:
+    """Rows active by the business date or, given `dates` (item, as_of), by each date of their item; and the date column, if any."""
+    if dates is None:
+        return rows.filter(F.col("active_date") <= F.lit(cfg.business_date)), []
+    return rows.join(dates, "item").filter("active_date <= as_of"), ["as_of"]
+
+
+def cost_as_of(future_costs: DataFrame, cfg: RunConfig, dates: DataFrame | None = None) -> DataFrame:
+    """Cost rows in force at the costing location on the business date, or on each of an item's `dates`.
 
     The latest active_date per (item, supplier, origin) is chosen first and
     only then the primary-country test applied, so a non-primary latest row
     hides an older primary one.  Rows on one date of one series are copies.
     """
     series = ["item", "supplier", "origin_country_id"]
-    latest = (
-        future_costs.filter(
-            (F.col("location") == cfg.costing_location) & (F.col("active_date") <= F.lit(cfg.business_date))
-        )
-        .groupBy(*series)
-        .agg(
-            F.max(
-                F.struct("active_date", "primary_supp_country_ind", "net_cost", "currency_code")
-            ).alias("r")
-        )
+    rows, on_date = _in_force(future_costs.filter(F.col("location") == cfg.costing_location), cfg, dates)
+    latest = rows.groupBy(*series, *on_date).agg(
+        F.max(F.struct("active_date", "primary_supp_country_ind", "net_cost", "currency_code")).alias("r")
     )
     return latest.filter(F.col("r.primary_supp_country_ind") == "Y").select(
-        *series, "r.active_date", "r.net_cost", "r.currency_code"
+        *series, *on_date, "r.active_date", "r.net_cost", "r.currency_code"
     )
 
 
-def vat_as_of(item_vat: DataFrame, cfg: RunConfig) -> DataFrame:
+def vat_as_of(item_vat: DataFrame, cfg: RunConfig, dates: DataFrame | None = None) -> DataFrame:
     """Per item, the selling region's VAT rate in force; ties take the highest rate."""
+    rows, on_date = _in_force(item_vat.filter(F.col("vat_region") == cfg.vat_region), cfg, dates)
     return (
-        item_vat.filter(
-            (F.col("vat_region") == cfg.vat_region) & (F.col("active_date") <= F.lit(cfg.business_date))
-        )
-        .groupBy("item")
+        rows.groupBy("item", *on_date)
         .agg(F.max(F.struct("active_date", "vat_rate")).alias("r"))
-        .select("item", "r.active_date", "r.vat_rate")
+        .select("item", *on_date, "r.active_date", "r.vat_rate")
     )
 
 
@@ -123,8 +121,8 @@ def primary_suppliers(item_sources: DataFrame) -> DataFrame:
     return item_sources.filter(F.col("primary_supp_ind") == "Y").select("item", "supplier").distinct()
 
 
-def cost_basis(costs: DataFrame, item_sources: DataFrame, fx: DataFrame, vat: DataFrame) -> DataFrame:
-    """Per item the one cost row landed cost uses.
+def cost_basis(costs: DataFrame, item_sources: DataFrame, fx: DataFrame, vat: DataFrame, by: tuple[str, ...] = ("item",)) -> DataFrame:
+    """Per item, or per item and date, the one cost row landed cost uses.
 
     Candidates come from a primary supplier, have a rate for their currency
     and an item VAT row; the lowest supplier, origin, then net cost (nulls
@@ -137,9 +135,9 @@ def cost_basis(costs: DataFrame, item_sources: DataFrame, fx: DataFrame, vat: Da
             ["item", "currency_code"],
             "inner",
         )
-        .join(vat.select("item"), "item", "left_semi")
+        .join(vat.select(*by), list(by), "left_semi")
     )
-    best = candidates.groupBy("item").agg(
+    best = candidates.groupBy(*by).agg(
         F.min(
             F.struct(
                 "supplier",
@@ -152,7 +150,7 @@ def cost_basis(costs: DataFrame, item_sources: DataFrame, fx: DataFrame, vat: Da
         ).alias("b")
     )
     return best.select(
-        "item", "b.supplier", "b.origin_country_id", "b.currency_code", "b.net_cost", "b.exchange_rate"
+        *by, "b.supplier", "b.origin_country_id", "b.currency_code", "b.net_cost", "b.exchange_rate"
     )
 
 
@@ -216,21 +214,33 @@ def fee_buckets(fees: DataFrame) -> DataFrame:
     return out.withColumn("total_fees", total.cast(FEE))
 
 
+def basis_with_fees(basis: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The cost rows with `found_cost`, net cost in the primary currency plus fees, rounded half up."""
+    fees = buckets.select("item", "supplier", "total_fees")
+    cost = (F.col("net_cost") * F.col("exchange_rate")).cast(T.DecimalType(28, 14)) + F.coalesce("total_fees", F.lit(0).cast(FEE))
+    return basis.join(fees, ["item", "supplier"], "left").withColumn("found_cost", money(cost))
+
+
+def dated_unit_cost(
+    dates: DataFrame, future_costs: DataFrame, item_vat: DataFrame, item_sources: DataFrame, fx: DataFrame, buckets: DataFrame, cfg: RunConfig
+) -> DataFrame:
+    """Landed cost on each of an item's `dates` (item, as_of, distinct), as if that were the business date.
+
+    Only cost and VAT rows depend on the date; rates hang on price events and fees
+    have no dates. A date without a cost has no row. A found cost may be null.
+    """
+    costs, vat = cost_as_of(future_costs, cfg, dates), vat_as_of(item_vat, cfg, dates)
+    basis = cost_basis(costs, item_sources, fx, vat, ("item", "as_of"))
+    return basis_with_fees(basis, buckets).select("item", "as_of", F.col("found_cost").alias("unit_cost"))
+
+
 def landed_unit_cost(item_master: DataFrame, basis: DataFrame, buckets: DataFrame) -> DataFrame:
     """Per item: cost_found and unit cost = net_cost x rate + fees, rounded half up.
 
     No basis row gives cost_found false and 0; a found row with a null cost
     or rate gives null.  Fees are in the primary currency already.
     """
-    fees = buckets.select("item", "supplier", "total_fees")
-    found = basis.join(fees, ["item", "supplier"], "left").select(
-        "item",
-        money(
-            (F.col("net_cost") * F.col("exchange_rate")).cast(T.DecimalType(28, 14))
-            + F.coalesce("total_fees", F.lit(0).cast(FEE))
-        ).alias("found_cost"),
-        F.lit(True).alias("cost_found"),
-    )
+    found = basis_with_fees(basis, buckets).select("item", "found_cost", F.lit(True).alias("cost_found"))
     return (
         item_master.select("item")
         .join(found, "item", "left")

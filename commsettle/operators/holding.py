@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commsettle.config import RunConfig
-from commsettle.functions.columns import money
+from commsettle.functions.columns import money, sign_of
 from commsettle.operators.netting import POSITION, commission_rules, rule_condition, settled_positions
 from commsettle.operators.transfers import GROUP
 
 NO_SHIPMENT, NO_SUPPLIER = "missing_shipment", "missing_primary_supplier"
 
 
-def position_outcomes(positions: DataFrame, item_sources: DataFrame) -> DataFrame:
-    """Every position with net units, and whether it is 'settled' or 'held' and why.
+def position_outcomes(positions: DataFrame, item_sources: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every position with net units, and whether it is 'settled' or 'held' and why; also its columns `keep`.
 
     missing_shipment: no item of its group (location, loc_type, net sign) has a
     primary sourcing row, so the group's transfers would have no lines.
@@ -32,17 +32,40 @@ def position_outcomes(positions: DataFrame, item_sources: DataFrame) -> DataFram
     groups = known.groupBy(*GROUP).agg(F.max(F.coalesce("has_line", F.lit(False))).alias("ships"))
     reason = F.when(~F.col("ships"), NO_SHIPMENT).when(F.col("has_line").isNull(), NO_SUPPLIER)
     return known.join(groups, GROUP).select(
-        *POSITION, "net_sign", "net_units", F.when(reason.isNull(), "settled").otherwise("held").alias("outcome"), reason.alias("reason")
+        *POSITION, "net_sign", "net_units", *keep, F.when(reason.isNull(), "settled").otherwise("held").alias("outcome"), reason.alias("reason")
     )
 
 
+def staged_movements(transactions: DataFrame, tran_rules: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Feed rows that a commission rule stages, each as often as delivered, however many rules match it."""
+    return transactions.filter("units <> 0").join(F.broadcast(commission_rules(tran_rules)), rule_condition(cfg), "left_semi")
+
+
 def held_movements(transactions: DataFrame, tran_rules: DataFrame, held: DataFrame, columns: list[str], cfg: RunConfig) -> DataFrame:
     """Feed rows, each as often as delivered, that were staged for the held positions.
 
     A row that several rules match is one row here; the next run matches it anew.
     """
-    staged = transactions.filter("units <> 0").join(F.broadcast(commission_rules(tran_rules)), rule_condition(cfg), "left_semi")
-    return staged.join(held.select(*POSITION), POSITION, "left_semi").select(*columns)
+    return staged_movements(transactions, tran_rules, cfg).join(held.select(*POSITION), POSITION, "left_semi").select(*columns)
+
+
+def carried_positions(signed: DataFrame) -> DataFrame:
+    """Positions of movements flagged `carried` or not: net units of all, and of the carried ones."""
+    return (
+        signed.groupBy(*POSITION)
+        .agg(
+            money(F.sum("signed_units")).alias("net_units"),
+            money(F.coalesce(F.sum(F.when(F.col("carried"), F.col("signed_units"))), F.lit(0))).alias("carried_units"),
+        )
+        .withColumn("net_sign", sign_of(F.col("net_units")))
+    )
+
+
+def carried_outcomes(positions: DataFrame, item_sources: DataFrame) -> DataFrame:
+    """Every position as 'settled', 'held', or 'cleared' where its movements cancel out."""
+    columns = [*POSITION, "carried_units", "net_units", "outcome"]
+    cleared = positions.filter("net_sign = 0").withColumn("outcome", F.lit("cleared"))
+    return position_outcomes(positions, item_sources, ("carried_units",)).select(*columns).unionByName(cleared.select(*columns))
 
 
 def partial_settlement(outcomes: DataFrame, landed: DataFrame) -> DataFrame:

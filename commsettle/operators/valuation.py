@@ -91,6 +91,32 @@ def commission_margin_by_supplier(signed: DataFrame, landed: DataFrame, item_sou
     return sums.select("supplier_id", "month", "units", "retail", "landed_cost", money(F.col("retail") - F.col("landed_cost")).alias("margin"), "unvalued_rows")
 
 
+def movement_dates(signed: DataFrame) -> DataFrame:
+    """Net units and rows per item and day of movement, of rows that count; each copy counts."""
+    return signed.filter("weight <> 0").groupBy("item", F.col("tran_date").alias("as_of")).agg(
+        F.sum("signed_units").cast(UNITS).alias("units"), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def movement_date_valuation(moved: DataFrame, landed: DataFrame, dated: DataFrame) -> DataFrame:
+    """Per item and month, movements at the cost of their own day against the run's single cost.
+
+    `moved` comes from `movement_dates`. Units of a day are summed before they are
+    multiplied. Rows without both costs only count as `unvalued_rows`.
+    """
+    rows = moved.join(known_costs(landed).distinct(), "item", "left").join(
+        dated.select("item", "as_of", F.col("unit_cost").alias("dated_cost")), ["item", "as_of"], "left"
+    )
+    valued = F.col("unit_cost").isNotNull() & F.col("dated_cost").isNotNull()
+    sums = rows.groupBy("item", F.trunc("as_of", "month").alias("month")).agg(
+        _or_zero(F.sum(F.when(valued, F.col("units")))).alias("units"),
+        _or_zero(F.sum(F.when(valued, F.col("units") * F.col("dated_cost")))).alias("dated_value"),
+        _or_zero(F.sum(F.when(valued, F.col("units") * F.col("unit_cost")))).alias("run_value"),
+        F.sum(F.when(valued, 0).otherwise(F.col("rows"))).alias("unvalued_rows"),
+    )
+    return sums.select("item", "month", "units", "dated_value", "run_value", money(F.col("run_value") - F.col("dated_value")).alias("difference"), "unvalued_rows")
+
+
 def commission_stock_statement(stock: DataFrame, item_master: DataFrame, landed: DataFrame, item_sources: DataFrame) -> DataFrame:
     """Units and landed value of commission goods per lowest primary supplier and location."""
     held = F.col("on_hand") + F.col("in_transit")
@@ -178,3 +204,33 @@ FROM valued GROUP BY supplier_id, location, loc_type
 
 
 COMMISSION_STOCK_STATEMENT_SQL = _stock_sql()
+
+MOVEMENT_DATE_VALUATION_SQL = _valued_sql("""
+, days AS (
+  SELECT DISTINCT item, tran_date AS d FROM s WHERE weight <> 0
+), dc AS (
+  SELECT days.d, f.* FROM days JOIN future_costs f ON f.item = days.item AND f.location = 29999 AND f.active_date <= days.d
+  QUALIFY f.active_date = MAX(f.active_date) OVER (PARTITION BY f.item, days.d, f.supplier, f.origin_country_id)
+), dated AS (
+  SELECT dc.item, dc.d, CAST(CAST(dc.net_cost AS DECIMAL(38,14)) * fx.exchange_rate + COALESCE(fbt.total_fees, 0) AS DECIMAL(18,4)) AS cost
+  FROM dc JOIN ps USING (item, supplier)
+  JOIN fx ON fx.item = dc.item AND fx.from_currency = dc.currency_code
+  LEFT JOIN fbt ON fbt.item = dc.item AND fbt.supplier = dc.supplier
+  WHERE dc.primary_supp_country_ind = 'Y'
+    AND EXISTS (SELECT 1 FROM item_vat v WHERE v.item = dc.item AND v.vat_region = 1000 AND v.active_date <= dc.d)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY dc.item, dc.d ORDER BY dc.supplier, dc.origin_country_id, dc.net_cost NULLS LAST) = 1
+), moved AS (
+  SELECT s.item, CAST(date_trunc('month', s.tran_date) AS DATE) AS month, CAST(s.units * s.weight AS DECIMAL(19,4)) AS units, dated.cost AS dated_cost, l.unit_cost AS run_cost,
+         dated.cost IS NOT NULL AND l.unit_cost IS NOT NULL AS valued
+  FROM s LEFT JOIN dated ON dated.item = s.item AND dated.d = s.tran_date
+  LEFT JOIN (SELECT DISTINCT item, unit_cost FROM landed WHERE cost_found) l ON l.item = s.item
+  WHERE s.weight <> 0
+), m AS (
+  SELECT item, month, CAST(COALESCE(SUM(units) FILTER (WHERE valued), 0) AS DECIMAL(18,4)) AS units,
+         CAST(COALESCE(SUM(units * dated_cost) FILTER (WHERE valued), 0) AS DECIMAL(18,4)) AS dated_value,
+         CAST(COALESCE(SUM(units * run_cost) FILTER (WHERE valued), 0) AS DECIMAL(18,4)) AS run_value,
+         COUNT(*) FILTER (WHERE NOT valued) AS unvalued_rows
+  FROM moved GROUP BY item, month
+)
+SELECT *, run_value - dated_value AS difference FROM m
+""")

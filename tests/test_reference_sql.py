@@ -86,6 +86,7 @@ CASES = {
     "movement_outcomes": (jobs.movement_outcomes, tracing.MOVEMENT_OUTCOMES_SQL),
     "redelivery_correction": (jobs.redelivery_correction, valuation.REDELIVERY_CORRECTION_SQL),
     "commission_margin_by_supplier": (jobs.commission_margin_by_supplier, valuation.COMMISSION_MARGIN_BY_SUPPLIER_SQL),
+    "movement_date_valuation": (jobs.movement_date_valuation, valuation.MOVEMENT_DATE_VALUATION_SQL),
     "commission_stock_statement": (jobs.commission_stock_statement, valuation.COMMISSION_STOCK_STATEMENT_SQL),
     "input_snapshot_load": (jobs.input_snapshot_load, runs.INPUT_SNAPSHOT_LOAD_SQL),
 }
