@@ -9,12 +9,15 @@ that each job's shape is fixed.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commsettle.config import RunConfig
 from commsettle.operators import checks, costing, fulfilment, holding, reports, tracing, valuation
 from commsettle.plans.settlement import SettlementPlan
+from commsettle.sources.monthly import stored_ledger
 from commsettle.sources.tables import read_inputs, read_opening, read_table, table_path
 
 LEDGER_VIEW = ["origin", "tran_code", "item", "location", "loc_type", "tran_date", "units", "total_cost", "ref_no_1", "ref_no_2", "gl_ref_no"]
@@ -30,8 +33,9 @@ def run_plan(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None, p
     from commsettle.functions.workspace import new_work_dir
     from commsettle.plans.run import load_snapshot
 
-    opening = read_opening(spark, data_dir)
-    inputs, _ = load_snapshot(spark, data_dir, new_work_dir(spark, "snapshot"))
+    snapshot = new_work_dir(spark, "snapshot")
+    inputs, _ = load_snapshot(spark, data_dir, snapshot)
+    opening = replace(read_opening(spark, data_dir), ledger=stored_ledger(spark, f"{snapshot}/ledger_postings"))
     return SettlementPlan(inputs, cfg or RunConfig(), materialize=False, opening=opening, partial=partial)
 
 
@@ -478,7 +482,7 @@ def settlement_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settlement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle the last three business days in order, each on the ledger and stock left by the day before."""
+    """Settle the last three business days in order, each on the state left by the day before."""
     import datetime as dt
 
     from commsettle.functions.workspace import new_work_dir
@@ -487,8 +491,8 @@ def settlement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = RunConfig()
     past = [cfg.business_date - dt.timedelta(days=k) for k in range(6, -1, -1)]
     days = [day for day in past if day.weekday() < 5][-3:]
-    stock = spark.read.parquet(table_path(data_dir, "item_stock"))
-    results = backfill(spark, run_plan(spark, data_dir).inputs, cfg, days, new_work_dir(spark, "settlement-backfill"), stock)
+    start = run_plan(spark, data_dir)
+    results = backfill(spark, start.inputs, start.opening, cfg, days, new_work_dir(spark, "settlement-backfill"))
     return result_frame(spark, results)
 
 

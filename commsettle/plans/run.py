@@ -8,7 +8,9 @@ Layout under a root folder (a shared path on a cluster):
 An attempt writes every output into its own new folder, so nothing is
 overwritten or deleted.  It is committed by appending its marker, which
 happens only after every table is written and only when the run has no
-violation.  Readers take the latest committed attempt of a run id, so a
+violation.  The ledger is the exception to one folder per output: it lies in a
+folder per month, and months that a run leaves alone stay in the folders of
+earlier attempts or of the input snapshot, so these have to be kept.  Readers take the latest committed attempt of a run id, so a
 rerun with the same run id replaces the published output instead of
 doubling it, and a stopped attempt is never seen.  Intermediate frames
 that many outputs share are written once and read back, which also cuts
@@ -27,9 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commsettle.config import RunConfig
-from commsettle.operators import fulfilment, netting
+from commsettle.operators import ledger, netting
 from commsettle.plans.settlement import SettlementPlan
-from commsettle.sources.schemas import INPUT_SCHEMAS, LEDGER_POSTINGS
+from commsettle.sources.monthly import MONTH, MonthlyLedger, month, saved_ledger, store_by_month
+from commsettle.sources.schemas import INPUT_SCHEMAS
 from commsettle.sources.tables import Inputs, Opening, SchemaError, check_schema, table_path
 
 COMMIT_SCHEMA = T.StructType(
@@ -73,7 +76,7 @@ def _write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
 
 
 def run_outputs(plan: SettlementPlan) -> dict[str, DataFrame]:
-    """The tables that one run publishes, by name.
+    """The tables that one run publishes besides the ledger, by name.
 
     With an opening state, stock, ranging and close queue after the run are among
     them; of a partial run, also the movements it holds back.
@@ -88,7 +91,6 @@ def run_outputs(plan: SettlementPlan) -> dict[str, DataFrame]:
         "receipts": plan.receipts,
         "new_locations": plan.ranging,
         "stock_deltas": plan.stock_effects,
-        "ledger": plan.ledger_after.drop("origin"),
         "feed": plan.feed_additions,
         "history": plan.history,
         "links": plan.links,
@@ -100,6 +102,16 @@ def run_outputs(plan: SettlementPlan) -> dict[str, DataFrame]:
     return outputs
 
 
+def _ledger_after(plan: SettlementPlan, before: MonthlyLedger, folder: str) -> MonthlyLedger:
+    """The ledger after the sweep; months that lose and gain no row stay where they are."""
+    spark = plan.posted.sparkSession
+    staying = ledger.ledger_purge(plan.mark(plan.posted))
+    months = plan.swept.filter("origin = 'ledger'").select(month()).union(staying.select(month())).distinct()
+    changed = {r[MONTH] for r in months.collect()}
+    left = ledger.ledger_purge(plan.mark(before.read(spark, changed)))
+    return before.with_months(changed, left.unionByName(staying), folder)
+
+
 def run_settlement(plan: SettlementPlan, root: str, attempt: str | None = None) -> RunResult:
     """Execute one run into a new attempt folder and commit it when it is clean."""
     spark = plan.inputs.movements.sparkSession
@@ -113,8 +125,17 @@ def run_settlement(plan: SettlementPlan, root: str, attempt: str | None = None)
         plan.__dict__[name] = _write(getattr(plan, name), _join(adir, "work", name))
     plan.__dict__["shared_lines"] = plan.lines
     counts: dict[str, int] = {}
-    # The ledger with the run's postings; sweep, feed, history and what stays are filters on it.
-    plan.__dict__["marked"], counts["ledger_after_posting"] = _write_counted(plan.marked, _join(adir, "ledger_after_posting"))
+    before = plan.opening.ledger if plan.opening else None
+    if before is None:
+        before = store_by_month(plan.inputs.ledger_postings, _join(adir, "ledger_before"))
+    plan.inputs = replace(plan.inputs, ledger_postings=before.read(spark))
+    posted, counts["postings"] = _write_counted(plan.posted, _join(adir, "postings"))
+    is_commission = F.col("tran_code") == cfg.commission_code
+    plan.__dict__ |= {"posted": posted, "commission_postings": posted.filter(is_commission), "transfer_postings": posted.filter(~is_commission)}
+    plan.__dict__["swept"] = _write(plan.swept, _join(adir, "work", "swept"))
+    after = _ledger_after(plan, before, _join(adir, "ledger"))
+    after.save(spark, _join(adir, "ledger_folders"))
+    counts |= {"ledger_after_posting": before.rows + counts["postings"], "ledger": after.rows}
     _, counts["violations"] = _write_counted(plan.violations, _join(adir, "violations"))
     for name, df in run_outputs(plan).items():
         plan_name = {"stock_deltas": "stock_effects", "new_locations": "ranging", "shipments": "latest_shipment"}.get(name)
@@ -146,8 +167,16 @@ def published_attempt(spark: SparkSession, root: str, run_id: str) -> str | None
 
 
 def read_published(spark: SparkSession, root: str, run_id: str, table: str) -> DataFrame | None:
+    """A table of the latest committed attempt of a run id, or None."""
     adir = published_attempt(spark, root, run_id)
-    return None if adir is None else spark.read.parquet(_join(adir, table))
+    if adir is None:
+        return None
+    return ledger_of(spark, adir).read(spark) if table == "ledger" else spark.read.parquet(_join(adir, table))
+
+
+def ledger_of(spark: SparkSession, attempt_dir: str) -> MonthlyLedger:
+    """The ledger that an attempt left."""
+    return saved_ledger(spark, _join(attempt_dir, "ledger_folders"))
 
 
 def state_after(spark: SparkSession, root: str, run_id: str, inputs: Inputs, opening: Opening) -> tuple[Inputs, Opening]:
@@ -159,13 +188,10 @@ def state_after(spark: SparkSession, root: str, run_id: str, inputs: Inputs, ope
     adir = published_attempt(spark, root, run_id)
     if adir is None:
         return inputs, opening
-    tables = {name: spark.read.parquet(_join(adir, name)) for name in ("feed", "ledger", "stock", "item_locations", "close_queue")}
-    after = replace(
-        inputs,
-        movements=inputs.movements.unionByName(tables["feed"]),
-        ledger_postings=tables["ledger"].select(*inputs.ledger_postings.columns),
-    )
-    return after, Opening(tables["stock"], tables["item_locations"], tables["close_queue"])
+    feed, *state = (spark.read.parquet(_join(adir, name)) for name in ("feed", "stock", "item_locations", "close_queue"))
+    postings = ledger_of(spark, adir)
+    after = replace(inputs, movements=inputs.movements.unionByName(feed), ledger_postings=postings.read(spark))
+    return after, Opening(*state, postings)
 
 
 def feed_with_held(spark: SparkSession, root: str, run_id: str, feed: DataFrame) -> DataFrame:
@@ -219,7 +245,7 @@ def load_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str) -> tupl
     """Check every input against its declared schema, then write a run-scoped snapshot.
 
     All twelve checks run before anything is written; any problem raises
-    and writes nothing.  Rows are copied exactly as stored.  Returns the
+    and writes nothing.  Rows are copied exactly as stored, the ledger by month.  Returns the
     inputs read back from the snapshot and one count row per table.
     """
     problems: list[str] = []
@@ -231,7 +257,8 @@ def load_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str) -> tupl
     stats = []
     for name, schema in INPUT_SCHEMAS.items():
         src = spark.read.schema(schema).parquet(table_path(data_dir, name))
-        frames[name] = _write(src, _join(snapshot_dir, name))
+        path = _join(snapshot_dir, name)
+        frames[name] = store_by_month(src, path).read(spark) if name == "ledger_postings" else _write(src, path)
         first = schema.fields[0].name
         stats.append(
             frames[name].agg(
@@ -246,17 +273,16 @@ def load_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str) -> tupl
     return Inputs(**frames), summary
 
 
-def backfill(spark: SparkSession, inputs: Inputs, cfg: RunConfig, days: list[dt.date], root: str, stock: DataFrame | None = None) -> list[RunResult]:
-    """Settle business days in order; each consumes the ledger and stock that the last published day left.
+def backfill(spark: SparkSession, inputs: Inputs, opening: Opening, cfg: RunConfig, days: list[dt.date], root: str) -> list[RunResult]:
+    """Settle business days in order; each starts from the state that the last published day left.
 
-    Day d settles the movements recorded after the last published day up to
-    the end of d (before any is published, everything recorded up to d).  So
-    the movements of a blocked day wait for the next one.  Transfer numbers
-    continue from the last published day.  With `stock`, the opening stock,
-    each published day's attempt also has the stock after it, as `stock`.
+    That is ledger, stock, ranging and close queue. Day d settles the movements
+    recorded after the last published day up to the end of d (before any is
+    published, everything recorded up to d).  So the movements of a blocked day
+    wait for the next one.  Transfer numbers continue from the last published day.
     """
     results = []
-    ledger = inputs.ledger_postings
+    state = inputs
     first_no = cfg.first_transfer_no
     previous: dt.date | None = None
     for day in days:
@@ -266,17 +292,13 @@ def backfill(spark: SparkSession, inputs: Inputs, cfg: RunConfig, days: list[dt.
             feed = feed.filter(recorded > F.lit(previous))
         eom = (day.replace(day=1) - dt.timedelta(days=1))
         day_cfg = cfg.for_day(day, last_eom=eom, first_transfer_no=first_no)
-        plan = SettlementPlan(replace(inputs, movements=feed, ledger_postings=ledger), day_cfg, materialize=False)
+        plan = SettlementPlan(replace(state, movements=feed), day_cfg, materialize=False, opening=opening)
         result = run_settlement(plan, root)
         results.append(result)
         if result.published:
-            first_no += plan.legs.count()
+            first_no += result.transfers
             previous = day
-            if stock is not None:
-                stock = _write(fulfilment.stock_position(stock, plan.stock_effects), _join(result.attempt_dir, "stock"))
-            ledger = spark.read.parquet(_join(result.attempt_dir, "ledger")).select(
-                *[f.name for f in LEDGER_POSTINGS.fields]
-            )
+            state, opening = state_after(spark, root, day_cfg.run_id, state, opening)
     return results
 
 

@@ -245,22 +245,29 @@ class SettlementPlan:
     def transfer_postings(self) -> DataFrame:
         return ledger.transfer_postings(self.shipped_lines, self.headers, self.inputs.item_master, self.cfg)
 
+    @cached_property
+    def posted(self) -> DataFrame:
+        """All postings that the run adds to the ledger."""
+        return self.transfer_postings.unionByName(self.commission_postings)
+
     @cached_property
     def ledger_after_posting(self) -> DataFrame:
-        return ledger.ledger_after_posting(
-            self.inputs.ledger_postings, self.transfer_postings, self.commission_postings
-        )
+        return ledger.ledger_after_posting(self.inputs.ledger_postings, self.posted)
+
+    def mark(self, postings: DataFrame) -> DataFrame:
+        """Ledger rows with `swept`: whether the run moves them out."""
+        sourced = ledger.lowest_primary_supplier(self.inputs.item_sources) if self.partial else None
+        return ledger.mark_swept(postings, self.numbers, self.cfg, sourced)
 
     @cached_property
     def marked(self) -> DataFrame:
-        sourced = ledger.lowest_primary_supplier(self.inputs.item_sources) if self.partial else None
-        return ledger.mark_swept(self.ledger_after_posting, self.numbers, self.cfg, sourced)
+        return self.mark(self.ledger_after_posting)
 
     @cached_property
     def violations(self) -> DataFrame:
         before = self.inputs.ledger_postings
         if self.partial:
-            before = self.marked.filter("swept and origin = 'ledger'").drop("swept")
+            before = self.swept.filter("origin = 'ledger'")
         return checks.settlement_violations(
             self.legs, self.lines, self.positions, before, self.inputs.item_sources, self.numbers, self.cfg
         )

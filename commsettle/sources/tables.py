@@ -8,6 +8,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from commsettle.sources.monthly import MonthlyLedger
 from commsettle.sources.schemas import INPUT_SCHEMAS, OPENING_SCHEMAS
 
 
@@ -85,11 +86,16 @@ def read_inputs(spark: SparkSession, base: str, check: bool = True) -> Inputs:
 
 @dataclass(frozen=True)
 class Opening:
-    """Stock, ranging and close queue as they are before a run."""
+    """Stock, ranging and close queue as they are before a run.
+
+    `ledger` says where the months of the ledger lie, if it is stored by month;
+    a run then writes only the months that it changes.
+    """
 
     item_stock: DataFrame
     item_locations: DataFrame
     close_queue: DataFrame
+    ledger: MonthlyLedger | None = None
 
 
 def read_opening(spark: SparkSession, base: str, check: bool = True) -> Opening:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from commsettle.config import RunConfig
 from commsettle.operators import checks
 from commsettle.plans import run as runs
-from commsettle.plans.run import backfill, published_attempt, run_settlement
+from commsettle.plans.run import backfill, ledger_of, published_attempt, run_settlement
 from commsettle.plans.settlement import SettlementPlan
-from commsettle.sources.schemas import INPUT_SCHEMAS
-from commsettle.sources.tables import Inputs, SchemaError, read_inputs
+from commsettle.sources.schemas import INPUT_SCHEMAS, OPENING_SCHEMAS
+from commsettle.sources.tables import Inputs, Opening, SchemaError, read_inputs
 from commsettle.streaming.positions import run_net_positions
 
 D = Decimal
@@ -228,18 +228,22 @@ def test_backfill_settles_a_blocked_day_with_the_next(spark, tmp_path, monkeypat
     half = len(base["movements"]) // 2
     feed = [dict(m, tran_data_timestamp=dt.datetime.combine(days[k >= half], dt.time(9))) for k, m in enumerate(base["movements"])]
     whole = plan_of(spark, movements=feed)
-    stock = spark.createDataFrame([("A", 1000, "S", D("5"), D("0"), None, D("0"))], "item string, location bigint, loc_type string, on_hand decimal(18,4), reserved decimal(18,4), expected decimal(18,4), in_transit decimal(18,4)")
+    rows = {"item_stock": [("A", 1000, "S", D("5"), D("0"), None, D("0"))], "close_queue": [(1000, "T", None), (5, "P", None)]}
+    opening = Opening(**{name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in OPENING_SCHEMAS.items()})
 
-    clean = backfill(spark, whole.inputs, CFG, days, str(tmp_path / "clean"), stock)
+    clean = backfill(spark, whole.inputs, opening, CFG, days, str(tmp_path / "clean"))
     assert [r.published for r in clean] == [True, True]
     assert sum(r.tables["staged"] for r in clean) == whole.staged.count()
-    left = spark.read.parquet(clean[0].attempt_dir + "/ledger").count()
-    second = spark.read.parquet(clean[1].attempt_dir + "/ledger_after_posting")
-    assert second.filter("origin = 'ledger'").count() == left
+    left = ledger_of(spark, clean[0].attempt_dir).read(spark).count()
+    assert clean[1].tables["ledger_after_posting"] == left + spark.read.parquet(clean[1].attempt_dir + "/postings").count()
+    queues = [{r.doc for r in spark.read.parquet(r.attempt_dir + "/close_queue").collect()} for r in clean]
+    assert queues == [{5}, {5}]
+    ranged = [spark.read.parquet(r.attempt_dir + "/item_locations").count() for r in clean]
+    assert 0 < ranged[0] <= ranged[1]
     assert spark.read.parquet(clean[1].attempt_dir + "/stock").agg(F.sum(F.col("on_hand") + F.col("in_transit"))).first()[0] == 5
 
     monkeypatch.setattr(runs, "run_settlement", lambda plan, root: replace(run_settlement(plan, root), published=plan.cfg.business_date != days[0]))
-    found = backfill(spark, whole.inputs, CFG, days, str(tmp_path / "blocked"), stock)
+    found = backfill(spark, whole.inputs, opening, CFG, days, str(tmp_path / "blocked"))
     assert not found[0].published
     assert found[1].tables["staged"] == whole.staged.count()
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from commsettle.plans.run import SUMMARY_NAMES, feed_with_held, read_published, result_row, run_settlement, state_after, summary_frame
 from commsettle.plans.settlement import SettlementPlan
-from commsettle.sources.schemas import OPENING_SCHEMAS
+from commsettle.sources.monthly import month, saved_ledger, store_by_month
+from commsettle.sources.schemas import LEDGER_POSTINGS, OPENING_SCHEMAS
 from commsettle.sources.tables import Opening
 from tests.test_hand_worked import CFG, plan_of, tables
 
@@ -97,6 +98,30 @@ def test_waiting_posting_without_supplier_stays(spark, tmp_path):
     assert p.violations.count() == 0
 
 
+def test_run_writes_only_months_it_sweeps(spark, opening, tmp_path):
+    """L1 waits in January and leaves; the rows of other months, one without a date, stay in their files."""
+    inputs = plan_of(spark).inputs
+    old = [("old1", dt.date(2019, 5, 31)), ("old2", dt.date(2019, 5, 1)), ("undated", None)]
+    more = spark.createDataFrame(old, "txn_id string, tran_date date").withColumns({f.name: F.lit(None).cast(f.dataType) for f in LEDGER_POSTINGS.fields if f.name not in ("txn_id", "tran_date")})
+    swept_month = inputs.ledger_postings.filter("txn_id = 'L1'").select(month()).first()[0]
+    whole = inputs.ledger_postings.unionByName(more)
+    before = store_by_month(whole, str(tmp_path / "ledger"))
+    assert before.rows == whole.count()
+    assert run_settlement(SettlementPlan(replace(inputs, ledger_postings=whole), CFG, materialize=False, opening=replace(opening, ledger=before)), str(tmp_path / "runs")).published
+    after = state_after(spark, str(tmp_path / "runs"), CFG.run_id, inputs, opening)[1].ledger
+    assert {"2019-05", "undated"} <= after.months.keys()
+    assert {name for name, part in before.months.items() if after.months.get(name) != part} == {swept_month}
+    assert {r.txn_id for r in after.read(spark).collect()} == {"L2", "old1", "old2", "undated"}
+    # The files of the state before are still there.
+    assert before.read(spark).count() == before.rows
+
+
+def test_empty_ledger_by_month(spark, tmp_path):
+    nothing = store_by_month(spark.createDataFrame([], LEDGER_POSTINGS), str(tmp_path / "none"))
+    nothing.save(spark, str(tmp_path / "saved"))
+    assert nothing.rows == 0 and saved_ledger(spark, str(tmp_path / "saved")).read(spark).count() == 0
+
+
 def test_sweep_does_not_shuffle_the_ledger(spark, sf001, capsys):
     """The scan of the ledger gets the sweep's conditions, and nothing stands between it and the result."""
     from commsettle import jobs
