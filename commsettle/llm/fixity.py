@@ -1,6 +1,6 @@
 """Fixity audit of replicated WARC archives with Merkle trees.
 
-Every record is hashed where it is read. Hashes of the records in each range of
+Every record is hashed by the task that reads it from its archive. Hashes of the records in each range of
 offsets form a leaf, 16 nodes a parent, up to one root per archive. Two copies
 compare their roots, then only the children of nodes that differ, and at last
 only the records of ranges that differ. Record contents never leave the task
@@ -9,34 +9,14 @@ that hashes them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commsettle.llm.common import written
+from commsettle.llm.warc import hashed_records
 
 RANGE_BYTES = 1 << 16
 FANOUT = 16
-RECORDS_PER_ARCHIVE = 1_000
-
-
-def warc_records(pages: DataFrame, per_archive: int = RECORDS_PER_ARCHIVE, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Lay pages out as WARC 1.1 records: archive, record_id, offset, length, digest.
-
-    An archive takes the pages of `per_archive` successive ids, in their order.
-    A null url or html is empty. Pages without an id are laid out in archive -1.
-    """
-    body = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
-    name = F.coalesce(F.col(id_col).cast("string"), F.lit("none"))
-    head = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), name,
-        F.lit(">\r\nWARC-Target-URI: "), F.coalesce(F.col(url_col), F.lit("")),
-        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.length(body).cast("string"), F.lit("\r\n\r\n"),
-    )
-    record = F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8"))
-    archive = F.coalesce(F.floor(F.col(id_col) / per_archive), F.lit(-1)).cast("long")
-    hashed = pages.select(archive.alias("archive"), F.col(id_col).cast("long").alias("record_id"), F.length(record).cast("long").alias("length"), F.sha2(record, 256).alias("digest"))
-    earlier = Window.partitionBy("archive").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    return hashed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
 
 
 def _joined(order: Column) -> Column:
@@ -93,3 +73,13 @@ def audit(records: DataFrame, replica: DataFrame) -> DataFrame:
     )
     found = a.join(b, same, "full").select(*[F.coalesce(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c) for c in ("archive", "record_id", "offset", "length")], finding.alias("finding"))
     return found.where("finding is not null")
+
+
+def audit_archives(index: DataFrame, archives: str, replica: str) -> DataFrame:
+    """Damaged records of a replica: two folders with archives of the same names, read by one index.
+
+    Returns archive, page_id, offset, length and finding: `changed` (also if cut
+    off) or `missing`; `extra` for records that only the replica still has.
+    """
+    found = audit(hashed_records(index, archives), hashed_records(index, replica))
+    return found.join(index.select("archive", "record_id", "page_id"), ["archive", "record_id"]).select("archive", "page_id", "offset", "length", "finding")

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import shutil
 import zlib
 from collections import Counter
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from commsettle.llm import exact_dedup, fertility, fixity, licenses, near_dedup, packing, piece_encoding, repeated_text, token_records, toxicity
+from commsettle.llm import exact_dedup, fertility, fixity, licenses, near_dedup, packing, piece_encoding, repeated_text, token_records, toxicity, warc
 from commsettle.llm.components import connected_components
 from commsettle.llm.encoding import PieceEncoder, tokenizer_path
 
@@ -357,12 +358,47 @@ def test_severity_on_held_out_documents(spark, nothing):
 
 
 def test_fixity_audit(spark):
-    pages = spark.createDataFrame([(i, f"http://a.example/{i}", "<p>" + "x" * (i * 37 % 900)) for i in range(2_300)] + [(None, None, None)], "page_id long, url string, html string")
-    records = fixity.warc_records(pages)
+    """Made-up records of 500 bytes in two archives, one of them with records that moved, changed or went."""
+    rows = [(f"a{i % 2}", i, i // 2 * 500, 500, f"{i:064x}") for i in range(2_300)]
+    columns = "archive string, record_id long, offset long, length long, digest string"
+    other = [(a, i, o + 7 * (i == 999), n, "0" * 64 if i == 1_234 else d) for a, i, o, n, d in rows if i not in (998, 2_299)]
+    records, replica = spark.createDataFrame(rows, columns), spark.createDataFrame(other, columns)
     assert fixity.audit(records, records).count() == 0
-    spoilt = F.when(F.col("page_id") == 1_234, F.overlay("html", F.lit("~"), F.lit(3))).otherwise(F.col("html"))
-    replica = fixity.warc_records(pages.withColumn("html", spoilt).where("page_id is null or page_id not in (998, 2299)"))
     found = fixity.audit(records, replica).select("record_id", "finding").collect()
     same_rows(found, [(1_234, "changed"), (998, "missing"), (2_299, "missing"), (999, "moved")])
     assert {(r.record_id, r.finding) for r in fixity.audit(replica, records).where("finding = 'extra'").collect()} == {(998, "extra"), (2_299, "extra")}
-    assert fixity.audit(records.limit(0), records.limit(0)).count() == 0
\ No newline at end of file
+    assert fixity.audit(records.limit(0), records.limit(0)).count() == 0
+
+
+def test_archive_files_are_audited(spark, tmp_path):
+    """One spoilt byte, a file cut short and a lost file, all made up, are found in a copy of real archives."""
+    rows = [(i, f"http://a.example/{i}", f"<p>{i}" + "é" * (i * 37 % 900), 1) for i in range(600)] + [(None, None, None, 1), (7, "x\r\ny", "", 1), (7, "x\r\ny", "", 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, offset int").repartition(3)
+    index = warc.write_archives(pages, str(tmp_path / "own"), archive_bytes=60_000)
+    own, copy = tmp_path / "own" / "archives", tmp_path / "copy"
+    records = sorted(index.collect(), key=lambda r: (r.archive, r.offset))
+    assert Counter(r.page_id for r in records) == Counter(r[0] for r in rows)
+    for r in records:
+        raw = (own / r.archive).read_bytes()[r.offset : r.offset + r.length]
+        head, body = raw.split(b"\r\n\r\n", 1)
+        fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
+        assert raw.startswith(b"WARC/1.1\r\n") and body.endswith(b"\r\n\r\n") and int(fields[b"Content-Length"]) == len(body) - 4
+        if r.page_id not in (None, 7):
+            assert body[:-4].decode() == rows[r.page_id][2]
+    shutil.copytree(own, copy)
+    assert fixity.audit_archives(index, str(own), str(copy)).count() == 0
+
+    lost, short, spoilt = sorted({r.archive for r in records})[:3]
+    (copy / lost).unlink()
+    cut = [r for r in records if r.archive == short][-2:]
+    (copy / short).write_bytes((own / short).read_bytes()[: cut[0].offset + 5])
+    victim = next(r for r in records if r.archive == spoilt)
+    data = bytearray((own / spoilt).read_bytes())
+    data[victim.offset + 3] ^= 1
+    (copy / spoilt).write_bytes(data)
+    expected = [(r.archive, r.page_id, "missing") for r in records if r.archive == lost]
+    expected += [(short, cut[0].page_id, "changed"), (short, cut[1].page_id, "missing"), (spoilt, victim.page_id, "changed")]
+    same_rows(fixity.audit_archives(index, str(own), str(copy)).select("archive", "page_id", "finding").collect(), expected)
+
+    nothing = warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert fixity.audit_archives(nothing, str(tmp_path / "none/archives"), str(copy)).count() == 0
