@@ -1,13 +1,14 @@
 """WARC archives written, and read back record by record, by Spark tasks.
 
 Pages go to archives in ascending order of their id; a task begins a new archive
-when one is full. The index tells where each record lies, so any copy of the
+when one is full. Each record is compressed by itself, as is usual for .warc.gz. The index tells where each record lies, so any copy of the
 archives can be read by it, in parallel and in spite of damaged headers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -47,10 +48,10 @@ def _writer(folder: str, date: str, archive_bytes: int):
                 if sink is None or offset >= archive_bytes:
                     if sink is not None:
                         sink.close()
-                    name, offset = f"pages-{task:05d}-{uuid.uuid4().hex}.warc", 0
+                    name, offset = f"pages-{task:05d}-{uuid.uuid4().hex}.warc.gz", 0
                     sink = store.open_output_stream(f"{path}/{name}")
                 record_id = uuid.uuid4().urn
-                record = warc_record(record_id, date, url, html)
+                record = gzip.compress(warc_record(record_id, date, url, html), 1, mtime=0)
                 sink.write(record)
                 rows.append((name, record_id, page_id, offset, len(record)))
                 offset += len(record)
@@ -65,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     """Write every page as a record of an archive under `folder`; returns the index.
 
     The index has archive (a file in `folder`/archives), record_id, page_id, offset
-    and length. A null address or page is empty. Pages without an id come first,
+    and length, as stored. A null address or page is empty. Pages without an id come first,
     and pages that repeat one get a record each. An empty table writes no archive.
     Other columns are ignored. The index names only archives of tasks that
     succeeded; what a lost task wrote is never read.

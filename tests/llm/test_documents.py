@@ -5,6 +5,7 @@ The texts, abusive words and damaged records below are invented for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -374,12 +375,12 @@ def test_archive_files_are_audited(spark, tmp_path):
     """One spoilt byte, a file cut short and a lost file, all made up, are found in a copy of real archives."""
     rows = [(i, f"http://a.example/{i}", f"<p>{i}" + "é" * (i * 37 % 900), 1) for i in range(600)] + [(None, None, None, 1), (7, "x\r\ny", "", 1), (7, "x\r\ny", "", 1)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, offset int").repartition(3)
-    index = warc.write_archives(pages, str(tmp_path / "own"), archive_bytes=60_000)
+    index = warc.write_archives(pages, str(tmp_path / "own"), archive_bytes=20_000)
     own, copy = tmp_path / "own" / "archives", tmp_path / "copy"
     records = sorted(index.collect(), key=lambda r: (r.archive, r.offset))
     assert Counter(r.page_id for r in records) == Counter(r[0] for r in rows)
     for r in records:
-        raw = (own / r.archive).read_bytes()[r.offset : r.offset + r.length]
+        raw = gzip.decompress((own / r.archive).read_bytes()[r.offset : r.offset + r.length])
         head, body = raw.split(b"\r\n\r\n", 1)
         fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
         assert raw.startswith(b"WARC/1.1\r\n") and body.endswith(b"\r\n\r\n") and int(fields[b"Content-Length"]) == len(body) - 4
