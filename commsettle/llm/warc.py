@@ -49,7 +49,7 @@ def _writer(folder: str, date: str, archive_bytes: int):
                     if sink is not None:
                         sink.close()
                     name, offset = f"pages-{task:05d}-{uuid.uuid4().hex}.warc.gz", 0
-                    sink = store.open_output_stream(f"{path}/{name}")
+                    sink = store.open_output_stream(f"{path}/{name}", compression=None)
                 record_id = uuid.uuid4().urn
                 record = gzip.compress(warc_record(record_id, date, url, html), 1, mtime=0)
                 sink.write(record)
