@@ -30,3 +30,9 @@ def test_greatest_shipment_sorts_no_lines(spark, capsys, no_automatic_broadcast)
     text = explained(plan_of(spark).latest_shipment, capsys)
     below = text[text.rindex("SortAggregate") :]
     assert "HashAggregate(keys=[distro_no" in below and "SortMergeJoin" not in text
+
+
+def test_receipts_compare_descriptions_per_item(spark, capsys, no_automatic_broadcast):
+    text = explained(plan_of(spark).receipts, capsys)
+    keys = [line for line in text.splitlines() if "HashAggregate(keys=" in line and "item_desc" in line]
+    assert keys and not any("shipment" in line for line in keys)
