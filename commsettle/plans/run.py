@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,31 +77,43 @@ def _write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     return written, seen.get["rows"]
 
 
-def run_outputs(plan: SettlementPlan) -> dict[str, DataFrame]:
-    """The tables that one run publishes besides the ledger, by name.
+#: Outputs written at the same time, so that the last tasks of one leave no core idle.
+AT_ONCE = 4
 
-    With an opening state, stock, ranging and close queue after the run are among
-    them; of a partial run, also the movements it holds back.
+
+def run_outputs(plan: SettlementPlan) -> list[dict[str, str]]:
+    """The tables that one run publishes besides postings and ledger: name and frame of the plan.
+
+    They come in steps: a frame that later outputs build on is written in an
+    earlier step, and these read its files. With an opening state, stock, ranging
+    and close queue after the run are among them; of a partial run, also the
+    movements it holds back.
     """
-    outputs = {
-        "staged": netting.staged_columns(plan.staged),
-        "positions": plan.positions,
-        "transfers": plan.closed_headers,
-        "transfer_lines": plan.closed_transfer_lines,
-        "shipments": plan.latest_shipment,
-        "shipment_lines": plan.received_shipment_lines,
-        "receipts": plan.receipts,
-        "new_locations": plan.ranging,
-        "stock_deltas": plan.stock_effects,
-        "feed": plan.feed_additions,
-        "history": plan.history,
-        "links": plan.links,
-    }
-    if plan.opening is not None:
-        outputs |= {"stock": plan.stock_after, "item_locations": plan.locations_after, "close_queue": plan.close_queue_after}
+    steps = [
+        {"shipments": "latest_shipment", "new_locations": "ranging", "staged": "staged_table", "positions": "positions"},
+        {"receipts": "receipts", "feed": "feed_additions", "history": "history", "violations": "violations", "transfers": "closed_headers"},
+        {"stock_deltas": "stock_effects", "links": "links", "shipment_lines": "received_shipment_lines", "transfer_lines": "closed_transfer_lines"},
+        {},
+    ]
     if plan.partial:
-        outputs |= {"outcomes": plan.outcomes, "held_movements": plan.held_movements}
-    return outputs
+        steps[2] |= {"outcomes": "outcomes", "held_movements": "held_movements"}
+    if plan.opening is not None:
+        steps[3] |= {"stock": "stock_after", "item_locations": "locations_after", "close_queue": "close_queue_after"}
+    return steps
+
+
+def _write_outputs(plan: SettlementPlan, outputs: dict[str, str], adir: str) -> dict[str, int]:
+    """Write frames of the plan, which then reads them from their files; returns the rows of each."""
+
+    def write(name: str, frame: str) -> tuple[DataFrame, int]:
+        return _write_counted(getattr(plan, frame), _join(adir, name))
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        in_session = inheritable_thread_target(plan.inputs.movements.sparkSession)
+        jobs = {name: pool.submit(in_session(write), name, frame) for name, frame in outputs.items()}
+    written = {name: job.result() for name, job in jobs.items()}
+    plan.__dict__ |= {outputs[name]: df for name, (df, _) in written.items()}
+    return {name: rows for name, (_, rows) in written.items()}
 
 
 def _ledger_after(plan: SettlementPlan, before: MonthlyLedger, folder: str) -> MonthlyLedger:
@@ -122,7 +136,10 @@ def run_settlement(plan: SettlementPlan, root: str, attempt: str | None = None)
     # Shared frames: written once so every output reads files, not the feed.
     shared = ["all_signed", "all_positions", "outcomes", "signed", "positions"] if plan.partial else ["signed", "positions"]
     for name in [*shared, "legs", "lines", "landed"]:
-        plan.__dict__[name] = _write(getattr(plan, name), _join(adir, "work", name))
+        frame = getattr(plan, name)
+        if name in ("all_signed", "signed"):
+            frame = frame.select(*netting.SIGNED)
+        plan.__dict__[name] = _write(frame, _join(adir, "work", name))
     plan.__dict__["shared_lines"] = plan.lines
     counts: dict[str, int] = {}
     before = plan.opening.ledger if plan.opening else None
@@ -132,16 +149,11 @@ def run_settlement(plan: SettlementPlan, root: str, attempt: str | None = None)
     posted, counts["postings"] = _write_counted(plan.posted, _join(adir, "postings"))
     is_commission = F.col("tran_code") == cfg.commission_code
     plan.__dict__ |= {"posted": posted, "commission_postings": posted.filter(is_commission), "transfer_postings": posted.filter(~is_commission)}
-    plan.__dict__["swept"] = _write(plan.swept, _join(adir, "work", "swept"))
     after = _ledger_after(plan, before, _join(adir, "ledger"))
     after.save(spark, _join(adir, "ledger_folders"))
     counts |= {"ledger_after_posting": before.rows + counts["postings"], "ledger": after.rows}
-    _, counts["violations"] = _write_counted(plan.violations, _join(adir, "violations"))
-    for name, df in run_outputs(plan).items():
-        plan_name = {"stock_deltas": "stock_effects", "new_locations": "ranging", "shipments": "latest_shipment"}.get(name)
-        written, counts[name] = _write_counted(df, _join(adir, name))
-        if plan_name:
-            plan.__dict__[plan_name] = written
+    for outputs in run_outputs(plan):
+        counts |= _write_outputs(plan, outputs, adir)
     published = counts["violations"] == 0
     if published:
         marker = spark.createDataFrame(

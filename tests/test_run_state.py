@@ -132,3 +132,18 @@ def test_sweep_does_not_shuffle_the_ledger(spark, sf001, capsys):
     assert "GreaterThanOrEqual(ref_no_1" in lines[scan]
     union = next(i for i, line in enumerate(lines) if "Union" in line)
     assert not any(word in line for line in lines[union:scan] for word in ("Exchange", "Join"))
+
+
+def test_later_outputs_read_the_files_of_earlier_ones(spark, opening, tmp_path, monkeypatch):
+    from commsettle.plans import run
+
+    read = {}
+    write = run._write_counted
+
+    def noted(df, path):
+        read[path.rsplit("/", 1)[-1]] = " ".join(df.inputFiles())
+        return write(df, path)
+
+    monkeypatch.setattr(run, "_write_counted", noted)
+    run_settlement(SettlementPlan(plan_of(spark).inputs, CFG, materialize=False, opening=opening), str(tmp_path))
+    assert "/receipts/" in read["stock_deltas"] and "/stock_deltas/" in read["stock"]
