@@ -26,10 +26,10 @@ def test_lines_meet_their_legs_where_they_lie(spark, capsys, no_automatic_broadc
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
-def test_greatest_shipment_sorts_no_lines(spark, capsys, no_automatic_broadcast):
+def test_greatest_shipment_is_found_before_lines_are_gathered(spark, capsys, no_automatic_broadcast):
     text = explained(plan_of(spark).latest_shipment, capsys)
-    below = text[text.rindex("SortAggregate") :]
-    assert "HashAggregate(keys=[distro_no" in below and "SortMergeJoin" not in text
+    assert "partial_max(bol_no" in text and "SortMergeJoin" not in text
+    assert "Exchange hashpartitioning" not in text[text.index("partial_max(bol_no") :]
 
 
 def test_receipts_compare_descriptions_per_item(spark, capsys, no_automatic_broadcast):
