@@ -7,14 +7,18 @@ relative positions agree.
 Such a place counts when the template's mandatory key phrase stands there word
 for word.
 
-Everything runs as Spark expressions over one row per document. Most documents
-have no licence word and are done after one set operation.
+Everything runs as Spark expressions over one row per document. Which licence
+words a document has is found by one set operation. Most documents lack a word
+of every phrase and every key phrase, so their places are not looked at.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +107,13 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str, str]] | None
     texts = id_and_text(docs, id_col, text_col)
     split = texts.select("doc_id", F.array_remove(F.split(F.lower("text"), _BETWEEN_WORDS), "").alias("words"))
     met = split.select("doc_id", "words", F.array_intersect("words", _strings(vocabulary)).alias("met"))
-    has = F.size("met") > 0
+
+    def possible(phrase: Iterable[str]) -> Column:
+        """Whether the document has every word of the phrase that is in the vocabulary."""
+        return reduce(and_, [F.array_contains("met", w) for w in sorted({*phrase} & {*vocabulary})], F.lit(True))
+
+    noticed = reduce(or_, [possible(key) for key in sorted({tuple(key) for _, _, key in known})], F.lit(False))
+    has = (F.size("met") > 0) & reduce(or_, [possible(phrase) for phrase, _ in phrases], noticed)
     files = written(met.select("doc_id", F.size("words").cast("long").alias("n_words"), "met", F.when(has, F.col("words")).alias("words")), "licence-words")
 
     # At most as many rows as the vocabulary has words.
@@ -113,11 +123,12 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str, str]] | None
 
     words = F.col("words")
     places = F.sequence(F.lit(0), F.size(words) - 1)
+    nowhere = F.array().cast("array<int>")
     by_rarity = [sorted({w for w in notice if _rare(w)}, key=lambda w: (-rarity[w], w)) for _, notice, _ in known]
     rarest = F.array_distinct(F.flatten(F.array(*[F.slice(F.filter(_strings(ranked), lambda w: F.array_contains("met", w)), 1, RAREST) for ranked in by_rarity])))
 
     def phrase_places(phrase: list[str], label: str) -> Column:
-        found = F.filter(places, lambda i: _stands_at(words, i, phrase))
+        found = F.filter(F.when(possible(phrase), places).otherwise(nowhere), lambda i: _stands_at(words, i, phrase))
         return F.transform(found, lambda i: F.struct(i.alias("at"), F.lit(label).alias("label")))
 
     def starts(place: Column) -> Column:
@@ -144,8 +155,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str, str]] | None
         "words",
         F.array_sort(F.flatten(F.array(*[phrase_places(phrase, label) for phrase, label in phrases]))).alias("base"),
         rarest.alias("rarest"),
+        F.when(noticed, places).otherwise(nowhere).alias("places"),
     )
-    found = F.transform(F.filter(places, lambda i: F.array_contains("rarest", F.get(words, i))), starts)
+    found = F.transform(F.filter("places", lambda i: F.array_contains("rarest", F.get(words, i))), starts)
     pointed = looked_up.withColumn("pointed", F.array_sort(F.flatten(F.filter(found, lambda f: f.isNotNull()))))
     # Two words must agree on where the notice starts. Equal starts are neighbours, and the last of them is taken.
     agreed = pointed.withColumn("agreed", F.filter("pointed", lambda a, i: (i > 0) & (a == F.get("pointed", i - 1)) & ~a.eqNullSafe(F.get("pointed", i + 1))))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from commsettle.llm import licenses
 from commsettle.llm.licenses import PHRASES, TEMPLATES, scan_licenses
 
 
@@ -49,3 +50,13 @@ def test_many_licence_words_take_seconds(spark):
     long = "gnu general public license version 3 apache mit " * 15_000
     row = scan_licenses(spark.createDataFrame([(1, long)], "doc_id long, text string")).first()
     assert row.n_base == 15_000 and "gpl-3.0" in row.labels.split(",")
+
+
+def test_only_words_of_texts_that_may_hold_a_phrase_are_kept(spark, monkeypatch):
+    """Everyday words that notices also use do not make a text worth a search."""
+    kept = []
+    monkeypatch.setattr(licenses, "written", lambda df, name: kept.append(df) or df)
+    texts = ["The general terms of this software are public", "A version of the source with the same conditions", "released under the MIT license", "all rights reserved", "no such word"]
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["", "", "mit", "reserved", ""]
+    assert [r.doc_id for r in kept[0].where("words is not null").orderBy("doc_id").collect()] == [2, 3]
