@@ -36,3 +36,14 @@ def test_receipts_compare_descriptions_per_item(spark, capsys, no_automatic_broa
     text = explained(plan_of(spark).receipts, capsys)
     keys = [line for line in text.splitlines() if "HashAggregate(keys=" in line and "item_desc" in line]
     assert keys and not any("shipment" in line for line in keys)
+
+
+def test_stock_effects_are_summed_in_as_many_tasks_as_the_lines_ask_for(spark, capsys, monkeypatch):
+    p = plan_of(spark)
+    want = sorted(map(tuple, p.stock_effects.collect()))
+    monkeypatch.setattr(fulfilment, "LINES_PER_TASK", 2)
+    effects = fulfilment.net_stock_effects(p.closed_lines, p.legs, p.receipts)
+    tasks = -(-p.closed_lines.count() // 2)
+    text = explained(effects, capsys)
+    assert tasks > 1 and f", {tasks}), REPARTITION_BY_NUM" in text
+    assert sorted(map(tuple, effects.collect())) == want
