@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from commsettle.functions import numbering
 from commsettle.functions.numbering import number_rows
 from commsettle.operators.fulfilment import dequeue_closed
 
@@ -41,3 +42,25 @@ def test_dequeue_keeps_other_documents(spark):
     closed = spark.createDataFrame([(1,), (3,)], "tsf_no bigint")
     left = sorted(tuple(r) for r in dequeue_closed(queue, closed).collect())
     assert left == [(1, "O"), (2, "T")]
+
+
+def test_only_large_groups_are_split(spark):
+    df = _rows(spark)
+    sliced = []
+    keep = numbering._number_slices
+    w = Window.partitionBy("grp")
+    expected = df.withColumns({"total": F.sum("v").over(w), "n": F.row_number().over(w.orderBy("txn", F.col("v").asc_nulls_first()))})
+
+    def split(rows, *args):
+        sliced.append({r.grp for r in rows.select("grp").distinct().collect()})
+        return keep(rows, *args)
+
+    numbering._number_slices = split
+    try:
+        for most in (100, 5000):
+            got = number_rows(df.repartition(5), ["grp"], ["txn", F.col("v").asc_nulls_first()], "n", group_totals={"total": F.sum("v")}, most=most)
+            columns = ["grp", "txn", "total", "n"]
+            assert sorted(got.select(*columns).collect()) == sorted(expected.select(*columns).collect())
+    finally:
+        numbering._number_slices = keep
+    assert sliced == [{"hot"}]
