@@ -10,6 +10,10 @@ segmentation exactly if the merges would leave each two neighbours of it as they
 are. So every boundary has one last piece that can follow the path before it, and
 the ids are those of the SentencePiece library.
 
+What the search finds for the start of a word holds for every word that starts so.
+Words that are new are therefore searched in sorted order, each from where it
+differs from the one before.
+
 Characters without a piece become byte pieces, so decoding restores every text.
 This includes the mark that stands for a space in the model's pieces; the
 library reads it as a space.
@@ -32,6 +36,8 @@ from commsettle.llm.common import id_and_text, slices, utf8
 
 #: Longer words, in characters, are encoded anew in every text.
 LONGEST_KNOWN = 100
+#: About as many characters of texts are encoded together.
+TOGETHER = 1 << 20
 _SPACE_MARK = "▁"
 _ROW = pa.schema([("doc_id", pa.int64()), ("n_pieces", pa.int64()), ("ids_crc32", pa.int64()), ("restored", pa.bool_())])
 _models: dict[str, PieceModel] = {}
@@ -55,24 +61,48 @@ def merged(text: str, scores: dict[str, float]) -> list[str]:
     return parts
 
 
+def last_piece(text: str, end: int, last: list[str], pieces: Container[str], endings: set[str], follows: Callable[[str, str], bool]) -> str:
+    """The last piece of the best path to a boundary; `last` has those of the boundaries before, first what stands before the text."""
+    part = text[end - 1 : end]
+    if follows(last[end - 1], part):
+        return part
+    for start in range(end - 2, -1, -1):
+        part = text[start:end]
+        if part in pieces:
+            if follows(last[start], part):
+                return part
+        elif part not in endings:
+            break
+    raise ValueError(f"no piece can end the text {text[:end]!r}")
+
+
+def pieces_of_sorted(texts: Iterable[str], pieces: Container[str], endings: set[str], follows: Callable[[str, str], bool]) -> Iterator[list[str]]:
+    """The pieces of each of many short texts in sorted order; a common start is searched once."""
+    before, last = "", [""]
+    for text in texts:
+        same = 0
+        for a, b in zip(before, text, strict=False):
+            if a != b:
+                break
+            same += 1
+        del last[same + 1 :]
+        for end in range(same + 1, len(text) + 1):
+            last.append(last_piece(text, end, last, pieces, endings, follows))
+        yield _path(last, len(text))
+        before = text
+
+
 def best_pieces(characters: Iterable[str], pieces: Container[str], endings: set[str], longest: int, follows: Callable[[str, str], bool]) -> Iterator[str]:
     """The pieces of a text, each as soon as it is certain; a character without a piece stands alone.
 
     `follows` tells whether a piece may stand after another, or first after "".
     """
     text = ""  # since the last certain boundary
-    before = ""  # the piece that ends there
-    last = [""]  # by boundary: the last piece of the path to it
+    last = [""]  # by boundary, that one included: the last piece of the path to it
     for character in characters:
         text += character
         end = len(text)
-        for start in range(end - 1, -1, -1):
-            part = text[start:end]
-            if part not in endings and start < end - 1:
-                raise ValueError(f"no piece can end the text {text[-longest:]!r}")
-            if (part in pieces or start == end - 1) and follows(last[start] or before, part):
-                last.append(part)
-                break
+        last.append(last_piece(text, end, last, pieces, endings, follows))
         if end >= 2 * longest and end % longest == 0:
             # Later pieces start at one of the last `longest` boundaries.
             alive = set(range(end - longest + 1, end + 1))
@@ -82,9 +112,8 @@ def best_pieces(characters: Iterable[str], pieces: Container[str], endings: set[
                 alive.add(latest - len(last[latest]))
             if boundary := alive.pop():
                 yield from _path(last, boundary)
-                before = last[boundary]
                 text = text[boundary:]
-                last = ["", *last[boundary + 1 :]]
+                last = last[boundary:]
     yield from _path(last, len(text))
 
 
@@ -128,28 +157,37 @@ class PieceModel:
         self.parts = re.compile(" *[^ ]+| +" if apart else "(?s).+")
         self.limit = limit
         self.known: dict[str, bytes] = {}
-
-    def _part(self, part: str) -> bytes:
-        ids: list[int] = []
-        for piece in best_pieces(part, self.pieces, self.endings, self.longest, self.follows):
-            ids += [self.pieces[piece]] if piece in self.pieces else self.bytes[list(piece.encode())].tolist()
-        return np.array(ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text, which gets a space in front as the model's words have; none for an empty one."""
-        if not text:
-            return np.zeros(0, "<u4")
-        parts = self.parts.findall(" " + text)
-        new = set(parts).difference(self.known)
+        self.packed = {p: i.to_bytes(4, "little") for p, i in self.pieces.items()}
+
+    def _ids(self, pieces: Iterable[str]) -> bytes:
+        packed = self.packed
+        return b"".join([packed[p] if p in packed else self.bytes[list(p.encode())].astype("<u4").tobytes() for p in pieces])
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each text, which gets a space in front as the model's words have; none for an empty one."""
+        together: list[list[str]] = []
+        size = 0
+        for text in texts:
+            together.append(self.parts.findall(" " + text) if text else [])
+            size += len(text)
+            if size > TOGETHER:
+                yield from self._encode(together)
+                together, size = [], 0
+        yield from self._encode(together)
+
+    def _encode(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        new = set().union(*texts).difference(self.known)
         if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, set(parts)
-        for part in new:
-            self.known[part] = self._part(part)
-        ids = b"".join(map(self.known.__getitem__, parts))
-        for part in new:
-            if len(part) > LONGEST_KNOWN:
-                del self.known[part]
-        return np.frombuffer(ids, "<u4")
+            self.known, new = {}, set().union(*texts)
+        long = [part for part in new if len(part) > LONGEST_KNOWN]
+        short = sorted(new.difference(long))
+        self.known.update(zip(short, map(self._ids, pieces_of_sorted(short, self.pieces, self.endings, self.follows)), strict=True))
+        for part in long:
+            self.known[part] = self._ids(best_pieces(part, self.pieces, self.endings, self.longest, self.follows))
+        for parts in texts:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")
+        for part in long:
+            del self.known[part]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text in UTF-8, without the space in front."""
@@ -178,7 +216,7 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
         for batch in slices(batches, 1 << 20):
-            ids = [pieces.encode(t).astype(np.int32) for t in batch["text"].to_pylist()]
+            ids = [found.astype(np.int32) for found in pieces.encode_all(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(encode, "doc_id long, ids array<int>")
@@ -191,8 +229,7 @@ def piece_report(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
         pieces = piece_model(model)
         for batch in slices(batches):
             rows = []
-            for doc_id, text, raw in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), utf8(batch["text"]), strict=True):
-                ids = pieces.encode(text)
+            for doc_id, ids, raw in zip(batch["doc_id"].to_pylist(), pieces.encode_all(batch["text"].to_pylist()), utf8(batch["text"]), strict=True):
                 rows.append((doc_id, len(ids), zlib.crc32(ids.tobytes()), pieces.decode(ids) == raw))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _ROW, strict=True)], schema=_ROW)
 
